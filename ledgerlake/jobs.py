@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import decode, eras, ranges, quality
-from ledgerlake.sources import archive
+from ledgerlake.operators import audit, catalog, decode, eras, monitor, quality, ranges, reports
+from ledgerlake.sources import archive, documents
 from ledgerlake.tables import Tables
 
 # The fixed clock of a run: ingestion time, manifest and audit timestamps and
@@ -174,3 +174,197 @@ def ledger_chain_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ledger_chain_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.ledger_chain_segments(decode.good_ledgers(_t(spark, base_dir).ledger_files))
+
+
+# ---- catalog ---------------------------------------------------------------
+
+def _lineage(t: Tables) -> DataFrame:
+    return catalog.upsert_lineage(t.lineage_writes)
+
+
+def upsert_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lineage(_t(spark, base_dir))
+
+
+def register_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return catalog.register_datasets(t.datasets, t.era_configs, RUN_TIME)
+
+
+def upsert_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The validation verdicts recorded twice, the second run replacing the first."""
+    verdicts = validate_partitions(spark, base_dir)
+    return catalog.upsert_quality([(verdicts, RUN_TIME), (verdicts, RUN_TIME)])
+
+
+def lineage_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    parsed = documents.manifest_table(documents.parse_manifests(_t(spark, base_dir).manifests))
+    return catalog.lineage_records(parsed)
+
+
+def coverage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return catalog.coverage_summary(_lineage(t), t.datasets)
+
+
+def last_committed(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return catalog.last_committed(t.datasets, _lineage(t))
+
+
+def coverage_gaps_interior(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return catalog.coverage_gaps_interior(_lineage(t), t.datasets, t.era_configs)
+
+
+def coverage_gaps_complete(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return catalog.coverage_gaps_complete(_lineage(t), t.datasets, t.era_configs)
+
+
+def lineage_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.lineage_chain(_t(spark, base_dir).lineage_writes)
+
+
+def latest_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.latest_lineage(_lineage(_t(spark, base_dir)))
+
+
+def lineage_chain_walk(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.lineage_chain_walk(_lineage(_t(spark, base_dir)))
+
+
+def checkpoint_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return catalog.checkpoint_drift(t.checkpoints, _lineage(t), t.datasets)
+
+
+def dataset_registry_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return catalog.dataset_registry_gaps(t.era_configs, t.datasets, t.lineage_writes)
+
+
+def pending_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return catalog.pending_partitions(ranges.range_buckets(_spans(t)), t.lineage_writes, t.store_objects)
+
+
+def resume_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return catalog.resume_filter(archive.archive_index(t.ledger_files), t.checkpoints, t.era_configs)
+
+
+# ---- documents and audit ---------------------------------------------------
+
+def manifest_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return documents.manifest_load(_t(spark, base_dir).manifests)
+
+
+def audit_log_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return documents.audit_log_load(_t(spark, base_dir).audit_files)
+
+
+def audit_hash_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit.audit_hash_json(_t(spark, base_dir).audit_files)
+
+
+def audit_hash_compact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit.audit_hash_compact(_t(spark, base_dir).audit_files)
+
+
+def audit_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit.audit_chain(_t(spark, base_dir).audit_files)
+
+
+def chain_heads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit.chain_heads(_t(spark, base_dir).audit_files)
+
+
+def audit_verify(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit.audit_verify(_t(spark, base_dir).audit_files)
+
+
+def audit_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit.audit_retention(_t(spark, base_dir).audit_files, RUN_TIME)
+
+
+# ---- monitoring ------------------------------------------------------------
+
+def ingest_counters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitor.ingest_counters(_t(spark, base_dir).run_log)
+
+
+def partition_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitor.partition_histograms(_t(spark, base_dir).run_log)
+
+
+def ingest_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return monitor.ingest_health(t.checkpoints, t.run_log, t.era_configs, RUN_TIME)
+
+
+def retry_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitor.retry_summary(_t(spark, base_dir).run_log)
+
+
+def progress_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitor.progress_table(_t(spark, base_dir).run_log)
+
+
+def throughput_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitor.throughput_daily(_t(spark, base_dir).run_log)
+
+
+def build_time_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitor.build_time_quantiles(_t(spark, base_dir).run_log)
+
+
+# ---- ledger and store reports ----------------------------------------------
+
+def largest_ledgers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.largest_ledgers(decode.good_ledgers(_t(spark, base_dir).ledger_files))
+
+
+def daily_ledger_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.daily_ledger_activity(decode.good_ledgers(_t(spark, base_dir).ledger_files))
+
+
+def protocol_version_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.protocol_version_profile(decode.good_ledgers(_t(spark, base_dir).ledger_files))
+
+
+def close_interval_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.close_interval_quantiles(decode.good_ledgers(_t(spark, base_dir).ledger_files))
+
+
+def approx_distinct_ledgers(spark: SparkSession, base_dir: str) -> DataFrame:
+    lf = _t(spark, base_dir).ledger_files
+    return reports.approx_distinct_ledgers(decode.good_ledgers(lf), archive.archive_index(lf))
+
+
+def late_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.late_files(_t(spark, base_dir).ledger_files)
+
+
+def store_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.store_inventory(_t(spark, base_dir).store_objects)
+
+
+def verify_checksums(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return reports.verify_checksums(documents.manifest_load(t.manifests),
+                                    reports.store_inventory(t.store_objects, keep_checksum=True))
+
+
+def store_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    lin = t.lineage_writes.join(t.datasets.select("dataset_id", "network", "era_id", "version"), "dataset_id")
+    ev = documents.audit_log_load(t.audit_files).filter(F.col("valid")).withColumnRenamed("version_label", "version")
+    return reports.store_reconcile(reports.store_inventory(t.store_objects), t.manifests, lin, ev)
+
+
+def archive_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    lf = _t(spark, base_dir).ledger_files
+    good = decode.good_ledgers(lf)
+    return reports.archive_integrity_report(lf, archive.archive_index(lf), good, decode.archive_quarantine(lf),
+                                            decode.sequence_mismatches(lf), quality.ledger_chain_breaks(good))
