@@ -87,3 +87,8 @@ def partition_dir(network: Column, era_id: Column, version: Column,
 def manifest_key(network: Column, era_id: Column, version: Column,
                  start: Column, end: Column) -> Column:
     return F.concat(partition_dir(network, era_id, version, start, end), F.lit("_manifest.json"))
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import audit, catalog, decode, eras, monitor, quality, ranges, reports
+from ledgerlake.plans import backfill as publish
+from ledgerlake.session import new_run_dir, ship_package
 from ledgerlake.sources import archive, documents
 from ledgerlake.tables import Tables
 
@@ -27,6 +29,7 @@ FOCUS_NETWORK = "mainnet"
 
 
 def _t(spark: SparkSession, base_dir: str) -> Tables:
+    ship_package(spark)
     return Tables(spark, base_dir)
 
 
@@ -368,3 +371,77 @@ def archive_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     good = decode.good_ledgers(lf)
     return reports.archive_integrity_report(lf, archive.archive_index(lf), good, decode.archive_quarantine(lf),
                                             decode.sequence_mismatches(lf), quality.ledger_chain_breaks(good))
+
+
+# ---- publishing ------------------------------------------------------------
+# Each of these runs the publish job into a fresh folder below the session's
+# shared folder and reports on what it wrote.
+
+BRONZE_CODEC = "snappy"
+
+
+def _publish(spark: SparkSession, base_dir: str, job: str) -> publish.BackfillResult:
+    return publish.run_backfill(spark, _t(spark, base_dir), new_run_dir(spark, job), RUN_TIME, BRONZE_CODEC)
+
+
+def backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish every range that is ready; one status row per range."""
+    res = _publish(spark, base_dir, "backfill")
+    return res.statuses.select("network", "era_id", "version_label", "ledger_start", "ledger_end", "status",
+                               "row_count")
+
+
+def write_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
+    res = _publish(spark, base_dir, "write_bronze")
+    if res.files is None:
+        return spark.createDataFrame([], "network string, era_id string, version_label string, ledger_start bigint, "
+                                         "ledger_end bigint, row_count bigint, first_seq bigint, last_seq bigint, "
+                                         "sorted boolean, byte_size bigint")
+    return res.files.select("network", "era_id", "version_label", "ledger_start", "ledger_end", "row_count",
+                            "first_seq", "last_seq", "sorted", "byte_size")
+
+
+def file_checksums(spark: SparkSession, base_dir: str) -> DataFrame:
+    res = _publish(spark, base_dir, "file_checksums")
+    if res.files is None:
+        return spark.createDataFrame([], "file_path string, checksum string, byte_size bigint, row_count bigint")
+    return res.files.select("file_path", "checksum", "byte_size", "row_count")
+
+
+def build_manifests(spark: SparkSession, base_dir: str) -> DataFrame:
+    res = _publish(spark, base_dir, "build_manifests")
+    if res.manifests is None:
+        return spark.createDataFrame([], "network string, era_id string, version_label string, ledger_start bigint, "
+                                         "ledger_end bigint, dir string, manifest_path string, document string")
+    return res.manifests
+
+
+def audit_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    res = _publish(spark, base_dir, "audit_events")
+    if res.events is None:
+        return spark.createDataFrame([], "event_id string, network string, era_id string, version_label string, "
+                                         "ledger_start bigint, ledger_end bigint, timestamp string, row_count bigint, "
+                                         "storage_path string")
+    return res.events.select("event_id", "network", "era_id", "version_label", "ledger_start", "ledger_end",
+                             "timestamp", "row_count", "storage_path")
+
+
+def write_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    res = _publish(spark, base_dir, "write_audit_log")
+    if res.appended_events is None:
+        return spark.createDataFrame([], "event_id string, file_name string, body string")
+    return res.appended_events.select("event_id", "file_name", "body")
+
+
+def bronze_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published rows of the focus network between its lowest indexed
+    sequence + 10 and + 5,000, read back through the manifests."""
+    t = _t(spark, base_dir)
+    root = new_run_dir(spark, "bronze_scan")
+    publish.run_backfill(spark, t, root, RUN_TIME, BRONZE_CODEC)
+    lowest = (archive.archive_index(t.ledger_files).filter(F.col("network") == FOCUS_NETWORK)
+              .agg(F.min("seq")).first()[0])
+    if lowest is None:
+        return spark.createDataFrame([], "ledger_sequence bigint, ledger_hash string, era_id string, "
+                                         "bronze_version string, tx_count int")
+    return publish.bronze_scan(spark, root, FOCUS_NETWORK, lowest + 10, lowest + 5000)

@@ -70,11 +70,26 @@ def shared_dir(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is the shared folder.
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root
 
 
+def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
+    """Use ``fallback`` as the checkpoint folder only when none is configured
+    (local runs and tests); a cluster's own setting always wins."""
+    try:
+        return shared_dir(spark)
+    except RuntimeError:
+        spark.sparkContext.setCheckpointDir(fallback)
+        return shared_dir(spark)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     root = shared_dir(spark).rstrip("/")
