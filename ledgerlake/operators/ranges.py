@@ -29,10 +29,11 @@ def active_spans(eras: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def range_buckets(spans: DataFrame) -> DataFrame:
-    """Ranges of ``size`` anchored at each span start; the last one is clipped."""
+    """Ranges of ``size`` anchored at each span start; the last one is clipped.
+    A span with start > end has no ranges."""
     k = F.explode(F.sequence(F.lit(0).cast("bigint"),
                              F.floor((F.col("span_end") - F.col("span_start")) / F.col("size")).cast("bigint")))
-    r = spans.withColumn("range_index", k)
+    r = spans.filter(F.col("span_start") <= F.col("span_end")).withColumn("range_index", k)
     start = F.col("span_start") + F.col("range_index") * F.col("size")
     return r.select("network", "era_id", "version_label", "range_index",
                     start.alias("ledger_start"),
