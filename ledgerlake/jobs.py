@@ -10,6 +10,8 @@ Jobs that publish write below the session's shared folder
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from ledgerlake.operators import audit, catalog, decode, eras, monitor, quality,
 from ledgerlake.plans import backfill as publish
 from ledgerlake.session import new_run_dir, ship_package
 from ledgerlake.sources import archive, documents
+from ledgerlake.streaming import archive_stream, publisher
 from ledgerlake.tables import Tables
 
 # The fixed clock of a run: ingestion time, manifest and audit timestamps and
@@ -445,3 +448,45 @@ def bronze_scan(spark: SparkSession, base_dir: str) -> DataFrame:
         return spark.createDataFrame([], "ledger_sequence bigint, ledger_hash string, era_id string, "
                                          "bronze_version string, tx_count int")
     return publish.bronze_scan(spark, root, FOCUS_NETWORK, lowest + 10, lowest + 5000)
+
+
+# ---- streaming -------------------------------------------------------------
+# The listing table is read as a file stream (all of it available now); the
+# followers keep their state below a fresh run folder, with the stream's
+# checkpoint beside it, so a restart continues where it stopped.
+
+def _listing_stream(spark: SparkSession, base_dir: str):
+    return archive_stream.listing_stream(spark, base_dir, glob="ledger_files.parquet")
+
+
+def _follow_archive(spark: SparkSession, base_dir: str, job: str) -> str:
+    t = _t(spark, base_dir)
+    root = new_run_dir(spark, job)
+    starts_path = os.path.join(root, "_starts")
+    (archive.archive_index(t.ledger_files).groupBy("network").agg(F.min("seq").alias("start_seq"))
+     .write.parquet(starts_path))
+    sizes = t.era_configs.filter(F.col("era_id") == REQUESTED_ERA).select(
+        "network", F.col("partition_size").alias("size"))
+    follower = archive_stream.ArchiveFollower(root, spark.read.parquet(starts_path), sizes)
+    query = archive_stream.follow(_listing_stream(spark, base_dir), follower, os.path.join(root, "_checkpoint"))
+    query.awaitTermination()
+    return root
+
+
+def stream_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tail the listing: each new ledger file above everything seen before, once."""
+    return archive_stream.emitted_files(spark, _follow_archive(spark, base_dir, "stream_archive"))
+
+
+def stream_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count-based batches of the tailed files, the remainder flushed at the end."""
+    return archive_stream.count_batches_so_far(spark, _follow_archive(spark, base_dir, "stream_batches"))
+
+
+def stream_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish each complete range once as the listing streams in."""
+    root = new_run_dir(spark, "stream_publish")
+    handler = publisher.StreamPublisher(_t(spark, base_dir), root, RUN_TIME, BRONZE_CODEC)
+    query = archive_stream.follow(_listing_stream(spark, base_dir), handler, os.path.join(root, "_checkpoint"))
+    query.awaitTermination()
+    return publisher.stream_statuses(spark, root)

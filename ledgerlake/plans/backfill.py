@@ -267,11 +267,13 @@ def _lineage_rows(t: Tables, out: PublishRoot, files: DataFrame, all_writes: Dat
 
 
 def run_backfill(spark: SparkSession, t: Tables, out_root: str, run_time: str,
-                 codec: str = "snappy") -> BackfillResult:
+                 codec: str = "snappy", planner=None) -> BackfillResult:
     """Plan and publish every active era of every network without era conflicts.
 
     ``out_root`` holds the service's own tables; running again with the same
     root continues from them, so a second run after success writes nothing.
+    ``planner(t, lineage_writes, store_keys)`` replaces the range statuses
+    (the stream uses it to publish only ranges that are complete).
     """
     out = PublishRoot(out_root)
     run_dir = out.path("_runs", uuid.uuid4().hex[:12])
@@ -284,7 +286,7 @@ def run_backfill(spark: SparkSession, t: Tables, out_root: str, run_time: str,
     store_keys = t.store_objects.select("object_key").unionByName(
         own_manifests.select(F.col("path").alias("object_key")))
 
-    plan = backfill_plan(t, all_writes, store_keys)
+    plan = (planner or backfill_plan)(t, all_writes, store_keys)
     plan.write.parquet(os.path.join(run_dir, "plan"))
     plan = spark.read.parquet(os.path.join(run_dir, "plan"))
     published = plan.filter(F.col("status") == "published")

@@ -23,12 +23,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, base).ledger_files`` reads on first use."""
+    """Lazy accessor: ``Tables(spark, base).ledger_files`` reads on first use.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    ``overrides`` replaces named tables by given DataFrames (for example the
+    part of the listing a stream has delivered so far).
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base_dir = base_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_NAMES:
