@@ -140,7 +140,7 @@ def era_coverage_holes(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- ranges and row checks -------------------------------------------------
 
 def _spans(t: Tables) -> DataFrame:
-    return ranges.active_spans(t.era_configs, archive.archive_index(t.ledger_files))
+    return ranges.active_spans(t.era_configs, archive.named_sequences(t.ledger_files))
 
 
 def range_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,18 +160,18 @@ def validate_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     spans = _spans(t)
     return quality.validate_partitions(ranges.range_buckets(spans), decode.good_ledgers(t.ledger_files),
-                                       spans)
+                                       spans, t.era_configs)
 
 
 def sequence_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return quality.sequence_breaks(archive.archive_index(t.ledger_files), _spans(t))
+    return quality.sequence_breaks(archive.archive_index(t.ledger_files), _spans(t), t.era_configs)
 
 
 def first_missing(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return quality.first_missing(archive.archive_index(t.ledger_files),
-                                 archive.requested_ranges(t.era_configs, REQUESTED_ERA))
+                                 archive.requested_ranges(t.era_configs, REQUESTED_ERA), t.era_configs)
 
 
 def ledger_chain_breaks(spark: SparkSession, base_dir: str) -> DataFrame:

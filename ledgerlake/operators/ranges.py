@@ -16,6 +16,8 @@ RANK_BLOCK = 1 << 16
 def active_spans(eras: DataFrame, index: DataFrame) -> DataFrame:
     """Active eras of networks with index entries, with their cut interval.
 
+    ``index`` needs only (network, seq); repeated rows do not matter.
+
     span_end is the era end, or the network's highest indexed sequence when
     the era is unbounded or ends above it. Spans with start > end are dropped.
     """
@@ -40,10 +42,14 @@ def range_buckets(spans: DataFrame) -> DataFrame:
                     F.least(start + F.col("size") - 1, F.col("span_end")).alias("ledger_end"))
 
 
-def assign_ranges(points: DataFrame, spans: DataFrame, seq_col: str = "seq") -> DataFrame:
+def assign_ranges(points: DataFrame, spans: DataFrame, seq_col: str = "seq",
+                  eras: DataFrame | None = None) -> DataFrame:
     """Attach (era_id, version_label, range_index, ledger_start, ledger_end) of
-    every span holding each point; overlapping spans give one row each."""
-    s = broadcast_if_small(spans.withColumnRenamed("network", "_net"))
+    every span holding each point; overlapping spans give one row each.
+
+    ``eras``, the era list the spans were cut from, bounds their number and
+    is what the broadcast size check counts."""
+    s = broadcast_if_small(spans.withColumnRenamed("network", "_net"), bounded_by=eras)
     cond = ((F.col("network") == F.col("_net")) & (F.col(seq_col) >= F.col("span_start")) &
             (F.col(seq_col) <= F.col("span_end")))
     j = points.join(s, cond).drop("_net")

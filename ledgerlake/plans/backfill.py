@@ -28,6 +28,7 @@ from ledgerlake.operators.decode import BRONZE_COLUMNS, decoded_entries, good_fi
 from ledgerlake.operators.eras import era_conflicts
 from ledgerlake.operators.sizing import broadcast_if_small
 from ledgerlake.sources import archive, documents, sidecars, snapshots
+from ledgerlake.session import shared_dir
 from ledgerlake.tables import Tables
 
 # Identity written into manifests, lineage and audit events.
@@ -63,26 +64,44 @@ def dataset_conflicts(eras: DataFrame) -> DataFrame:
 
 def publish_spans(t: Tables) -> DataFrame:
     """Active era spans of networks whose era list has no conflict."""
-    index = archive.archive_index(t.ledger_files)
-    return ranges.active_spans(t.era_configs, index).join(dataset_conflicts(t.era_configs), "network",
-                                                          "left_anti")
+    return ranges.active_spans(t.era_configs, archive.named_sequences(t.ledger_files)).join(
+        dataset_conflicts(t.era_configs), "network", "left_anti")
 
 
-def backfill_plan(t: Tables, lineage_writes: DataFrame, store_keys: DataFrame) -> DataFrame:
+def listing_in_ranges(ledger_files: DataFrame, spans: DataFrame, chosen: DataFrame,
+                      eras: DataFrame | None = None) -> DataFrame:
+    """Listing rows whose file name places them in one of the ``chosen`` ranges.
+
+    Placement uses only the path, so rows of other ranges are dropped before
+    any payload is inflated or shuffled: a rerun over a mostly published
+    archive decodes only what is still pending.
+    """
+    named = archive.with_name_fields(ledger_files).filter(F.col("name_seq").isNotNull())
+    placed = ranges.assign_ranges(named, spans, "name_seq", eras)
+    # The chosen ranges are some of the ranges cut from the spans, which
+    # count cheaply from the (small) span table itself.
+    keys = broadcast_if_small(chosen.select(*RANGE_KEY), bounded_by=ranges.range_buckets(spans))
+    return placed.join(keys, RANGE_KEY, "left_semi").select(*ledger_files.columns)
+
+
+def backfill_plan(t: Tables, lineage_writes: DataFrame, store_keys: DataFrame,
+                  spans: DataFrame | None = None) -> DataFrame:
     """Status of every range: skipped, failed, blocked or published.
 
     ``store_keys`` lists existing store objects (column object_key).
     A range fails unless its good entries are exactly start..end once each
     and no index entry in it is undecodable or mismatched; a range after a
-    failure in the same era is blocked.
+    failure in the same era is blocked. ``spans`` are the publish spans when
+    the caller has computed them already (see ``publish_spans``).
     """
-    spans = publish_spans(t)
+    spans = publish_spans(t) if spans is None else spans
     rng = ranges.range_buckets(spans)
     reasons = catalog.pending_partitions(rng, lineage_writes, store_keys)
-    dec = decoded_entries(t.ledger_files)
+    pending = reasons.filter(F.col("reason") == "pending")
+    dec = decoded_entries(listing_in_ranges(t.ledger_files, spans, pending, t.era_configs))
     pts = dec.select("network", F.col("name_seq").alias("seq"), good_filter().alias("_good"),
                      (~good_filter()).alias("_bad"))
-    per = (ranges.assign_ranges(pts, spans).groupBy(*RANGE_KEY)
+    per = (ranges.assign_ranges(pts, spans, eras=t.era_configs).groupBy(*RANGE_KEY)
            .agg(F.count_if("_good").alias("_n_good"),
                 F.countDistinct(F.when(F.col("_good"), F.col("seq"))).alias("_d_good"),
                 F.count_if("_bad").alias("_n_bad")))
@@ -106,10 +125,11 @@ def backfill_plan(t: Tables, lineage_writes: DataFrame, store_keys: DataFrame) -
 def bronze_for_ranges(t: Tables, spans: DataFrame, chosen: DataFrame, ingested_at: str) -> DataFrame:
     """Bronze rows of the good ledgers inside the ``chosen`` ranges, stamped
     with each range's era and version, plus a ``range`` label S-E."""
-    good = good_ledgers(t.ledger_files, keep_payload=True)
-    placed = ranges.assign_ranges(good, spans, "ledger_sequence")
-    keys = broadcast_if_small(chosen.select(*RANGE_KEY))
-    rows = placed.join(keys, RANGE_KEY, "left_semi")
+    # A good ledger's payload sequence equals its name's, so the rows of the
+    # chosen ranges' listing land in exactly those ranges.
+    listing = listing_in_ranges(t.ledger_files, spans, chosen, t.era_configs)
+    good = good_ledgers(listing, keep_payload=True)
+    rows = ranges.assign_ranges(good, spans, "ledger_sequence", t.era_configs)
     return rows.select(
         "ledger_sequence", "ledger_hash", "previous_ledger_hash", "close_time", "protocol_version",
         "total_coins", "fee_pool", "tx_set_hash", "tx_count", "operation_count",
@@ -139,19 +159,34 @@ def write_bronze_files(spark: SparkSession, staged_path: str, out: PublishRoot,
         list(pool.map(one, datasets))
 
 
-def written_files(spark: SparkSession, out: PublishRoot) -> DataFrame:
-    """Facts of every bronze data file under the root, read back from storage:
-    key, range fields, checksum (sha256: + hex of the file bytes), size, row
-    count, first and last sequence, and whether sequences strictly increase."""
-    if not os.path.isdir(out.bronze):
+def range_folders(out: PublishRoot, ranges_df: DataFrame) -> list[str]:
+    """Store folders of the given ranges (one path per range) that exist.
+
+    The list is what Spark's file index would hold for the read anyway; it
+    keeps a run from listing or hashing files of earlier runs.
+    """
+    d = P.partition_dir(F.col("network"), F.col("era_id"), F.col("version_label"), F.col("ledger_start"),
+                        F.col("ledger_end"))
+    rels = [r[0] for r in ranges_df.select(d).distinct().collect()]
+    return [p for p in (out.path(rel) for rel in rels) if os.path.isdir(p)]
+
+
+def written_files(spark: SparkSession, out: PublishRoot, folders: list[str] | None = None) -> DataFrame:
+    """Facts of the bronze data files in ``folders`` (default: the whole
+    bronze tree), read back from storage: key, range fields, checksum
+    (sha256: + hex of the file bytes), size, row count, first and last
+    sequence, and whether sequences strictly increase in stored row order."""
+    if folders is None:
+        folders = [out.bronze] if os.path.isdir(out.bronze) else []
+    if not folders:
         return None
     raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", "*.parquet").load(out.bronze)
+           .option("pathGlobFilter", "*.parquet").load(folders)
            .select(F.col("path").alias("file_path"), F.col("length").alias("byte_size"),
                    F.concat(F.lit("sha256:"), F.sha2("content", 256)).alias("checksum")))
     rows = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-            .parquet(out.bronze).select(F.col("_metadata.file_path").alias("file_path"), "ledger_sequence")
-            .withColumn("_o", F.monotonically_increasing_id()))
+            .parquet(*folders).select(F.col("_metadata.file_path").alias("file_path"),
+                                      F.col("_metadata.row_index").alias("_o"), "ledger_sequence"))
     w = Window.partitionBy("file_path").orderBy("_o")
     rows = rows.withColumn("_p", F.lag("ledger_sequence").over(w))
     facts = rows.groupBy("file_path").agg(
@@ -286,12 +321,16 @@ def run_backfill(spark: SparkSession, t: Tables, out_root: str, run_time: str,
     store_keys = t.store_objects.select("object_key").unionByName(
         own_manifests.select(F.col("path").alias("object_key")))
 
-    plan = (planner or backfill_plan)(t, all_writes, store_keys)
+    # The spans (one row per active era) need the highest sequence of every
+    # network; computing them once keeps each later step from rescanning the
+    # listing for it.
+    shared_dir(spark)
+    spans = publish_spans(t).checkpoint()
+    plan = planner(t, all_writes, store_keys) if planner else backfill_plan(t, all_writes, store_keys, spans)
     plan.write.parquet(os.path.join(run_dir, "plan"))
     plan = spark.read.parquet(os.path.join(run_dir, "plan"))
     published = plan.filter(F.col("status") == "published")
 
-    spans = publish_spans(t)
     # Dataset keys with something to publish: bounded by the era configuration.
     keys = [tuple(r) for r in published.select("network", "era_id", "version_label").distinct().collect()]
     if keys:
@@ -303,7 +342,7 @@ def run_backfill(spark: SparkSession, t: Tables, out_root: str, run_time: str,
         write_bronze_files(spark, staged_path, out, keys, codec)
 
     files = manifests = events = appended = None
-    facts = written_files(spark, out) if keys else None
+    facts = written_files(spark, out, range_folders(out, published)) if keys else None
     if facts is not None:
         files = facts.join(broadcast_if_small(published.select(*RANGE_KEY, "ledger_end")),
                            RANGE_KEY + ["ledger_end"], "left_semi")
@@ -332,7 +371,9 @@ def run_backfill(spark: SparkSession, t: Tables, out_root: str, run_time: str,
     validated = plan.filter(F.col("status") != "skipped")
     verdicts = quality.validate_partitions(validated.select("network", "era_id", "version_label", "ledger_start",
                                                             "ledger_end"),
-                                           good_ledgers(t.ledger_files), spans)
+                                           good_ledgers(listing_in_ranges(t.ledger_files, spans, validated,
+                                                                          t.era_configs)),
+                                           spans, t.era_configs)
     qlog = out.path("quality_log")
     snapshots.append_log(catalog.upsert_quality([(verdicts, run_time)]), qlog)
     qstate = snapshots.read_log(spark, qlog, catalog.upsert_quality([(verdicts, run_time)]))

@@ -44,6 +44,14 @@ def archive_index(ledger_files: DataFrame) -> DataFrame:
                     "range_dir", "dir_start", "dir_end"))
 
 
+def named_sequences(ledger_files: DataFrame) -> DataFrame:
+    """(network, seq) of every listing row with a ledger file name, repeats
+    kept. Enough for extremes and per-network maxima, which need no
+    de-duplication and so no shuffle of paths."""
+    return (with_name_fields(ledger_files.select("path")).filter(F.col("name_seq").isNotNull())
+            .select("network", F.col("name_seq").alias("seq")))
+
+
 def requested_ranges(era_configs: DataFrame, era_id: str = "p22") -> DataFrame:
     """The requested range of each network: its era ``era_id`` row.
     ``range_end`` is NULL when the era is unbounded (ledger_end 0)."""

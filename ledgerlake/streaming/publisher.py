@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import catalog
 from ledgerlake.operators.decode import decoded_entries, good_filter
+from ledgerlake.operators.ranges import assign_ranges
 from ledgerlake.operators.sizing import broadcast_if_small
 from ledgerlake.plans.backfill import RANGE_KEY, dataset_conflicts, run_backfill
-from ledgerlake.sources.archive import archive_index
+from ledgerlake.sources.archive import archive_index, with_name_fields
 from ledgerlake.streaming.archive_stream import read_batches
 from ledgerlake.tables import Tables
 
@@ -54,25 +55,46 @@ def stream_ranges(eras: DataFrame, index: DataFrame) -> DataFrame:
                     end.alias("ledger_end"))
 
 
+def era_spans(eras: DataFrame) -> DataFrame:
+    """Active eras of networks without conflicts as open-ended spans, for
+    placing sequences in ranges by arithmetic (ranges are never clipped to
+    what has arrived)."""
+    unbounded = F.lit(2 ** 62).cast("bigint")
+    return (eras.filter(F.col("active")).join(dataset_conflicts(eras), "network", "left_anti")
+            .select("network", "era_id", "version_label", F.col("ledger_start").alias("span_start"),
+                    F.when(F.col("ledger_end") != 0, F.col("ledger_end")).otherwise(unbounded).alias("span_end"),
+                    F.col("partition_size").alias("size")))
+
+
 def decide(t: Tables, lineage_writes: DataFrame, store_keys: DataFrame, decided: DataFrame) -> DataFrame:
-    """New terminal statuses for complete, undecided ranges."""
+    """New terminal statuses for complete, undecided ranges.
+
+    Arrival counts come from file names alone; only the listing rows of
+    ranges that are complete, undecided and not already stored are decoded.
+    """
     index = archive_index(t.ledger_files)
     rng = stream_ranges(t.era_configs, index)
     reasons = catalog.pending_partitions(rng, lineage_writes, store_keys)
-    spans = rng.select("network", "era_id", "version_label", F.col("ledger_start").alias("span_start"),
-                       F.col("ledger_end").alias("span_end"), "range_index")
-    dec = decoded_entries(t.ledger_files).select("network", F.col("name_seq").alias("seq"),
-                                                 good_filter().alias("_good"))
-    b = broadcast_if_small(spans.withColumnRenamed("network", "_net"))
-    placed = dec.join(b, (F.col("network") == F.col("_net")) & F.col("seq").between(F.col("span_start"),
-                                                                                     F.col("span_end")))
-    per = placed.groupBy("network", "era_id", "version_label", F.col("span_start").alias("ledger_start")).agg(
-        F.countDistinct("seq").alias("_arrived"), F.count_if("_good").alias("_n_good"),
-        F.countDistinct(F.when(F.col("_good"), F.col("seq"))).alias("_d_good"),
-        F.count_if(~F.col("_good")).alias("_n_bad"))
+    spans = era_spans(t.era_configs)
+    arrived = (assign_ranges(index.select("network", "seq"), spans, "seq", t.era_configs)
+               .groupBy(*RANGE_KEY).agg(F.countDistinct("seq").alias("_arrived")))
     m = F.col("ledger_end") - F.col("ledger_start") + 1
-    j = (rng.join(reasons, RANGE_KEY + ["ledger_end"]).join(per, RANGE_KEY, "left")
-         .withColumn("_complete", F.coalesce(F.col("_arrived"), F.lit(0)) == m)
+    open_ranges = (rng.join(reasons, RANGE_KEY + ["ledger_end"]).join(arrived, RANGE_KEY, "left")
+                   .withColumn("_complete", F.coalesce(F.col("_arrived"), F.lit(0)) == m))
+    # Decided ranges stay in the table (a failed one keeps holding later
+    # ranges back) but are not decoded again.
+    to_check = (open_ranges.filter(F.col("_complete") & (F.col("reason") == "pending"))
+                .join(decided.select(*RANGE_KEY), RANGE_KEY, "left_anti"))
+    named = with_name_fields(t.ledger_files).filter(F.col("name_seq").isNotNull())
+    listing = (assign_ranges(named, spans, "name_seq", t.era_configs)
+               .join(broadcast_if_small(to_check.select(*RANGE_KEY)), RANGE_KEY, "left_semi")
+               .select(*t.ledger_files.columns))
+    dec = decoded_entries(listing).select("network", F.col("name_seq").alias("seq"), good_filter().alias("_good"))
+    per = (assign_ranges(dec, spans, "seq", t.era_configs).groupBy(*RANGE_KEY).agg(
+        F.count_if("_good").alias("_n_good"),
+        F.countDistinct(F.when(F.col("_good"), F.col("seq"))).alias("_d_good"),
+        F.count_if(~F.col("_good")).alias("_n_bad")))
+    j = (open_ranges.join(per, RANGE_KEY, "left")
          .withColumn("_clean", (F.coalesce(F.col("_n_good"), F.lit(0)) == m) &
                      (F.coalesce(F.col("_d_good"), F.lit(0)) == m) & (F.coalesce(F.col("_n_bad"), F.lit(0)) == 0)))
     first = (F.when(~F.col("_complete"), F.lit(None).cast("string"))
