@@ -119,9 +119,10 @@ def last_committed(datasets: DataFrame, lineage: DataFrame) -> DataFrame:
 
 def dataset_bounds(lineage: DataFrame, datasets: DataFrame, eras: DataFrame) -> DataFrame:
     """[from, to] per registered dataset: its era's start and its era's end,
-    or for an unbounded era the dataset's highest lineage ledger_end."""
+    or for an unbounded era the dataset's highest lineage ledger_end. An era
+    row listed twice counts once."""
     e = eras.select("network", "era_id", F.col("version_label").alias("version"),
-                    F.col("ledger_start").alias("from_seq"), F.col("ledger_end").alias("_era_end"))
+                    F.col("ledger_start").alias("from_seq"), F.col("ledger_end").alias("_era_end")).distinct()
     top = lineage.groupBy("dataset_id").agg(F.max("ledger_end").alias("_top"))
     return (datasets.select("dataset_id", "network", "era_id", "version")
             .join(e, ["network", "era_id", "version"])

@@ -17,7 +17,7 @@ WITH lw AS (
     SELECT d.dataset_id, e.ledger_start AS from_seq,
            CASE WHEN e.ledger_end <> 0 THEN e.ledger_end
                 ELSE (SELECT max(l.ledger_end) FROM lineage l WHERE l.dataset_id = d.dataset_id) END AS to_seq
-    FROM datasets d JOIN era_configs e
+    FROM datasets d JOIN (SELECT DISTINCT * FROM era_configs) e
       ON e.network = d.network AND e.era_id = d.era_id AND e.version_label = d.version
 ), clipped AS (
     SELECT l.dataset_id, greatest(l.ledger_start, b.from_seq) AS s, least(l.ledger_end, b.to_seq) AS e

@@ -1,6 +1,6 @@
 -- Keys configured, registered or with lineage, and where each is present.
 WITH cfg AS (
-    SELECT DISTINCT network, era_id, version_label AS version FROM era_configs
+    SELECT DISTINCT network, era_id, version_label AS version FROM (SELECT DISTINCT * FROM era_configs) AS era_configs
 ), reg AS (
     SELECT network, era_id, version, dataset_id FROM datasets
 ), ids AS (

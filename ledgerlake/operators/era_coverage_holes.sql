@@ -10,7 +10,7 @@ WITH idx AS (
     SELECT * FROM idx WHERE seq IS NOT NULL AND seq <= 4294967295
 ), orphan AS (
     SELECT DISTINCT i.network, i.seq FROM index_entries i
-    WHERE NOT EXISTS (SELECT 1 FROM era_configs e WHERE e.network = i.network AND e.ledger_start <= i.seq
+    WHERE NOT EXISTS (SELECT 1 FROM (SELECT DISTINCT * FROM era_configs) e WHERE e.network = i.network AND e.ledger_start <= i.seq
                       AND (e.ledger_end = 0 OR i.seq <= e.ledger_end))
 ), g AS (
     SELECT network, seq, seq - ROW_NUMBER() OVER (PARTITION BY network ORDER BY seq) AS grp FROM orphan

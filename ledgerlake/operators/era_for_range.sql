@@ -4,9 +4,9 @@ WITH r AS (
     FROM lineage_writes l JOIN datasets d ON d.dataset_id = l.dataset_id
 ), s AS (
     SELECT r.network, r.ledger_start, r.ledger_end,
-           (SELECT arg_min(e.era_id, (e.ledger_start, e.era_id)) FROM era_configs e WHERE e.network = r.network
+           (SELECT arg_min(e.era_id, (e.ledger_start, e.era_id)) FROM (SELECT DISTINCT * FROM era_configs) e WHERE e.network = r.network
               AND e.ledger_start <= r.ledger_start AND (e.ledger_end = 0 OR r.ledger_start <= e.ledger_end)) AS a,
-           (SELECT arg_min(e.era_id, (e.ledger_start, e.era_id)) FROM era_configs e WHERE e.network = r.network
+           (SELECT arg_min(e.era_id, (e.ledger_start, e.era_id)) FROM (SELECT DISTINCT * FROM era_configs) e WHERE e.network = r.network
               AND e.ledger_start <= r.ledger_end AND (e.ledger_end = 0 OR r.ledger_end <= e.ledger_end)) AS b
     FROM r
 )

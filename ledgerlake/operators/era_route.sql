@@ -9,12 +9,12 @@ WITH idx AS (
 ), index_entries AS (
     SELECT * FROM idx WHERE seq IS NOT NULL AND seq <= 4294967295
 ), net AS (
-    SELECT network, bool_or(active) AS any_active FROM era_configs GROUP BY network
+    SELECT network, bool_or(active) AS any_active FROM (SELECT DISTINCT * FROM era_configs) AS era_configs GROUP BY network
 ), cand AS (
     SELECT i.path, i.network, i.seq, e.era_id, e.version_label, e.ledger_start,
            (e.active OR NOT n.any_active) AS eff
     FROM index_entries i
-    JOIN era_configs e ON e.network = i.network AND e.ledger_start <= i.seq AND (e.ledger_end = 0 OR i.seq <= e.ledger_end)
+    JOIN (SELECT DISTINCT * FROM era_configs) e ON e.network = i.network AND e.ledger_start <= i.seq AND (e.ledger_end = 0 OR i.seq <= e.ledger_end)
     JOIN net n ON n.network = i.network
 ), best AS (
     SELECT path, bool_or(eff) AS has_active,

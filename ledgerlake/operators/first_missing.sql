@@ -13,7 +13,7 @@ WITH idx AS (
 ), req AS (
     SELECT e.network, e.ledger_start AS range_start,
            CASE WHEN e.ledger_end = 0 THEN t.max_seq ELSE e.ledger_end END AS range_end
-    FROM era_configs e LEFT JOIN top t ON t.network = e.network WHERE e.era_id = 'p22'
+    FROM (SELECT DISTINCT * FROM era_configs) e LEFT JOIN top t ON t.network = e.network WHERE e.era_id = 'p22'
 ), expected AS (
     SELECT network, x FROM req, LATERAL (SELECT unnest(range(range_start, range_end + 1)) AS x)
     WHERE range_end IS NOT NULL

@@ -1,6 +1,6 @@
 -- Health status and alerts per configured key at as_of = 2024-07-01T00:00:00Z.
 WITH keys AS (
-    SELECT DISTINCT network, era_id, version_label FROM era_configs
+    SELECT DISTINCT network, era_id, version_label FROM (SELECT DISTINCT * FROM era_configs) AS era_configs
 ), cp AS (
     SELECT network, era_id, version_label, max(updated_at) AS seen FROM checkpoints
     WHERE last_committed_ledger > 0 GROUP BY network, era_id, version_label

@@ -14,7 +14,7 @@ WITH idx AS (
     SELECT e.network, e.era_id, e.version_label, e.ledger_start AS span_start,
            CASE WHEN e.ledger_end = 0 OR e.ledger_end > t.max_seq THEN t.max_seq ELSE e.ledger_end END AS span_end,
            e.partition_size AS size
-    FROM era_configs e JOIN top t ON e.network = t.network
+    FROM (SELECT DISTINCT * FROM era_configs) e JOIN top t ON e.network = t.network
     WHERE e.active
 ), spans_ok AS (
     SELECT * FROM spans WHERE span_start <= span_end

@@ -1,7 +1,7 @@
 -- Get-or-create a dataset entry per era configuration, at now = 2024-07-01T00:00:00Z.
 WITH cfg AS (
     SELECT DISTINCT 'ledger' AS domain, 'ledgers_lcm_raw' AS dataset, version_label AS version, era_id, network
-    FROM era_configs
+    FROM (SELECT DISTINCT * FROM era_configs) AS era_configs
 )
 SELECT COALESCE(d.dataset_id, sha256('ledger|ledgers_lcm_raw|' || c.version || '|' || c.era_id || '|' || c.network))
            AS dataset_id,

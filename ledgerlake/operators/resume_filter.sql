@@ -11,7 +11,7 @@ WITH idx AS (
 ), cp AS (
     SELECT c.copier_id, c.network, c.era_id, e.ledger_start, e.ledger_end,
            greatest(e.ledger_start, c.last_committed_ledger + 1) AS resume_from
-    FROM checkpoints c JOIN era_configs e
+    FROM checkpoints c JOIN (SELECT DISTINCT * FROM era_configs) e
       ON e.network = c.network AND e.era_id = c.era_id AND e.version_label = c.version_label
     WHERE c.last_committed_ledger > 0
 )

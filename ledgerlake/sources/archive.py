@@ -28,9 +28,24 @@ def with_name_fields(listing: DataFrame) -> DataFrame:
             .withColumn("dir_end", P.range_dir_bound(rd, 2)))
 
 
+def _readable(listing: DataFrame) -> F.Column:
+    """Whether a listing row's object could be read: its content is present,
+    or, once inflated, it did not fail as unreadable."""
+    if "content" in listing.columns:
+        return F.col("content").isNotNull()
+    if "inflate_error" in listing.columns:
+        return F.coalesce(F.col("inflate_error") != "unreadable", F.lit(True))
+    return F.lit(True)
+
+
 def latest_per_path(listing: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per path carrying ``columns`` of its latest listing."""
-    picked = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("modified_at"))
+    """One row per path carrying ``columns`` of its latest listing.
+
+    Listings of one path with the same ``modified_at`` are ordered readable
+    first, so a failed read never hides a good copy of the same upload.
+    """
+    picked = F.max_by(F.struct(*[F.col(c) for c in columns]),
+                      F.struct(F.col("modified_at"), _readable(listing)))
     return listing.groupBy("path").agg(picked.alias("_l")).select("path", "_l.*")
 
 

@@ -9,7 +9,7 @@ WITH idx AS (
 ), index_entries AS (
     SELECT * FROM idx WHERE seq IS NOT NULL AND seq <= 4294967295
 ), nets AS (
-    SELECT network FROM era_configs UNION SELECT network FROM index_entries
+    SELECT network FROM (SELECT DISTINCT * FROM era_configs) AS era_configs UNION SELECT network FROM index_entries
 )
 SELECT n.network, COALESCE(count(DISTINCT i.path), 0)::BIGINT AS file_count,
        COALESCE(min(i.seq), 0)::BIGINT AS min_seq, COALESCE(max(i.seq), 0)::BIGINT AS max_seq

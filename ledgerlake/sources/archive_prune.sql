@@ -10,5 +10,5 @@ WITH dirs AS (
     FROM dirs
 )
 SELECT p.network, p.range_dir, p.dir_start, p.dir_end
-FROM parsed p JOIN era_configs e ON e.network = p.network AND e.era_id = 'p22'
+FROM parsed p JOIN (SELECT DISTINCT * FROM era_configs) e ON e.network = p.network AND e.era_id = 'p22'
 WHERE p.dir_start IS NOT NULL AND p.dir_end >= e.ledger_start AND (e.ledger_end = 0 OR p.dir_start <= e.ledger_end)

@@ -9,9 +9,9 @@ WITH idx AS (
 ), index_entries AS (
     SELECT * FROM idx WHERE seq IS NOT NULL AND seq <= 4294967295
 ), latest AS (
-    SELECT path, arg_max(content, modified_at) AS content FROM ledger_files GROUP BY path
+    SELECT path, arg_max_null(content, (modified_at, content IS NOT NULL)) AS content FROM ledger_files GROUP BY path
 ), req AS (
-    SELECT network, ledger_start, ledger_end FROM era_configs WHERE era_id = 'p22'
+    SELECT network, ledger_start, ledger_end FROM (SELECT DISTINCT * FROM era_configs) AS era_configs WHERE era_id = 'p22'
 ), rows AS (
     SELECT i.network, i.path, i.seq, l.content,
            CASE WHEN l.content IS NULL THEN 'unreadable' END AS error

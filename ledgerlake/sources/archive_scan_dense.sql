@@ -18,7 +18,7 @@ WITH idx AS (
            (a + 63999) || '/' || printf('%08X', 4294967295 - seq) || '--' || seq || '.xdr.zst' AS path
     FROM expected
 ), latest AS (
-    SELECT path, arg_max(content, modified_at) AS content FROM ledger_files GROUP BY path
+    SELECT path, arg_max_null(content, (modified_at, content IS NOT NULL)) AS content FROM ledger_files GROUP BY path
 )
 SELECT n.network, n.seq, n.path, l.path IS NOT NULL AS found, l.content
 FROM named n LEFT JOIN latest l ON l.path = n.path

@@ -17,9 +17,15 @@ TABLE_NAMES = (
 )
 
 
+# Configuration tables whose exact duplicate rows say the same thing once: an
+# era listed twice is one era. They are small, so de-duplicating is cheap.
+CONFIG_TABLES = ("era_configs",)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
+    df = spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
+    return df.distinct() if name in CONFIG_TABLES else df
 
 
 class Tables:

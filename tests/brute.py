@@ -82,7 +82,9 @@ class Archive:
         latest = {}
         for r in t:
             cur = latest.get(r["path"])
-            if cur is None or r["modified_at"] > cur["modified_at"]:
+            # Latest upload wins; on a tie the readable copy wins.
+            key = (r["modified_at"], r["content"] is not None)
+            if cur is None or key > (cur["modified_at"], cur["content"] is not None):
                 latest[r["path"]] = r
         self.latest = latest
         self.objects = {}
@@ -99,7 +101,9 @@ class Archive:
         self.index = {p: o for p, o in self.objects.items() if o["name_seq"] is not None}
         self.good = {p: o for p, o in self.index.items()
                      if o["error"] is None and o["ledger_sequence"] == o["name_seq"]}
-        self.eras = pq.read_table(os.path.join(base_dir, "era_configs.parquet")).to_pylist()
+        # An era row listed twice is one era.
+        eras = pq.read_table(os.path.join(base_dir, "era_configs.parquet")).to_pylist()
+        self.eras = [dict(t) for t in dict.fromkeys(tuple(sorted(e.items())) for e in eras)]
 
     def quarantine(self):
         out = {}
