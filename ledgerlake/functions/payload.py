@@ -166,6 +166,21 @@ def _arrow_batches(batches: Iterator[pa.RecordBatch], path_col: str, content_col
         yield pa.RecordBatch.from_arrays([columns[f.name] for f in out_schema], schema=out_schema)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy Python stage every core when its input is small.
+
+    A listing stored as one large row group arrives as a single partition,
+    which would leave the decode to one task. Such an input is spread
+    round-robin over the session's default parallelism; an input that
+    already has that many partitions (any listing at scale) is left as it
+    is, so no bytes are shuffled for it.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def inflate_and_decode(df: DataFrame, path_col: str = "path", content_col: str = "content",
                        decode: bool = True, keep_payload: bool = True) -> DataFrame:
     """Replace ``content_col`` by the inflated payload and decoded fields.
@@ -185,4 +200,4 @@ def inflate_and_decode(df: DataFrame, path_col: str = "path", content_col: str =
     def run(batches):
         return _arrow_batches(batches, path_col, content_col, decode, keep_payload, arrow_schema)
 
-    return df.mapInArrow(run, schema)
+    return spread_small_input(df).mapInArrow(run, schema)

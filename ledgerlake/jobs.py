@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import audit, catalog, decode, eras, monitor, quality, ranges, reports
 from ledgerlake.plans import backfill as publish
 from ledgerlake.session import new_run_dir, ship_package
-from ledgerlake.sources import archive, documents
+from ledgerlake.sources import archive, documents, snapshots
 from ledgerlake.streaming import archive_stream, publisher
 from ledgerlake.tables import Tables
 
@@ -36,6 +36,14 @@ def _t(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
 
 
+def _snapshot(spark: SparkSession, df: DataFrame, run_dir: str, table: str) -> DataFrame:
+    """Write ``df`` as a new snapshot of ``table`` in ``run_dir`` (replacing
+    the current one atomically) and return it as read back."""
+    root = os.path.join(run_dir, table)
+    snapshots.write_snapshot(df, root)
+    return snapshots.read_snapshot(spark, root)
+
+
 # ---- scans -----------------------------------------------------------------
 
 def archive_index(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,12 +107,23 @@ def payload_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bronze_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the bronze table (partitioned by network, era and range) with the
+    rejected files in a quarantine table beside it; return the bronze rows
+    as stored."""
     t = _t(spark, base_dir)
-    return decode.bronze_rows(t.ledger_files, t.era_configs, RUN_TIME)
+    run = new_run_dir(spark, "bronze_rows")
+    rows = decode.bronze_rows(t.ledger_files, t.era_configs, RUN_TIME, with_range=True)
+    bronze_path = os.path.join(run, "bronze")
+    decode.write_bronze_table(rows, bronze_path)
+    _snapshot(spark, decode.archive_quarantine(t.ledger_files), run, "quarantine")
+    stored = spark.read.schema(rows.schema).parquet(bronze_path)
+    return stored.select(*decode.BRONZE_COLUMNS)
 
 
 def archive_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return decode.archive_quarantine(_t(spark, base_dir).ledger_files)
+    """Write the quarantine table beside the bronze table and return it."""
+    run = new_run_dir(spark, "archive_quarantine")
+    return _snapshot(spark, decode.archive_quarantine(_t(spark, base_dir).ledger_files), run, "quarantine")
 
 
 # ---- eras ------------------------------------------------------------------
@@ -189,7 +208,8 @@ def _lineage(t: Tables) -> DataFrame:
 
 
 def upsert_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _lineage(_t(spark, base_dir))
+    """Fold the write log into a new snapshot of the lineage table."""
+    return _snapshot(spark, _lineage(_t(spark, base_dir)), new_run_dir(spark, "upsert_lineage"), "lineage")
 
 
 def register_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,9 +218,14 @@ def register_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The validation verdicts recorded twice, the second run replacing the first."""
+    """The validation verdicts recorded twice, the second run replacing the
+    first, as a new snapshot of the quality table; failed ranges are also
+    written to their own lookup table."""
     verdicts = validate_partitions(spark, base_dir)
-    return catalog.upsert_quality([(verdicts, RUN_TIME), (verdicts, RUN_TIME)])
+    run = new_run_dir(spark, "upsert_quality")
+    state = _snapshot(spark, catalog.upsert_quality([(verdicts, RUN_TIME), (verdicts, RUN_TIME)]), run, "quality")
+    _snapshot(spark, state.filter(~F.col("passed")), run, "quality_failures")
+    return state
 
 
 def lineage_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -267,7 +292,11 @@ def manifest_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def audit_log_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    return documents.audit_log_load(_t(spark, base_dir).audit_files)
+    """Write the typed audit table, original body kept, and return its columns."""
+    parsed = documents.parse_audit(_t(spark, base_dir).audit_files)
+    table = documents.audit_table(parsed).join(parsed.select("path", "body"), "path")
+    stored = _snapshot(spark, table, new_run_dir(spark, "audit_log_load"), "audit_log")
+    return stored.drop("body")
 
 
 def audit_hash_json(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -314,7 +343,9 @@ def retry_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def progress_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return monitor.progress_table(_t(spark, base_dir).run_log)
+    """Overwrite the progress table with one new snapshot and return it."""
+    progress = monitor.progress_table(_t(spark, base_dir).run_log)
+    return _snapshot(spark, progress, new_run_dir(spark, "progress_table"), "progress")
 
 
 def throughput_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import paths as P
 from ledgerlake.functions.payload import DECODED_FIELDS, inflate_and_decode
 from ledgerlake.operators.eras import attach_segment, era_segments
-from ledgerlake.sources.archive import latest_per_path, with_name_fields
+from ledgerlake.sources.archive import fail_on_rows, latest_per_path, with_name_fields
 
 _DECODED = [f.name for f in DECODED_FIELDS]
 
@@ -82,11 +82,18 @@ def decode_ledgers(ledger_files: DataFrame) -> DataFrame:
                     "previous_ledger_hash", "tx_count_raw", "error")
 
 
-def sequence_mismatches(ledger_files: DataFrame) -> DataFrame:
-    """Entries whose payload decodes but names another sequence than the file."""
+def sequence_mismatches(ledger_files: DataFrame, fail_fast: bool = False) -> DataFrame:
+    """Entries whose payload decodes but names another sequence than the file.
+
+    With ``fail_fast`` the job stops at the first mismatch instead."""
     d = decoded_entries(ledger_files)
-    return (d.filter(F.col("error").isNull() & (F.col("ledger_sequence") != F.col("name_seq")))
-            .select("network", "path", "name_seq", F.col("ledger_sequence").alias("payload_seq")))
+    out = (d.filter(F.col("error").isNull() & (F.col("ledger_sequence") != F.col("name_seq")))
+           .select("network", "path", "name_seq", F.col("ledger_sequence").alias("payload_seq")))
+    if fail_fast:
+        out = out.withColumn("_why", F.concat(F.col("path"), F.lit(" holds sequence "),
+                                              F.col("payload_seq").cast("string")))
+        out = fail_on_rows(out, "_why", "sequence mismatch").drop("_why")
+    return out
 
 
 def ledger_summary(ledger_files: DataFrame) -> DataFrame:
@@ -109,22 +116,42 @@ BRONZE_COLUMNS = [
 ]
 
 
-def bronze_rows(ledger_files: DataFrame, eras: DataFrame, ingested_at: str) -> DataFrame:
+def bronze_rows(ledger_files: DataFrame, eras: DataFrame, ingested_at: str,
+                with_range: bool = False) -> DataFrame:
     """The 17-column raw ledger table for every good file.
 
     era_id and bronze_version come from the one era of the network holding
     the sequence (active or not); no era or two eras leave both NULL.
     ``ingested_at`` is a fixed parameter, so reruns produce identical rows.
+    ``with_range`` adds ``range``, the label S-E of the era's partition
+    holding the ledger (cut from the era start in steps of its size).
     """
     g = good_ledgers(ledger_files, keep_payload=True)
     routed = attach_segment(g, era_segments(eras), seq_col="ledger_sequence")
+    start = F.col("sole_start") + F.floor((F.col("ledger_sequence") - F.col("sole_start")) /
+                                          F.col("sole_size")).cast("bigint") * F.col("sole_size")
+    end = F.least(start + F.col("sole_size") - 1, F.coalesce(F.col("sole_end"), start + F.col("sole_size") - 1))
+    label = F.when(F.col("sole_start").isNotNull(), F.concat_ws("-", start.cast("string"), end.cast("string")))
+    extra = [label.alias("range")] if with_range else []
     return routed.select(
         "ledger_sequence", "ledger_hash", "previous_ledger_hash", "close_time", "protocol_version",
         "total_coins", "fee_pool", "tx_set_hash", "tx_count", "operation_count",
         F.col("payload").alias("xdr_bytes"), F.octet_length("payload").alias("xdr_byte_length"),
         F.sha2("payload", 256).alias("xdr_sha256"),
         F.col("sole_version").alias("bronze_version"), F.col("sole_era_id").alias("era_id"),
-        "network", F.to_timestamp(F.lit(ingested_at)).alias("ingested_at"))
+        "network", F.to_timestamp(F.lit(ingested_at)).alias("ingested_at"), *extra)
+
+
+def write_bronze_table(rows: DataFrame, path: str) -> None:
+    """Write bronze rows (with ``range``) partitioned by network, era and range.
+
+    Rows are shuffled by the partition key first, so each range is written by
+    one task as one file, sorted by sequence; a range is bounded by its era's
+    partition size, whatever the size of its network.
+    """
+    keys = ["network", "era_id", "range"]
+    (rows.repartition(*keys).sortWithinPartitions(*keys, "ledger_sequence")
+     .write.partitionBy(*keys).parquet(path))
 
 
 def archive_quarantine(ledger_files: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def era_segments(eras: DataFrame) -> DataFrame:
     """Disjoint covered segments per network with their lookup answers.
 
     Columns: network, seg_start, seg_end (NULL = unbounded), n_eras,
-    sole_era_id, sole_version (set only when exactly one era covers),
+    sole_era_id, sole_version, sole_start, sole_end, sole_size (set only
+    when exactly one era covers),
     any_era_id, any_version (lowest ledger_start, ties by era_id),
     route_status ('ok' or 'inactive'), route_era_id, route_version.
     A network with no active era treats all its eras as active.
@@ -46,7 +47,7 @@ def era_segments(eras: DataFrame) -> DataFrame:
              .join(any_active, "network")
              .withColumn("eff_active", F.col("active") | (F.col("net_active") == 0)))
     order = F.struct("ledger_start", "era_id")
-    pick = F.struct("era_id", "version_label")
+    pick = F.struct("era_id", "version_label", "ledger_start", "era_end", "partition_size")
     agg = cover.groupBy("network", "seg_start", "seg_end").agg(
         F.count("*").alias("n_eras"),
         F.min_by(pick, order).alias("_any"),
@@ -56,6 +57,9 @@ def era_segments(eras: DataFrame) -> DataFrame:
         "network", "seg_start", "seg_end", "n_eras",
         F.when(F.col("n_eras") == 1, F.col("_any.era_id")).alias("sole_era_id"),
         F.when(F.col("n_eras") == 1, F.col("_any.version_label")).alias("sole_version"),
+        F.when(F.col("n_eras") == 1, F.col("_any.ledger_start")).alias("sole_start"),
+        F.when(F.col("n_eras") == 1, F.col("_any.era_end")).alias("sole_end"),
+        F.when(F.col("n_eras") == 1, F.col("_any.partition_size")).alias("sole_size"),
         F.col("_any.era_id").alias("any_era_id"),
         F.col("_any.version_label").alias("any_version"),
         F.when(F.col("_has_active") == 1, F.lit("ok")).otherwise(F.lit("inactive")).alias("route_status"),

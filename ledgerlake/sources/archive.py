@@ -104,7 +104,7 @@ def archive_bounds(index: DataFrame, era_configs: DataFrame) -> DataFrame:
                                  for c in ("file_count", "min_seq", "max_seq")]))
 
 
-def _fail_fast(df: DataFrame, error_col: str, message: str) -> DataFrame:
+def fail_on_rows(df: DataFrame, error_col: str, message: str) -> DataFrame:
     """Stop the job at the first row whose ``error_col`` is set."""
     trip = F.when(F.col(error_col).isNotNull(),
                   F.raise_error(F.concat(F.lit(message + ": "), F.col(error_col))))
@@ -137,7 +137,7 @@ def archive_scan(ledger_files: DataFrame, era_configs: DataFrame, era_id: str =
                      F.lit("empty_range").alias("error")))
     out = rows.unionByName(empty)
     if fail_fast:
-        out = _fail_fast(out, "error", "archive scan failed")
+        out = fail_on_rows(out, "error", "archive scan failed")
     return out
 
 
