@@ -21,10 +21,12 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.operators.ranges import positions
+from ledgerlake.operators.sequences import prior_max
 from ledgerlake.operators.sizing import broadcast_if_small
 from ledgerlake.sources.archive import with_name_fields
 
@@ -99,15 +101,16 @@ class ArchiveFollower:
                .select("network", "path", F.col("name_seq").alias("seq"), "modified_at")
                .join(broadcast_if_small(self.starts), "network")
                .join(state.select("network", "max_seq", "emitted"), "network", "left"))
-        order = Window.partitionBy("network").orderBy("modified_at", "path") \
-            .rowsBetween(Window.unboundedPreceding, -1)
-        idx = idx.withColumn("_prior", F.max("seq").over(order))
+        # Highest sequence delivered earlier in this batch (bounded time blocks).
+        idx = prior_max(idx, "network", "modified_at", "path", "seq", "_prior")
         keep = ((F.col("seq") >= F.col("start_seq")) &
                 (F.col("max_seq").isNull() | (F.col("seq") > F.col("max_seq"))) &
                 (F.col("_prior").isNull() | (F.col("seq") > F.col("_prior"))))
-        rank = Window.partitionBy("network").orderBy("seq")
-        emitted = (idx.filter(keep)
-                   .withColumn("emit_index", F.coalesce(F.col("emitted"), F.lit(0)) + F.row_number().over(rank) - 1)
+        kept = idx.filter(keep)
+        # Emitted sequences strictly increase, so their rank is their position
+        # among the batch's emitted sequences (ranked in bounded blocks).
+        emitted = (kept.join(positions(kept, "network", "seq"), ["network", "seq"])
+                   .withColumn("emit_index", F.coalesce(F.col("emitted"), F.lit(0)) + F.col("position"))
                    .select("network", "path", "seq", "modified_at", "emit_index"))
         out = self.path("emitted", f"batch={batch_id}")
         emitted.write.mode("overwrite").parquet(out)
