@@ -79,8 +79,10 @@ def decide(t: Tables, lineage_writes: DataFrame, store_keys: DataFrame, decided:
     arrived = (assign_ranges(index.select("network", "seq"), spans, "seq", t.era_configs)
                .groupBy(*RANGE_KEY).agg(F.countDistinct("seq").alias("_arrived")))
     m = F.col("ledger_end") - F.col("ledger_start") + 1
+    # One row per range: computed once (checkpointed into the shared folder),
+    # then used for the size check, the decode filter and the statuses.
     open_ranges = (rng.join(reasons, RANGE_KEY + ["ledger_end"]).join(arrived, RANGE_KEY, "left")
-                   .withColumn("_complete", F.coalesce(F.col("_arrived"), F.lit(0)) == m))
+                   .withColumn("_complete", F.coalesce(F.col("_arrived"), F.lit(0)) == m)).checkpoint()
     # Decided ranges stay in the table (a failed one keeps holding later
     # ranges back) but are not decoded again.
     to_check = (open_ranges.filter(F.col("_complete") & (F.col("reason") == "pending"))
