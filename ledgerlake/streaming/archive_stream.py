@@ -71,11 +71,18 @@ def read_batches(spark: SparkSession, root: str, schema: str, before: int | None
     return spark.read.schema(schema).parquet(*[os.path.join(root, f"batch={i}") for i in ids])
 
 
-def _latest_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+def latest_batch(spark: SparkSession, root: str, schema, batch_id: int) -> DataFrame:
+    """The committed per-batch snapshot below ``root`` with the highest id
+    below ``batch_id`` (empty when there is none). A replayed batch thus
+    starts from the same state as its first run."""
     ids = [i for i in _batch_dirs(root) if i < batch_id]
     if not ids:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(os.path.join(root, f"batch={ids[-1]}"))
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(root, f"batch={ids[-1]}"))
+
+
+def _latest_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    return latest_batch(spark, root, STATE_SCHEMA, batch_id)
 
 
 class ArchiveFollower:

@@ -1,8 +1,9 @@
 """Publishing ranges from a streamed listing as they become complete.
 
-Each micro-batch appends the delivered listing rows to an arrivals table,
-then decides every range that is complete (all of start..end has arrived,
-late uploads included) and not decided before:
+Each micro-batch adds the delivered listing rows to the open arrivals (the
+rows of ranges not decided yet), then decides every range that is complete
+(all of start..end has arrived, late uploads included) and not decided
+before:
 
 * ``skipped`` when the catalog or store already holds it;
 * ``failed`` when its files do not validate;
@@ -14,6 +15,12 @@ Published ranges go through the same publish steps as the bounded job, with
 the same output root, so the audit chain continues across micro-batches and a
 replayed micro-batch publishes nothing twice. The last range of an
 unbounded era is only decided once it is full.
+
+Decisions are final, so after each micro-batch the rows of decided ranges
+(and rows that belong to no range) leave the open arrivals: a batch reads the
+open rows and its own delivery, never the whole history. Each network's
+highest sequence seen is kept beside them, so ranges are cut as far as the
+stream has reached.
 """
 
 from __future__ import annotations
@@ -29,18 +36,25 @@ from ledgerlake.operators.ranges import assign_ranges
 from ledgerlake.operators.sizing import broadcast_if_small
 from ledgerlake.plans.backfill import RANGE_KEY, dataset_conflicts, run_backfill
 from ledgerlake.sources.archive import archive_index, with_name_fields
-from ledgerlake.streaming.archive_stream import read_batches
+from ledgerlake.streaming.archive_stream import LISTING_SCHEMA, latest_batch, read_batches
 from ledgerlake.tables import Tables
 
+LISTING_COLUMNS = ["path", "length", "modified_at", "content"]
 DECIDED_SCHEMA = ("network string, era_id string, version_label string, range_index bigint, ledger_start bigint, "
                   "ledger_end bigint, status string, row_count bigint")
 
 
-def stream_ranges(eras: DataFrame, index: DataFrame) -> DataFrame:
+SEEN_SCHEMA = "network string, max_seq bigint"
+
+
+def stream_ranges(eras: DataFrame, index: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Ranges of active eras (of networks without era conflicts) up to the
-    highest arrived sequence; a range's end is never clipped to what has
-    arrived, only to its era's end."""
-    top = index.groupBy("network").agg(F.max("seq").alias("_max"))
+    highest arrived sequence (in ``index`` or, earlier, in ``seen``); a
+    range's end is never clipped to what has arrived, only to its era's end."""
+    top = index.select("network", "seq")
+    if seen is not None:
+        top = top.unionByName(seen.select("network", F.col("max_seq").alias("seq")))
+    top = top.groupBy("network").agg(F.max("seq").alias("_max"))
     e = (eras.filter(F.col("active")).join(dataset_conflicts(eras), "network", "left_anti").join(top, "network")
          .withColumn("_era_end", F.when(F.col("ledger_end") != 0, F.col("ledger_end")))
          .withColumn("_last", F.least(F.col("_max"), F.coalesce(F.col("_era_end"), F.col("_max"))))
@@ -66,14 +80,15 @@ def era_spans(eras: DataFrame) -> DataFrame:
                     F.col("partition_size").alias("size")))
 
 
-def decide(t: Tables, lineage_writes: DataFrame, store_keys: DataFrame, decided: DataFrame) -> DataFrame:
+def decide(t: Tables, lineage_writes: DataFrame, store_keys: DataFrame, decided: DataFrame,
+           seen: DataFrame | None = None) -> DataFrame:
     """New terminal statuses for complete, undecided ranges.
 
     Arrival counts come from file names alone; only the listing rows of
     ranges that are complete, undecided and not already stored are decoded.
     """
     index = archive_index(t.ledger_files)
-    rng = stream_ranges(t.era_configs, index)
+    rng = stream_ranges(t.era_configs, index, seen)
     reasons = catalog.pending_partitions(rng, lineage_writes, store_keys)
     spans = era_spans(t.era_configs)
     arrived = (assign_ranges(index.select("network", "seq"), spans, "seq", t.era_configs)
@@ -131,21 +146,33 @@ class StreamPublisher:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.select("path", "length", "modified_at", "content").write.mode("overwrite") \
-            .parquet(self.path("arrivals", f"batch={batch_id}"))
-        arrivals = read_batches(spark, self.path("arrivals"),
-                                "path string, length bigint, modified_at timestamp, content binary",
-                                before=batch_id + 1)
+        delivered = self.path("arrivals", f"batch={batch_id}")
+        batch.select(*LISTING_COLUMNS).write.mode("overwrite").parquet(delivered)
+        delivered_df = spark.read.schema(LISTING_SCHEMA).parquet(delivered)
+        arrivals = latest_batch(spark, self.path("open"), LISTING_SCHEMA, batch_id).unionByName(delivered_df)
+        seen = latest_batch(spark, self.path("seen"), SEEN_SCHEMA, batch_id)
         decided = read_batches(spark, self.path("decided"), DECIDED_SCHEMA, before=batch_id)
         t = Tables(spark, self.t.base_dir, {**self.t._cache, "ledger_files": arrivals})
         new_path = self.path("decided", f"batch={batch_id}")
 
         def planner(tt, writes, store_keys):
-            decide(tt, writes, store_keys, decided).write.mode("overwrite").parquet(new_path)
+            decide(tt, writes, store_keys, decided, seen).write.mode("overwrite").parquet(new_path)
             return spark.read.parquet(new_path)
 
         run_backfill(spark, t, self.path("publish"), self.run_time, self.codec, planner=planner)
 
+        # What the next batch starts from: the rows of ranges still undecided,
+        # and the highest sequence seen per network.
+        now_decided = read_batches(spark, self.path("decided"), DECIDED_SCHEMA, before=batch_id + 1)
+        named = with_name_fields(arrivals).filter(F.col("name_seq").isNotNull())
+        still_open = (assign_ranges(named, era_spans(t.era_configs), "name_seq", t.era_configs)
+                      .join(now_decided.select(*RANGE_KEY), RANGE_KEY, "left_anti")
+                      .select(*LISTING_COLUMNS))
+        still_open.write.mode("overwrite").parquet(self.path("open", f"batch={batch_id}"))
+        (named.select("network", F.col("name_seq").alias("max_seq")).unionByName(seen)
+         .groupBy("network").agg(F.max("max_seq").alias("max_seq"))
+         .write.mode("overwrite").parquet(self.path("seen", f"batch={batch_id}")))
+
 
 def stream_statuses(spark, out_root: str) -> DataFrame:
     """Every decided range with its status and row count."""

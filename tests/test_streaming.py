@@ -116,3 +116,39 @@ def test_stream_publish_agrees_with_bounded_job(spark, medium):
             want[(r.network, r.era_id, r.ledger_start)] = (r.ledger_end, r.status, r.row_count)
     assert streamed == want
     assert {"published", "skipped"} <= {v[1] for v in want.values()}
+
+
+def test_stream_publish_in_batches_with_restart(spark, medium):
+    """The listing arrives as four arrival-ordered files, consumed in two runs;
+    the outcome equals one batch over everything, and nothing is published twice."""
+    from ledgerlake.operators import audit
+    from ledgerlake.streaming import publisher
+
+    table = pq.read_table(os.path.join(medium, "ledger_files.parquet"))
+    rows = sorted(table.to_pylist(), key=lambda r: (r["modified_at"], r["path"]))
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    chunks = [rows[k * len(rows) // 4:(k + 1) * len(rows) // 4] for k in range(4)]
+
+    def drop(k):
+        pq.write_table(pa.Table.from_pylist(chunks[k], schema=table.schema), os.path.join(src, f"part-{k}.parquet"))
+        os.utime(os.path.join(src, f"part-{k}.parquet"), (1_700_000_000 + k, 1_700_000_000 + k))
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    handler = publisher.StreamPublisher(Tables(spark, medium), root, jobs.RUN_TIME)
+    ck = os.path.join(root, "_checkpoint")
+    for part in ((0, 1), (2, 3)):
+        for k in part:
+            drop(k)
+        archive_stream.follow(archive_stream.listing_stream(spark, src, files_per_trigger=1), handler, ck) \
+            .awaitTermination()
+    got = sorted(tuple(r) for r in publisher.stream_statuses(spark, root).collect())
+    once = sorted(tuple(r) for r in jobs.stream_publish(spark, medium).collect())
+    assert got == once
+    # One manifest and one audit event per published range, and the chain verifies.
+    out = os.path.join(root, "publish")
+    published = [r for r in got if r[5] == "published"]
+    assert published
+    assert spark.read.parquet(os.path.join(out, "manifests")).count() == len(published)
+    events = spark.read.parquet(os.path.join(out, "audit_files"))
+    assert events.count() == len(published)
+    assert audit.audit_verify(events).count() == 0
