@@ -41,9 +41,11 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of ``spark``.
 
-    Zips the package once per Spark context and adds it with ``addPyFile``,
-    which distributes it to every executor. Deployments that already ship the
-    package (``--py-files``) lose nothing by it.
+    Zips the package once per Spark context into the shared folder
+    (``spark.checkpoint.dir``) and adds it with ``addPyFile``, which
+    distributes it to every executor. A local session without a shared
+    folder uses a temporary folder of its own machine; a cluster session
+    without one is expected to ship the package itself (``--py-files``).
     """
     import shutil
     import tempfile
@@ -53,13 +55,31 @@ def ship_package(spark: SparkSession) -> None:
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="ledgerlake-pkg-")
+    shared = _local_path(spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir() or "")
+    if shared:
+        out_dir = os.path.join(shared, f"ledgerlake-pkg-{uuid.uuid4().hex[:12]}")
+        os.makedirs(out_dir, exist_ok=True)
+    elif sc.master.startswith("local"):
+        out_dir = tempfile.mkdtemp(prefix="ledgerlake-pkg-")
+    else:
+        _SHIPPED.add(key)
+        return
     archive = shutil.make_archive(os.path.join(out_dir, "ledgerlake"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir="ledgerlake")
     sc.addPyFile(archive)
     _SHIPPED.add(key)
 
 
+def _local_path(uri: str) -> str:
+    """A ``file:`` URI or plain path as a path of this machine's filesystem
+    ('' for other schemes, which plain file I/O cannot write)."""
+    if uri.startswith("file:"):
+        uri = uri[len("file:"):]
+        while uri.startswith("//"):
+            uri = uri[1:]
+    return "" if "://" in uri else uri
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
@@ -92,11 +112,7 @@ def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
-    root = shared_dir(spark).rstrip("/")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-        while root.startswith("//"):
-            root = root[1:]
+    root = _local_path(shared_dir(spark).rstrip("/"))
     path = os.path.join(root, "ledgerlake", f"{job}-{uuid.uuid4().hex[:12]}")
     os.makedirs(path, exist_ok=True)
     return path
