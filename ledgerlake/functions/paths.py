@@ -14,6 +14,8 @@ MAX_SEQUENCE = 4294967295
 # A ledger file name: hex prefix, two dashes, decimal sequence, ".xdr.zst"
 # (suffix case-sensitive).
 LEDGER_NAME_PATTERN = r"^[A-Fa-f0-9]+--([0-9]+)\.xdr\.zst$"
+# The same, also admitting uncompressed ".xdr" files.
+LEDGER_NAME_PATTERN_WITH_PLAIN = r"^[A-Fa-f0-9]+--([0-9]+)\.xdr(?:\.zst)?$"
 # A range directory name: hex prefix, two dashes, "start-end".
 RANGE_DIR_PATTERN = r"^[A-Fa-f0-9]+--([0-9]+)-([0-9]+)$"
 # The output store key of a partition object.
@@ -42,10 +44,12 @@ def _captured_long(text: Column, pattern: str, group: int) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
-def ledger_name_seq(path: Column) -> Column:
+def ledger_name_seq(path: Column, admit_plain_xdr: bool = False) -> Column:
     """Sequence in a ledger file name, or NULL when the name is not a ledger
-    file name or the number exceeds the unsigned 32-bit range."""
-    seq = _captured_long(last_segment(path), LEDGER_NAME_PATTERN, 1)
+    file name or the number exceeds the unsigned 32-bit range. Plain
+    ``.xdr`` names count only with ``admit_plain_xdr``."""
+    pattern = LEDGER_NAME_PATTERN_WITH_PLAIN if admit_plain_xdr else LEDGER_NAME_PATTERN
+    seq = _captured_long(last_segment(path), pattern, 1)
     return F.when(seq <= MAX_SEQUENCE, seq)
 
 

@@ -16,13 +16,14 @@ from ledgerlake.operators.sequences import expand_ranges
 from ledgerlake.operators.sizing import broadcast_if_small
 
 
-def with_name_fields(listing: DataFrame) -> DataFrame:
-    """Add network, name_seq, range_dir, dir_start, dir_end derived from path."""
+def with_name_fields(listing: DataFrame, admit_plain_xdr: bool = False) -> DataFrame:
+    """Add network, name_seq, range_dir, dir_start, dir_end derived from path.
+    ``admit_plain_xdr`` also reads sequences from uncompressed ``.xdr`` names."""
     path = F.col("path")
     rd = P.parent_segment(path)
     return (listing
             .withColumn("network", P.archive_network(path))
-            .withColumn("name_seq", P.ledger_name_seq(path))
+            .withColumn("name_seq", P.ledger_name_seq(path, admit_plain_xdr))
             .withColumn("range_dir", rd)
             .withColumn("dir_start", P.range_dir_bound(rd, 1))
             .withColumn("dir_end", P.range_dir_bound(rd, 2)))
@@ -49,12 +50,16 @@ def latest_per_path(listing: DataFrame, columns: list[str]) -> DataFrame:
     return listing.groupBy("path").agg(picked.alias("_l")).select("path", "_l.*")
 
 
-def archive_index(ledger_files: DataFrame) -> DataFrame:
+def archive_index(ledger_files: DataFrame, admit_plain_xdr: bool = False) -> DataFrame:
     """Ledger files of the listing: one row per distinct path whose name is a
-    ledger file name, with network, seq, range_dir, dir_start and dir_end."""
-    named = with_name_fields(ledger_files.select("path")).filter(F.col("name_seq").isNotNull())
+    ledger file name, with network, seq, range_dir, dir_start and dir_end.
+
+    By default only ``.xdr.zst`` names are ledger files; ``admit_plain_xdr``
+    admits uncompressed ``.xdr`` files as well (they decode without inflating).
+    """
+    named = with_name_fields(ledger_files.select("path"), admit_plain_xdr).filter(F.col("name_seq").isNotNull())
     return (named.select("path").distinct()
-            .transform(with_name_fields)
+            .transform(lambda d: with_name_fields(d, admit_plain_xdr))
             .select("path", "network", F.col("name_seq").alias("seq"),
                     "range_dir", "dir_start", "dir_end"))
 

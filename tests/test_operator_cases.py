@@ -197,3 +197,13 @@ def test_first_missing(spark, seqs, expected):
                                 "path string, network string, seq bigint")
     req = spark.createDataFrame([("n", 5, 10)], "network string, range_start bigint, range_end bigint")
     assert quality.first_missing(idx, req).first().first_missing == expected
+
+
+def test_plain_xdr_names_only_on_request(spark):
+    from ledgerlake.sources.archive import archive_index
+    # Made-up listing: one compressed ledger file, one plain .xdr file and a note.
+    root = "file:///srv/archives/n/ledgers/FFFFFFFF--0-63999/"
+    listing = spark.createDataFrame(
+        [(root + "FFFFFFFE--1.xdr.zst",), (root + "FFFFFFFD--2.xdr",), (root + "notes.txt",)], "path string")
+    assert sorted(r.seq for r in archive_index(listing).collect()) == [1]
+    assert sorted(r.seq for r in archive_index(listing, admit_plain_xdr=True).collect()) == [1, 2]
