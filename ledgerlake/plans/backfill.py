@@ -269,6 +269,20 @@ def chain_new_events(events: DataFrame, existing_audit: DataFrame, emitter: str
                     json_event_hash(F.col("ev"), F.col("new_prev_hash")).alias("_check"), "new_event_hash")
 
 
+def committed_ranges(spark: SparkSession, manifest_log: str, like: DataFrame) -> DataFrame | None:
+    """File facts of every range committed by a manifest in ``manifest_log``
+    (None when the log is empty): network, era_id, version_label, bounds,
+    row_count, byte_size, checksum and the data key."""
+    if not snapshots.has_rows(manifest_log):
+        return None
+    log = snapshots.read_log(spark, manifest_log, like)
+    once = log.groupBy("path").agg(F.max("body").alias("body"))
+    m = documents.manifest_table(documents.parse_manifests(once)).filter(F.col("valid"))
+    return m.select("network", "era_id", F.col("version").alias("version_label"), "ledger_start", "ledger_end",
+                    "row_count", "byte_size", "checksum",
+                    F.concat(F.regexp_replace("path", r"_manifest\.json$", ""), F.col("file")).alias("data_key"))
+
+
 @dataclass
 class BackfillResult:
     statuses: DataFrame
@@ -353,15 +367,27 @@ def run_backfill(spark: SparkSession, t: Tables, out_root: str, run_time: str,
         docs = manifests.select(F.col("manifest_path").alias("path"), F.col("document").alias("body"))
         sidecars.write_documents(docs, out.root).count()
         snapshots.append_log(docs, manifest_log)
+        events = audit_event_rows(files, run_time)
+
+    # Lineage and audit events for every range a manifest of this root
+    # commits and that lacks them: this run's ranges, and any left behind by
+    # a run that stopped between steps.
+    recorded = committed_ranges(spark, manifest_log, t.manifests)
+    if recorded is not None:
+        c = F.col
+        own_lineage = snapshots.read_log(spark, lineage_log, t.lineage_writes)
+        unrecorded = (recorded.withColumn("dataset_id", P.dataset_id(c("version_label"), c("era_id"), c("network")))
+                      .join(own_lineage.select(*catalog.LINEAGE_KEY), catalog.LINEAGE_KEY, "left_anti"))
         # Lineage, appended to the write log; the catalog state is a new snapshot.
-        lineage = _lineage_rows(t, out, files, all_writes, run_time)
+        lineage = _lineage_rows(t, out, unrecorded, all_writes, run_time)
         snapshots.append_log(lineage, lineage_log)
         all_writes = t.lineage_writes.unionByName(snapshots.read_log(spark, lineage_log, t.lineage_writes))
         snapshots.write_snapshot(catalog.upsert_lineage(all_writes), out.path("catalog", "lineage"))
-        # Audit events, linked after the current heads of this emitter's chains.
-        events = audit_event_rows(files, run_time)
+        # Audit events not yet logged, linked after the current heads of this
+        # emitter's chains (event ids follow from the range, so a logged event
+        # is never appended twice).
         existing = t.audit_files.unionByName(snapshots.read_log(spark, audit_log, t.audit_files))
-        appended = chain_new_events(events, existing)
+        appended = chain_new_events(audit_event_rows(recorded, run_time), existing)
         appended.write.parquet(os.path.join(run_dir, "appended_events"))
         appended = spark.read.parquet(os.path.join(run_dir, "appended_events"))
         sidecars.write_documents(appended.select("path", "body"), out.root).count()

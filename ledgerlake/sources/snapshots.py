@@ -22,6 +22,11 @@ def _exists(path: str) -> bool:
                                       for _, _, files in os.walk(path) for n in files)
 
 
+def has_rows(path: str) -> bool:
+    """Whether a log folder holds any data file yet."""
+    return _exists(path)
+
+
 def append_log(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 

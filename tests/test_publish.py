@@ -119,3 +119,39 @@ def test_manifest_table_flags_torn_documents(spark):
                                 ("bronze/n/e/v/t/range=3-4/_manifest.json", whole[:40])], "path string, body string")
     got = {r.path_start: (r.valid, r.file, r.git_sha) for r in documents.manifest_load(df).collect()}
     assert got == {1: (True, "f", None), 3: (False, None, None)}
+
+
+def _published_state(spark, root):
+    lineage = sorted((r.dataset_id, r.ledger_start, r.ledger_end, r.checksum is not None)
+                     for r in spark.read.parquet(os.path.join(root, "lineage_writes")).collect())
+    manifests = sorted(r.path for r in spark.read.parquet(os.path.join(root, "manifests")).collect())
+    events = spark.read.parquet(os.path.join(root, "audit_files"))
+    ids = sorted(json.loads(r.body)["event_id"] for r in events.collect())
+    return lineage, manifests, ids, events
+
+
+@pytest.mark.parametrize("step", ["manifests", "lineage", "audit"])
+def test_a_stopped_run_converges_on_rerun(spark, medium, published, step, monkeypatch):
+    """Stop a run just before a publish step, rerun, and expect a clean run's tables."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = Tables(spark, medium)
+    real_docs, real_append = publish.sidecars.write_documents, publish.snapshots.append_log
+
+    def stop():
+        raise RuntimeError("stopped for the test")
+
+    if step == "manifests":
+        monkeypatch.setattr(publish.sidecars, "write_documents", lambda *a, **k: stop())
+    else:
+        target = "lineage_writes" if step == "lineage" else "audit_files"
+        monkeypatch.setattr(publish.snapshots, "append_log",
+                            lambda df, path: stop() if path.endswith(target) else real_append(df, path))
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        publish.run_backfill(spark, t, root, RUN_TIME)
+    monkeypatch.setattr(publish.sidecars, "write_documents", real_docs)
+    monkeypatch.setattr(publish.snapshots, "append_log", real_append)
+    publish.run_backfill(spark, t, root, RUN_TIME)
+    lineage, manifests, ids, events = _published_state(spark, root)
+    clean_lineage, clean_manifests, clean_ids, _ = _published_state(spark, published["root"])
+    assert (lineage, manifests, ids) == (clean_lineage, clean_manifests, clean_ids)
+    assert audit.audit_verify(events).count() == 0
