@@ -401,8 +401,18 @@ def run_backfill(spark: SparkSession, t: Tables, out_root: str, run_time: str,
                                                                           t.era_configs)),
                                            spans, t.era_configs)
     qlog = out.path("quality_log")
-    snapshots.append_log(catalog.upsert_quality([(verdicts, run_time)]), qlog)
-    qstate = snapshots.read_log(spark, qlog, catalog.upsert_quality([(verdicts, run_time)]))
+    new_quality = catalog.upsert_quality([(verdicts, run_time)])
+    if recorded is not None:
+        # Committed ranges without a verdict (a run stopped before this step)
+        # passed validation before they were published.
+        have = snapshots.read_log(spark, qlog, new_quality).select(*catalog.LINEAGE_KEY).unionByName(
+            new_quality.select(*catalog.LINEAGE_KEY))
+        passed = recorded.select("network", "era_id", "version_label", "ledger_start", "ledger_end",
+                                 F.lit(True).alias("passed"), F.array().cast("array<string>").alias("errors"))
+        caught_up = catalog.upsert_quality([(passed, run_time)]).join(have, catalog.LINEAGE_KEY, "left_anti")
+        new_quality = new_quality.unionByName(caught_up)
+    snapshots.append_log(new_quality, qlog)
+    qstate = snapshots.read_log(spark, qlog, new_quality)
     latest_q = qstate.groupBy(*catalog.LINEAGE_KEY).agg(
         F.max_by(F.struct("passed", "error_message", "created_at"), "created_at").alias("_q")) \
         .select(*catalog.LINEAGE_KEY, "_q.*")
@@ -424,6 +434,19 @@ def run_backfill(spark: SparkSession, t: Tables, out_root: str, run_time: str,
         F.when(F.col("status") == "published", F.col("_bytes")).alias("byte_size"),
         F.lit(None).cast("double").alias("build_seconds"), F.lit(None).cast("double").alias("upload_seconds"),
         F.lit(None).cast("double").alias("commit_seconds"), F.to_timestamp(F.lit(run_time)).alias("finished_at"))
+    if recorded is not None:
+        # Committed ranges whose successful attempt was never logged.
+        logged_ok = snapshots.read_log(spark, run_log_path, runrows).unionByName(runrows) \
+            .filter(F.col("status") == "ok").select(*RANGE_KEY)
+        missed = (recorded.join(logged_ok, RANGE_KEY, "left_anti")
+                  .select("network", "era_id", "version_label", "ledger_start", "ledger_end",
+                          F.lit("ok").alias("status"), F.lit(None).cast("string").alias("error_kind"),
+                          F.lit(1).alias("attempts"), "row_count", "byte_size",
+                          F.lit(None).cast("double").alias("build_seconds"),
+                          F.lit(None).cast("double").alias("upload_seconds"),
+                          F.lit(None).cast("double").alias("commit_seconds"),
+                          F.to_timestamp(F.lit(run_time)).alias("finished_at")))
+        runrows = runrows.unionByName(missed)
     snapshots.append_log(runrows, run_log_path)
     snapshots.write_snapshot(monitor.progress_table(spark.read.parquet(run_log_path)), out.path("catalog", "progress"))
     return BackfillResult(plan, files, manifests, events, appended, run_dir)

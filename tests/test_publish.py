@@ -127,10 +127,14 @@ def _published_state(spark, root):
     manifests = sorted(r.path for r in spark.read.parquet(os.path.join(root, "manifests")).collect())
     events = spark.read.parquet(os.path.join(root, "audit_files"))
     ids = sorted(json.loads(r.body)["event_id"] for r in events.collect())
-    return lineage, manifests, ids, events
+    verdicts = sorted({(r.dataset_id, r.ledger_start, r.passed)
+                       for r in spark.read.parquet(os.path.join(root, "quality_log")).collect()})
+    ok_runs = sorted({(r.network, r.era_id, r.ledger_start)
+                      for r in spark.read.parquet(os.path.join(root, "run_log")).filter("status = 'ok'").collect()})
+    return (lineage, manifests, ids, verdicts, ok_runs), events
 
 
-@pytest.mark.parametrize("step", ["manifests", "lineage", "audit"])
+@pytest.mark.parametrize("step", ["manifests", "lineage", "audit", "quality", "runs"])
 def test_a_stopped_run_converges_on_rerun(spark, medium, published, step, monkeypatch):
     """Stop a run just before a publish step, rerun, and expect a clean run's tables."""
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -143,7 +147,8 @@ def test_a_stopped_run_converges_on_rerun(spark, medium, published, step, monkey
     if step == "manifests":
         monkeypatch.setattr(publish.sidecars, "write_documents", lambda *a, **k: stop())
     else:
-        target = "lineage_writes" if step == "lineage" else "audit_files"
+        target = {"lineage": "lineage_writes", "audit": "audit_files", "quality": "quality_log",
+                  "runs": "run_log"}[step]
         monkeypatch.setattr(publish.snapshots, "append_log",
                             lambda df, path: stop() if path.endswith(target) else real_append(df, path))
     with pytest.raises(RuntimeError, match="stopped for the test"):
@@ -151,7 +156,7 @@ def test_a_stopped_run_converges_on_rerun(spark, medium, published, step, monkey
     monkeypatch.setattr(publish.sidecars, "write_documents", real_docs)
     monkeypatch.setattr(publish.snapshots, "append_log", real_append)
     publish.run_backfill(spark, t, root, RUN_TIME)
-    lineage, manifests, ids, events = _published_state(spark, root)
-    clean_lineage, clean_manifests, clean_ids, _ = _published_state(spark, published["root"])
-    assert (lineage, manifests, ids) == (clean_lineage, clean_manifests, clean_ids)
+    state, events = _published_state(spark, root)
+    clean, _ = _published_state(spark, published["root"])
+    assert state == clean
     assert audit.audit_verify(events).count() == 0
