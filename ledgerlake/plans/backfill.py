@@ -85,14 +85,17 @@ def listing_in_ranges(ledger_files: DataFrame, spans: DataFrame, chosen: DataFra
 
 
 def backfill_plan(t: Tables, lineage_writes: DataFrame, store_keys: DataFrame,
-                  spans: DataFrame | None = None) -> DataFrame:
+                  spans: DataFrame | None = None, points_path: str | None = None) -> DataFrame:
     """Status of every range: skipped, failed, blocked or published.
 
     ``store_keys`` lists existing store objects (column object_key).
     A range fails unless its good entries are exactly start..end once each
     and no index entry in it is undecodable or mismatched; a range after a
     failure in the same era is blocked. ``spans`` are the publish spans when
-    the caller has computed them already (see ``publish_spans``).
+    the caller has computed them already (see ``publish_spans``). With
+    ``points_path`` the decoded (network, seq, good) points of the pending
+    ranges are written there once and planned from, so later steps (the
+    quality verdicts) reuse them instead of decoding again.
     """
     spans = publish_spans(t) if spans is None else spans
     rng = ranges.range_buckets(spans)
@@ -101,6 +104,9 @@ def backfill_plan(t: Tables, lineage_writes: DataFrame, store_keys: DataFrame,
     dec = decoded_entries(listing_in_ranges(t.ledger_files, spans, pending, t.era_configs))
     pts = dec.select("network", F.col("name_seq").alias("seq"), good_filter().alias("_good"),
                      (~good_filter()).alias("_bad"))
+    if points_path is not None:
+        pts.write.mode("overwrite").parquet(points_path)
+        pts = t.spark.read.parquet(points_path)
     per = (ranges.assign_ranges(pts, spans, eras=t.era_configs).groupBy(*RANGE_KEY)
            .agg(F.count_if("_good").alias("_n_good"),
                 F.countDistinct(F.when(F.col("_good"), F.col("seq"))).alias("_d_good"),
@@ -340,7 +346,9 @@ def run_backfill(spark: SparkSession, t: Tables, out_root: str, run_time: str,
     # listing for it.
     shared_dir(spark)
     spans = publish_spans(t).checkpoint()
-    plan = planner(t, all_writes, store_keys) if planner else backfill_plan(t, all_writes, store_keys, spans)
+    points_path = None if planner else os.path.join(run_dir, "points")
+    plan = planner(t, all_writes, store_keys) if planner else backfill_plan(t, all_writes, store_keys, spans,
+                                                                            points_path)
     plan.write.parquet(os.path.join(run_dir, "plan"))
     plan = spark.read.parquet(os.path.join(run_dir, "plan"))
     published = plan.filter(F.col("status") == "published")
@@ -395,11 +403,15 @@ def run_backfill(spark: SparkSession, t: Tables, out_root: str, run_time: str,
 
     # Quality verdicts of every range that was validated (not skipped).
     validated = plan.filter(F.col("status") != "skipped")
+    if points_path is not None:
+        # The plan's decoded points already cover every validated range.
+        good = (spark.read.parquet(points_path).filter(F.col("_good"))
+                .select("network", F.col("seq").alias("ledger_sequence")))
+    else:
+        good = good_ledgers(listing_in_ranges(t.ledger_files, spans, validated, t.era_configs))
     verdicts = quality.validate_partitions(validated.select("network", "era_id", "version_label", "ledger_start",
                                                             "ledger_end"),
-                                           good_ledgers(listing_in_ranges(t.ledger_files, spans, validated,
-                                                                          t.era_configs)),
-                                           spans, t.era_configs)
+                                           good, spans, t.era_configs)
     qlog = out.path("quality_log")
     new_quality = catalog.upsert_quality([(verdicts, run_time)])
     if recorded is not None:
