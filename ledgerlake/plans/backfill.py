@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import paths as P
 from ledgerlake.functions.hashing import json_event_hash
 from ledgerlake.operators import audit, catalog, monitor, quality, ranges
-from ledgerlake.operators.decode import BRONZE_COLUMNS, decoded_entries, good_filter, good_ledgers
+from ledgerlake.operators.decode import BRONZE_COLUMNS, decoded_entries, good_filter, good_ledgers, with_counts
 from ledgerlake.operators.eras import era_conflicts
 from ledgerlake.operators.sizing import broadcast_if_small
 from ledgerlake.sources import archive, documents, sidecars, snapshots
@@ -85,28 +85,26 @@ def listing_in_ranges(ledger_files: DataFrame, spans: DataFrame, chosen: DataFra
 
 
 def backfill_plan(t: Tables, lineage_writes: DataFrame, store_keys: DataFrame,
-                  spans: DataFrame | None = None, points_path: str | None = None) -> DataFrame:
+                  spans: DataFrame | None = None, points: DataFrame | None = None) -> DataFrame:
     """Status of every range: skipped, failed, blocked or published.
 
     ``store_keys`` lists existing store objects (column object_key).
     A range fails unless its good entries are exactly start..end once each
     and no index entry in it is undecodable or mismatched; a range after a
     failure in the same era is blocked. ``spans`` are the publish spans when
-    the caller has computed them already (see ``publish_spans``). With
-    ``points_path`` the decoded (network, seq, good) points of the pending
-    ranges are written there once and planned from, so later steps (the
-    quality verdicts) reuse them instead of decoding again.
+    the caller has computed them already (see ``publish_spans``).
+    ``points`` (network, seq, _good) are the decoded entries of the pending
+    ranges when the caller has decoded them already (see ``staged_entries``);
+    otherwise the pending ranges' listing is decoded here, headers only.
     """
     spans = publish_spans(t) if spans is None else spans
     rng = ranges.range_buckets(spans)
     reasons = catalog.pending_partitions(rng, lineage_writes, store_keys)
-    pending = reasons.filter(F.col("reason") == "pending")
-    dec = decoded_entries(listing_in_ranges(t.ledger_files, spans, pending, t.era_configs))
-    pts = dec.select("network", F.col("name_seq").alias("seq"), good_filter().alias("_good"),
-                     (~good_filter()).alias("_bad"))
-    if points_path is not None:
-        pts.write.mode("overwrite").parquet(points_path)
-        pts = t.spark.read.parquet(points_path)
+    if points is None:
+        pending = reasons.filter(F.col("reason") == "pending")
+        dec = decoded_entries(listing_in_ranges(t.ledger_files, spans, pending, t.era_configs))
+        points = dec.select("network", F.col("name_seq").alias("seq"), good_filter().alias("_good"))
+    pts = points.select("network", "seq", "_good", (~F.col("_good")).alias("_bad"))
     per = (ranges.assign_ranges(pts, spans, eras=t.era_configs).groupBy(*RANGE_KEY)
            .agg(F.count_if("_good").alias("_n_good"),
                 F.countDistinct(F.when(F.col("_good"), F.col("seq"))).alias("_d_good"),
@@ -128,6 +126,48 @@ def backfill_plan(t: Tables, lineage_writes: DataFrame, store_keys: DataFrame,
                     F.coalesce(F.col("_d_good"), F.lit(0)).cast("bigint").alias("row_count"))
 
 
+def staged_entries(t: Tables, spans: DataFrame, chosen: DataFrame, ingested_at: str) -> DataFrame:
+    """Every listed entry of the ``chosen`` ranges decoded once, one row per
+    path: the bronze columns (NULL where it did not decode), the range it is
+    named for (``version_label``, ``ledger_start``, ``range``), its name
+    sequence and whether it is good.
+
+    Staged once, these rows serve the plan (header columns only), the bronze
+    files (good rows of published ranges) and the quality verdicts, so the
+    archive bytes are shuffled and inflated once per run.
+    """
+    listing = listing_in_ranges(t.ledger_files, spans, chosen, t.era_configs)
+    dec = (with_counts(decoded_entries(listing, keep_payload=True))
+           .withColumn("close_time", F.timestamp_seconds("close_epoch")))
+    rows = ranges.assign_ranges(dec, spans, "name_seq", t.era_configs)
+    return rows.select(*_bronze_select(ingested_at), "version_label", "ledger_start", "name_seq",
+                       good_filter().alias("_good"))
+
+
+def _bronze_select(ingested_at: str) -> list:
+    return [
+        "ledger_sequence", "ledger_hash", "previous_ledger_hash", "close_time", "protocol_version",
+        "total_coins", "fee_pool", "tx_set_hash", "tx_count", "operation_count",
+        F.col("payload").alias("xdr_bytes"), F.octet_length("payload").alias("xdr_byte_length"),
+        F.sha2("payload", 256).alias("xdr_sha256"), F.col("version_label").alias("bronze_version"),
+        "era_id", "network", F.to_timestamp(F.lit(ingested_at)).alias("ingested_at"),
+        F.concat_ws("-", F.col("ledger_start").cast("string"), F.col("ledger_end").cast("string")).alias("range")]
+
+
+def stage(rows: DataFrame, path: str) -> None:
+    """Write staged bronze rows partitioned by dataset key (network, era, version)."""
+    (rows.withColumn("_n", F.col("network")).withColumn("_e", F.col("era_id"))
+     .withColumn("_v", F.col("bronze_version"))
+     .write.partitionBy("_n", "_e", "_v").parquet(path))
+
+
+def read_staged(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """The staged table at ``path`` written from ``rows`` (empty when nothing was staged)."""
+    schema = (rows.withColumn("_n", F.col("network")).withColumn("_e", F.col("era_id"))
+              .withColumn("_v", F.col("bronze_version")).schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def bronze_for_ranges(t: Tables, spans: DataFrame, chosen: DataFrame, ingested_at: str) -> DataFrame:
     """Bronze rows of the good ledgers inside the ``chosen`` ranges, stamped
     with each range's era and version, plus a ``range`` label S-E."""
@@ -136,21 +176,16 @@ def bronze_for_ranges(t: Tables, spans: DataFrame, chosen: DataFrame, ingested_a
     listing = listing_in_ranges(t.ledger_files, spans, chosen, t.era_configs)
     good = good_ledgers(listing, keep_payload=True)
     rows = ranges.assign_ranges(good, spans, "ledger_sequence", t.era_configs)
-    return rows.select(
-        "ledger_sequence", "ledger_hash", "previous_ledger_hash", "close_time", "protocol_version",
-        "total_coins", "fee_pool", "tx_set_hash", "tx_count", "operation_count",
-        F.col("payload").alias("xdr_bytes"), F.octet_length("payload").alias("xdr_byte_length"),
-        F.sha2("payload", 256).alias("xdr_sha256"), F.col("version_label").alias("bronze_version"),
-        "era_id", "network", F.to_timestamp(F.lit(ingested_at)).alias("ingested_at"),
-        F.concat_ws("-", F.col("ledger_start").cast("string"), F.col("ledger_end").cast("string")).alias("range"))
+    return rows.select(*_bronze_select(ingested_at))
 
 
-def write_bronze_files(spark: SparkSession, staged_path: str, out: PublishRoot, datasets: list, codec: str,
+def write_bronze_files(spark: SparkSession, staged: DataFrame, out: PublishRoot, datasets: list, codec: str,
                        max_parallel: int = 8) -> None:
-    """One Parquet file per range, rows ascending by sequence, under
-    ``bronze/N/E/V/ledgers_lcm_raw/range=S-E/``. Rewriting a range replaces
-    only that range's folder (dynamic partition overwrite)."""
-    staged = spark.read.parquet(staged_path)
+    """One Parquet file per range of the ``staged`` rows, ascending by
+    sequence, under ``bronze/N/E/V/ledgers_lcm_raw/range=S-E/``. Rewriting a
+    range replaces only that range's folder (dynamic partition overwrite).
+    One Spark job per dataset key; ``staged`` is partitioned by that key, so
+    each job reads only its own part."""
 
     def one(key):
         net, era, ver = key
@@ -346,9 +381,20 @@ def run_backfill(spark: SparkSession, t: Tables, out_root: str, run_time: str,
     # listing for it.
     shared_dir(spark)
     spans = publish_spans(t).checkpoint()
-    points_path = None if planner else os.path.join(run_dir, "points")
-    plan = planner(t, all_writes, store_keys) if planner else backfill_plan(t, all_writes, store_keys, spans,
-                                                                            points_path)
+    staged_path = os.path.join(run_dir, "staged")
+    staged = None
+    if planner:
+        plan = planner(t, all_writes, store_keys)
+    else:
+        # Decode the pending ranges once, payloads included, and plan from
+        # the staged headers.
+        pending = (catalog.pending_partitions(ranges.range_buckets(spans), all_writes, store_keys)
+                   .filter(F.col("reason") == "pending"))
+        entries = staged_entries(t, spans, pending, run_time)
+        stage(entries, staged_path)
+        staged = read_staged(spark, entries, staged_path)
+        plan = backfill_plan(t, all_writes, store_keys, spans,
+                             staged.select("network", F.col("name_seq").alias("seq"), "_good"))
     plan.write.parquet(os.path.join(run_dir, "plan"))
     plan = spark.read.parquet(os.path.join(run_dir, "plan"))
     published = plan.filter(F.col("status") == "published")
@@ -356,12 +402,13 @@ def run_backfill(spark: SparkSession, t: Tables, out_root: str, run_time: str,
     # Dataset keys with something to publish: bounded by the era configuration.
     keys = [tuple(r) for r in published.select("network", "era_id", "version_label").distinct().collect()]
     if keys:
-        staged_path = os.path.join(run_dir, "staged")
-        (bronze_for_ranges(t, spans, published, run_time)
-         .withColumn("_n", F.col("network")).withColumn("_e", F.col("era_id"))
-         .withColumn("_v", F.col("bronze_version"))
-         .write.partitionBy("_n", "_e", "_v").parquet(staged_path))
-        write_bronze_files(spark, staged_path, out, keys, codec)
+        if staged is None:
+            stage(bronze_for_ranges(t, spans, published, run_time), staged_path)
+            rows = spark.read.parquet(staged_path)
+        else:
+            chosen = broadcast_if_small(published.select(*RANGE_KEY), bounded_by=ranges.range_buckets(spans))
+            rows = staged.filter(F.col("_good")).join(chosen, RANGE_KEY, "left_semi")
+        write_bronze_files(spark, rows, out, keys, codec)
 
     files = manifests = events = appended = None
     facts = written_files(spark, out, range_folders(out, published)) if keys else None
@@ -403,10 +450,9 @@ def run_backfill(spark: SparkSession, t: Tables, out_root: str, run_time: str,
 
     # Quality verdicts of every range that was validated (not skipped).
     validated = plan.filter(F.col("status") != "skipped")
-    if points_path is not None:
-        # The plan's decoded points already cover every validated range.
-        good = (spark.read.parquet(points_path).filter(F.col("_good"))
-                .select("network", F.col("seq").alias("ledger_sequence")))
+    if staged is not None:
+        # The staged entries already cover every validated range.
+        good = staged.filter(F.col("_good")).select("network", "ledger_sequence")
     else:
         good = good_ledgers(listing_in_ranges(t.ledger_files, spans, validated, t.era_configs))
     verdicts = quality.validate_partitions(validated.select("network", "era_id", "version_label", "ledger_start",
