@@ -212,6 +212,45 @@ def range_folders(out: PublishRoot, ranges_df: DataFrame) -> list[str]:
     return [p for p in (out.path(rel) for rel in rels) if os.path.isdir(p)]
 
 
+DIGEST_SCHEMA = "file_path string, byte_size bigint, checksum string"
+DIGEST_CHUNK_BYTES = 8 << 20
+
+
+def _digest_files(batches):
+    """sha256 and size of each file, read in fixed-size chunks."""
+    import hashlib
+
+    import pandas as pd
+    from pyarrow import fs
+
+    for pdf in batches:
+        sizes, sums = [], []
+        for uri in pdf["file_path"]:
+            target = "file://" + uri[len("file:"):] if uri.startswith("file:/") and not uri.startswith("file://") \
+                else uri
+            filesystem, path = fs.FileSystem.from_uri(target)
+            h, n = hashlib.sha256(), 0
+            with filesystem.open_input_stream(path) as stream:
+                while True:
+                    chunk = stream.read(DIGEST_CHUNK_BYTES)
+                    if not chunk:
+                        break
+                    h.update(chunk)
+                    n += len(chunk)
+            sizes.append(n)
+            sums.append("sha256:" + h.hexdigest())
+        yield pd.DataFrame({"file_path": pdf["file_path"], "byte_size": sizes, "checksum": sums})
+
+
+def file_digests(paths: DataFrame) -> DataFrame:
+    """(file_path, byte_size, checksum) of each file named in ``paths``.
+
+    Each task streams its files through the hash in chunks, so a file of any
+    size costs one chunk of memory, not the whole file in one row.
+    """
+    return paths.mapInPandas(_digest_files, DIGEST_SCHEMA)
+
+
 def written_files(spark: SparkSession, out: PublishRoot, folders: list[str] | None = None) -> DataFrame:
     """Facts of the bronze data files in ``folders`` (default: the whole
     bronze tree), read back from storage: key, range fields, checksum
@@ -221,13 +260,10 @@ def written_files(spark: SparkSession, out: PublishRoot, folders: list[str] | No
         folders = [out.bronze] if os.path.isdir(out.bronze) else []
     if not folders:
         return None
-    raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", "*.parquet").load(folders)
-           .select(F.col("path").alias("file_path"), F.col("length").alias("byte_size"),
-                   F.concat(F.lit("sha256:"), F.sha2("content", 256)).alias("checksum")))
     rows = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
             .parquet(*folders).select(F.col("_metadata.file_path").alias("file_path"),
                                       F.col("_metadata.row_index").alias("_o"), "ledger_sequence"))
+    raw = file_digests(rows.select("file_path").distinct())
     w = Window.partitionBy("file_path").orderBy("_o")
     rows = rows.withColumn("_p", F.lag("ledger_sequence").over(w))
     facts = rows.groupBy("file_path").agg(
