@@ -112,7 +112,11 @@ def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
-    root = _local_path(shared_dir(spark).rstrip("/"))
+    configured = shared_dir(spark).rstrip("/")
+    root = _local_path(configured)
+    if not root:
+        raise RuntimeError(f"spark.checkpoint.dir is {configured!r}; publishing jobs write sidecar documents and "
+                           "snapshot pointers with file operations, so it must be a folder every executor mounts")
     path = os.path.join(root, "ledgerlake", f"{job}-{uuid.uuid4().hex[:12]}")
     os.makedirs(path, exist_ok=True)
     return path
