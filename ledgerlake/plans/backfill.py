@@ -433,7 +433,14 @@ def run_backfill(spark: SparkSession, t: Tables, out_root: str, run_time: str,
                              staged.select("network", F.col("name_seq").alias("seq"), "_good"))
     plan.write.parquet(os.path.join(run_dir, "plan"))
     plan = spark.read.parquet(os.path.join(run_dir, "plan"))
-    published = plan.filter(F.col("status") == "published")
+    # A range this root already committed is never written again (a replayed
+    # stream batch may still call it published); the steps after the
+    # manifest catch up on it below.
+    own_keys = own_manifests.select(
+        *[F.regexp_extract("path", P.STORE_KEY_PATTERN, i).alias(c)
+          for i, c in ((1, "network"), (2, "era_id"), (3, "version_label"))],
+        F.regexp_extract("path", P.STORE_KEY_PATTERN, 5).try_cast("bigint").alias("ledger_start"))
+    published = plan.filter(F.col("status") == "published").join(own_keys, RANGE_KEY, "left_anti")
 
     # Dataset keys with something to publish: bounded by the era configuration.
     keys = [tuple(r) for r in published.select("network", "era_id", "version_label").distinct().collect()]

@@ -156,7 +156,11 @@ class StreamPublisher:
         new_path = self.path("decided", f"batch={batch_id}")
 
         def planner(tt, writes, store_keys):
-            decide(tt, writes, store_keys, decided, seen).write.mode("overwrite").parquet(new_path)
+            # Decisions are final: a replay of this batch keeps the ones its
+            # first attempt committed (ranges it already published are then
+            # completed, not published again).
+            if not os.path.exists(os.path.join(new_path, "_SUCCESS")):
+                decide(tt, writes, store_keys, decided, seen).write.mode("overwrite").parquet(new_path)
             return spark.read.parquet(new_path)
 
         run_backfill(spark, t, self.path("publish"), self.run_time, self.codec, planner=planner)

@@ -152,3 +152,22 @@ def test_stream_publish_in_batches_with_restart(spark, medium):
     events = spark.read.parquet(os.path.join(out, "audit_files"))
     assert events.count() == len(published)
     assert audit.audit_verify(events).count() == 0
+
+
+def test_a_replayed_batch_keeps_its_decisions(spark, medium):
+    """The same micro-batch delivered again after its effects were written
+    (as when the stream fails before recording it) changes nothing."""
+    from ledgerlake.streaming import publisher
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    handler = publisher.StreamPublisher(Tables(spark, medium), root, jobs.RUN_TIME)
+    batch = Tables(spark, medium).ledger_files
+    handler(batch, 0)
+    first = sorted(tuple(r) for r in publisher.stream_statuses(spark, root).collect())
+    handler(batch, 0)
+    assert sorted(tuple(r) for r in publisher.stream_statuses(spark, root).collect()) == first
+    published = [r for r in first if r[5] == "published"]
+    out = os.path.join(root, "publish")
+    assert published
+    assert spark.read.parquet(os.path.join(out, "manifests")).count() == len(published)
+    assert spark.read.parquet(os.path.join(out, "audit_files")).count() == len(published)
