@@ -1,0 +1,28 @@
+"""Intermediate tables in the shared folder.
+
+A table that several later steps read is written once, as Parquet, below the
+folder named by ``spark.checkpoint.dir``. Every executor can read it, so losing
+the executor that computed a part never costs more than a task's retry. The
+tables stay until the folder is emptied, because results that read them are
+lazy.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerlake.session import shared_dir
+
+
+def new_path(spark: SparkSession, name: str) -> str:
+    """A path below the shared folder that no other run uses."""
+    return f"{shared_dir(spark).rstrip('/')}/ledgerlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
+    """``df``, written to the shared folder and read back."""
+    path = new_path(df.sparkSession, name)
+    df.write.option("compression", codec).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
