@@ -35,39 +35,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of ``spark``.
 
-    Zips the package once per Spark context into the shared folder
-    (``spark.checkpoint.dir``) and adds it with ``addPyFile``, which
-    distributes it to every executor. A local session without a shared
-    folder uses a temporary folder of its own machine; a cluster session
-    without one is expected to ship the package itself (``--py-files``).
+    Zips the package once per Spark context and hands it to ``addPyFile``, from
+    which every executor fetches its own copy.
     """
     import shutil
     import tempfile
 
     sc = spark.sparkContext
-    key = id(sc._jsc)
-    if key in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    shared = _local_path(spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir() or "")
-    if shared:
-        out_dir = os.path.join(shared, f"ledgerlake-pkg-{uuid.uuid4().hex[:12]}")
-        os.makedirs(out_dir, exist_ok=True)
-    elif sc.master.startswith("local"):
-        out_dir = tempfile.mkdtemp(prefix="ledgerlake-pkg-")
-    else:
-        _SHIPPED.add(key)
-        return
-    archive = shutil.make_archive(os.path.join(out_dir, "ledgerlake"), "zip",
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="ledgerlake-pkg-"), "ledgerlake"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir="ledgerlake")
-    sc.addPyFile(archive)
-    _SHIPPED.add(key)
+    sc.addPyFile(os.path.realpath(archive))
+    _SHIPPED.add(sc.applicationId)
 
 
 def _local_path(uri: str) -> str:
