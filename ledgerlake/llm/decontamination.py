@@ -111,4 +111,4 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = 0.
     """``docs`` without those that hold a benchmark item; all their columns stay."""
     leaks = find_leaks(docs, benchmark, containment, shingle_words)
     leaked = staged(leaks.select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked-documents")
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked_id"]), "left_anti")

@@ -132,15 +132,16 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     there is one, follows the text.
     """
     most = F.array_max(F.transform("runs", lambda run: run["times"]))
-    steps = (plan.where(F.col("taken") > 0).select(F.col("doc_id").alias("mix_id"), "runs").dropDuplicates(["mix_id"])
-             .select("mix_id", F.col("runs").alias("mix_runs"), F.explode(F.sequence(F.lit(1).cast("long"), most)).alias("mix_copy")))
-    times = F.flatten(F.transform("mix_runs", lambda run: F.array_repeat(run["times"], run["words"].cast("int"))))
-    words = F.regexp_extract_all("text", F.lit(WORD_WITH_SPACE), F.lit(0))
+    steps = (plan.where(F.col("taken") > 0).select("doc_id", "runs").dropDuplicates(["doc_id"])
+             .select("doc_id", "runs", F.explode(F.sequence(F.lit(1).cast("long"), most)).alias("copy")))
+    runs, copy = steps["runs"], steps["copy"]
+    times = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["times"], run["words"].cast("int"))))
+    words = F.regexp_extract_all(docs["text"], F.lit(WORD_WITH_SPACE), F.lit(0))
     some = F.array_join(F.transform(F.filter(F.arrays_zip(words.alias("word"), times.alias("times")),
-                                             lambda x: x["times"] >= F.col("mix_copy")), lambda x: x["word"]), "")
-    whole = F.forall("mix_runs", lambda run: run["times"] >= F.col("mix_copy"))
-    mixed = (docs.join(steps, F.col("doc_id").eqNullSafe(F.col("mix_id")))
-             .withColumn("text", F.when(whole, F.col("text")).otherwise(some)))
+                                             lambda x: x["times"] >= copy), lambda x: x["word"]), "")
+    text = F.when(F.forall(runs, lambda run: run["times"] >= copy), docs["text"]).otherwise(some)
+    changed = {"text": text}
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return (docs.join(steps, docs["doc_id"].eqNullSafe(steps["doc_id"]))
+            .select(*(changed.get(c, docs[c]).alias(c) for c in docs.columns)))

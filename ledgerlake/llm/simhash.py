@@ -214,5 +214,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one text of each group, the one of smallest doc_id; all columns stay."""
     groups = near_duplicates(docs, shingle_words, radius)
-    dropped = staged(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("dropped")).distinct(), "near-copies")
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+    copies = staged(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "near-copies")
+    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")

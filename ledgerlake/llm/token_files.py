@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -37,8 +39,8 @@ CODE_BITS = 16
 BLOCKS = "doc_id long, part int, n_tokens long, payload binary, checkpoints binary"
 # How byte-level BPE splits a text before merging: each piece is encoded by itself.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Beyond these characters, versions of Unicode disagree on what is a letter.
-RARE = regex.compile("[\U00010000-\U0010FFFF]")
+# Characters that some version of Unicode does not know yet: libraries disagree on which are letters.
+RARE = re.compile("[%s\U00010000-\U0010FFFF]" % "".join(chr(c) for c in range(1 << 16) if unicodedata.category(chr(c)) == "Cn"))
 KNOWN_PIECES = 400_000
 
 
