@@ -70,7 +70,8 @@ DECODED_FIELDS = [
 _HEADER = struct.Struct(">IIIqqq32s32s32sI")
 
 
-def _inflate(path: str | None, content: bytes | None, dctx) -> tuple[bool, bytes | None, str | None]:
+def inflate(path: str | None, content: bytes | None, dctx=None) -> tuple[bool, bytes | None, str | None]:
+    """Whether an object is compressed, its inflated bytes and the error, if any."""
     compressed = path is not None and path.lower().endswith(".zst")
     if content is None:
         return compressed, None, ERR_UNREADABLE
@@ -80,6 +81,7 @@ def _inflate(path: str | None, content: bytes | None, dctx) -> tuple[bool, bytes
         return compressed, None, ERR_BAD_FRAME
     try:
         import zstandard
+        dctx = dctx or zstandard.ZstdDecompressor()
         params = zstandard.get_frame_parameters(content)
         if params.content_size != zstandard.CONTENTSIZE_UNKNOWN:
             out = dctx.decompress(content)
@@ -138,7 +140,7 @@ def _arrow_batches(batches: Iterator[pa.RecordBatch], path_col: str, content_col
     for batch in batches:
         paths = batch.column(batch.schema.get_field_index(path_col)).to_pylist()
         contents = batch.column(batch.schema.get_field_index(content_col)).to_pylist()
-        inflated = [_inflate(p, c, dctx) for p, c in zip(paths, contents)]
+        inflated = [inflate(p, c, dctx) for p, c in zip(paths, contents)]
         columns = {name: batch.column(i) for i, name in enumerate(batch.schema.names)
                    if name != content_col}
         columns["compressed"] = pa.array([x[0] for x in inflated], type=pa.bool_())
@@ -166,21 +168,6 @@ def _arrow_batches(batches: Iterator[pa.RecordBatch], path_col: str, content_col
         yield pa.RecordBatch.from_arrays([columns[f.name] for f in out_schema], schema=out_schema)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy Python stage every core when its input is small.
-
-    A listing stored as one large row group arrives as a single partition,
-    which would leave the decode to one task. Such an input is spread
-    round-robin over the session's default parallelism; an input that
-    already has that many partitions (any listing at scale) is left as it
-    is, so no bytes are shuffled for it.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def inflate_and_decode(df: DataFrame, path_col: str = "path", content_col: str = "content",
                        decode: bool = True, keep_payload: bool = True) -> DataFrame:
     """Replace ``content_col`` by the inflated payload and decoded fields.
@@ -200,4 +187,4 @@ def inflate_and_decode(df: DataFrame, path_col: str = "path", content_col: str =
     def run(batches):
         return _arrow_batches(batches, path_col, content_col, decode, keep_payload, arrow_schema)
 
-    return spread_small_input(df).mapInArrow(run, schema)
+    return df.mapInArrow(run, schema)

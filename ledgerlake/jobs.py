@@ -15,10 +15,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import audit, catalog, decode, eras, monitor, quality, ranges, reports
+from ledgerlake.operators import audit, catalog, decode, eras, monitor, network, quality, ranges, reports
 from ledgerlake.plans import backfill as publish
 from ledgerlake.session import new_run_dir, ship_package
 from ledgerlake.sources import archive, documents, snapshots
+from ledgerlake.staging import staged
 from ledgerlake.streaming import archive_stream, publisher
 from ledgerlake.tables import Tables
 
@@ -126,6 +127,30 @@ def archive_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return _snapshot(spark, decode.archive_quarantine(_t(spark, base_dir).ledger_files), run, "quarantine")
 
 
+# ---- the network's own record format ----------------------------------------
+
+def real_archive_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the bronze table of an archive in the network's own format; return it."""
+    t = _t(spark, base_dir)
+    rows = decode.bronze_of(network.bronze_ledgers(t.network_files), t.era_configs, RUN_TIME, with_range=True)
+    path = os.path.join(new_run_dir(spark, "real_archive_decode"), "bronze")
+    decode.write_bronze_table(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(*decode.BRONZE_COLUMNS)
+
+
+def network_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the transaction table and return it."""
+    return staged(network.network_transactions(_t(spark, base_dir).network_files), "network-transactions")
+
+
+def network_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.network_payments(_t(spark, base_dir).network_files)
+
+
+def account_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.account_balances(_t(spark, base_dir).network_files)
+
+
 # ---- eras ------------------------------------------------------------------
 
 def era_route(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -293,8 +318,7 @@ def manifest_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def audit_log_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the typed audit table, original body kept, and return its columns."""
-    parsed = documents.parse_audit(_t(spark, base_dir).audit_files)
-    table = documents.audit_table(parsed).join(parsed.select("path", "body"), "path")
+    table = documents.audit_table(documents.parse_audit(_t(spark, base_dir).audit_files), "body")
     stored = _snapshot(spark, table, new_run_dir(spark, "audit_log_load"), "audit_log")
     return stored.drop("body")
 
@@ -402,9 +426,8 @@ def store_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def archive_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     lf = _t(spark, base_dir).ledger_files
-    good = decode.good_ledgers(lf)
-    return reports.archive_integrity_report(lf, archive.archive_index(lf), good, decode.archive_quarantine(lf),
-                                            decode.sequence_mismatches(lf), quality.ledger_chain_breaks(good))
+    entries = staged(decode.judged_objects(lf, ("ledger_hash", "previous_ledger_hash")), "judged-objects")
+    return reports.archive_integrity_report(lf, entries)
 
 
 # ---- publishing ------------------------------------------------------------
@@ -487,7 +510,7 @@ def bronze_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 # checkpoint beside it, so a restart continues where it stopped.
 
 def _listing_stream(spark: SparkSession, base_dir: str):
-    return archive_stream.listing_stream(spark, base_dir, glob="ledger_files.parquet")
+    return archive_stream.listing_stream(spark, os.path.join(base_dir, "ledger_files.parquet"))
 
 
 def _follow_archive(spark: SparkSession, base_dir: str, job: str) -> str:

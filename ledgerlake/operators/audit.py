@@ -25,8 +25,7 @@ CHAIN_KEY = ["emitter", "network", "era_id", "version_label"]
 
 def valid_events(audit_files: DataFrame) -> DataFrame:
     """Valid distinct events: the flat columns plus the parsed struct ``ev``."""
-    parsed = parse_audit(audit_files).filter(F.col("valid"))
-    return audit_table(parsed).join(parsed.select("path", "ev"), "path")
+    return audit_table(parse_audit(audit_files).filter(F.col("valid")), "ev")
 
 
 def audit_hash_json(audit_files: DataFrame) -> DataFrame:

@@ -169,13 +169,17 @@ def coverage_gaps_complete(lineage: DataFrame, datasets: DataFrame, eras: DataFr
     return inner.unionByName(lead).unionByName(trail).unionByName(empty)
 
 
-def lineage_chain(writes: DataFrame) -> DataFrame:
-    """For each lineage write: the checksum its prev_hash should hold (that of
-    the earlier write with the highest ledger_end) and whether it does."""
+def expected_prev_hash() -> F.Column:
+    """What a lineage write's prev_hash should hold: the checksum of the
+    dataset's earlier write with the highest ledger_end (NULL for the first)."""
     w = (Window.partitionBy("dataset_id").orderBy("created_at", "ledger_start", "checksum")
          .rowsBetween(Window.unboundedPreceding, -1))
-    expected = F.max_by("checksum", F.struct("ledger_end", "created_at", "ledger_start", "checksum")).over(w)
-    r = writes.withColumn("expected_prev_hash", expected)
+    return F.max_by("checksum", F.struct("ledger_end", "created_at", "ledger_start", "checksum")).over(w)
+
+
+def lineage_chain(writes: DataFrame) -> DataFrame:
+    """For each lineage write: the prev_hash it should hold and whether it does."""
+    r = writes.withColumn("expected_prev_hash", expected_prev_hash())
     return r.select("dataset_id", "ledger_start", "ledger_end", "created_at", "prev_hash",
                     "expected_prev_hash",
                     F.col("prev_hash").eqNullSafe(F.col("expected_prev_hash")).alias("matches"))

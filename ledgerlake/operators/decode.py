@@ -19,7 +19,8 @@ from ledgerlake.functions.payload import DECODED_FIELDS, inflate_and_decode
 from ledgerlake.operators.eras import attach_segment, era_segments
 from ledgerlake.sources.archive import fail_on_rows, latest_per_path, with_name_fields
 
-_DECODED = [f.name for f in DECODED_FIELDS]
+# What is kept of a decoded ledger; its per-transaction lists are counted where it is decoded.
+FIELDS = [f.name for f in DECODED_FIELDS if f.name not in ("tx_ops", "tx_results", "error")] + ["tx_count", "operation_count"]
 
 
 def decompress_payloads(ledger_files: DataFrame) -> DataFrame:
@@ -29,23 +30,21 @@ def decompress_payloads(ledger_files: DataFrame) -> DataFrame:
     return out.select("path", "compressed", "payload", F.col("inflate_error").alias("error"))
 
 
-def decoded_entries(ledger_files: DataFrame, keep_payload: bool = False) -> DataFrame:
+def decoded_entries(ledger_files: DataFrame, keep_payload: bool = False, fields: list[str] = FIELDS) -> DataFrame:
     """Index entries decoded: one row per distinct ledger-named path.
 
-    Columns: path, network, name_seq, range_dir, modified_at, length,
-    compressed, payload (NULL unless ``keep_payload``), and the decoded fields
-    (``error`` NULL when the payload decoded).
+    Columns: path, network, name_seq, range_dir, modified_at, length, error (NULL
+    when the payload decoded), the decoded ``fields`` and, with
+    ``keep_payload``, payload. Name the fields you need: only they are shuffled.
     """
-    named = ledger_files.filter(P.ledger_name_seq(F.col("path")).isNotNull())
+    named = (ledger_files.filter(P.ledger_name_seq(F.col("path")).isNotNull())
+             .select("path", "modified_at", "length", "content"))
     if keep_payload:
-        latest = latest_per_path(named.select("path", "modified_at", "length", "content"),
-                                 ["modified_at", "length", "content"])
-        out = inflate_and_decode(latest, keep_payload=True)
+        latest = latest_per_path(named, ["modified_at", "length", "content"])
+        out = with_counts(inflate_and_decode(latest)).select("path", "modified_at", "length", "payload", "error", *fields)
     else:
-        dec = inflate_and_decode(named.select("path", "modified_at", "length", "content"),
-                                 keep_payload=False)
-        keep = ["modified_at", "length", "compressed", "payload"] + _DECODED
-        out = latest_per_path(dec, keep)
+        out = latest_per_path(with_counts(inflate_and_decode(named, keep_payload=False)),
+                              ["modified_at", "length", "error", *fields])
     return with_name_fields(out).drop("dir_start", "dir_end")
 
 
@@ -70,7 +69,7 @@ def with_counts(df: DataFrame) -> DataFrame:
 
 def good_ledgers(ledger_files: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Good files with counts and close_time."""
-    return (with_counts(decoded_entries(ledger_files, keep_payload).filter(good_filter()))
+    return (decoded_entries(ledger_files, keep_payload).filter(good_filter())
             .withColumn("close_time", F.timestamp_seconds("close_epoch")))
 
 
@@ -86,7 +85,7 @@ def sequence_mismatches(ledger_files: DataFrame, fail_fast: bool = False) -> Dat
     """Entries whose payload decodes but names another sequence than the file.
 
     With ``fail_fast`` the job stops at the first mismatch instead."""
-    d = decoded_entries(ledger_files)
+    d = decoded_entries(ledger_files, fields=["ledger_sequence"])
     out = (d.filter(F.col("error").isNull() & (F.col("ledger_sequence") != F.col("name_seq")))
            .select("network", "path", "name_seq", F.col("ledger_sequence").alias("payload_seq")))
     if fail_fast:
@@ -103,7 +102,7 @@ def ledger_summary(ledger_files: DataFrame) -> DataFrame:
 
 
 def payload_fingerprint(ledger_files: DataFrame) -> DataFrame:
-    g = decoded_entries(ledger_files, keep_payload=True).filter(good_filter())
+    g = decoded_entries(ledger_files, keep_payload=True, fields=["ledger_sequence"]).filter(good_filter())
     return g.select("network", "ledger_sequence", F.col("payload").alias("xdr_bytes"),
                     F.octet_length("payload").alias("xdr_byte_length"),
                     F.sha2("payload", 256).alias("xdr_sha256"))
@@ -118,20 +117,27 @@ BRONZE_COLUMNS = [
 
 def bronze_rows(ledger_files: DataFrame, eras: DataFrame, ingested_at: str,
                 with_range: bool = False) -> DataFrame:
-    """The 17-column raw ledger table for every good file.
+    """The 17-column raw ledger table for every good file of the listing."""
+    return bronze_of(good_ledgers(ledger_files, keep_payload=True), eras, ingested_at, with_range)
+
+
+def bronze_of(good: DataFrame, eras: DataFrame, ingested_at: str, with_range: bool = False) -> DataFrame:
+    """The 17-column raw ledger table for ``good`` ledgers with their payloads.
 
     era_id and bronze_version come from the one era of the network holding
     the sequence (active or not); no era or two eras leave both NULL.
     ``ingested_at`` is a fixed parameter, so reruns produce identical rows.
     ``with_range`` adds ``range``, the label S-E of the era's partition
-    holding the ledger (cut from the era start in steps of its size).
+    holding the ledger (cut from the era start in steps of its size), or its
+    archive directory when it has no era.
     """
-    g = good_ledgers(ledger_files, keep_payload=True)
-    routed = attach_segment(g, era_segments(eras), seq_col="ledger_sequence")
+    routed = attach_segment(good, era_segments(eras), seq_col="ledger_sequence")
     start = F.col("sole_start") + F.floor((F.col("ledger_sequence") - F.col("sole_start")) /
                                           F.col("sole_size")).cast("bigint") * F.col("sole_size")
     end = F.least(start + F.col("sole_size") - 1, F.coalesce(F.col("sole_end"), start + F.col("sole_size") - 1))
-    label = F.when(F.col("sole_start").isNotNull(), F.concat_ws("-", start.cast("string"), end.cast("string")))
+    # Ledgers in no era, or in two, are grouped by their archive directory.
+    label = F.when(F.col("sole_start").isNotNull(), F.concat_ws("-", start.cast("string"), end.cast("string"))) \
+        .otherwise(F.col("range_dir"))
     extra = [label.alias("range")] if with_range else []
     return routed.select(
         "ledger_sequence", "ledger_hash", "previous_ledger_hash", "close_time", "protocol_version",
@@ -154,13 +160,12 @@ def write_bronze_table(rows: DataFrame, path: str) -> None:
      .write.partitionBy(*keys).parquet(path))
 
 
-def archive_quarantine(ledger_files: DataFrame) -> DataFrame:
-    """Every listed object that cannot become a bronze row, with its first reason."""
-    base = ledger_files.select("path", "modified_at", "content",
-                               F.octet_length("content").alias("content_bytes"))
-    dec = inflate_and_decode(base, keep_payload=False)
-    keep = ["content_bytes", "inflate_error", "error", "ledger_sequence"]
-    latest = with_name_fields(latest_per_path(dec, keep))
+def judged_objects(ledger_files: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
+    """One row per listed path with network, range_dir, name_seq, the decoded
+    ``fields`` and reason: why it cannot become a bronze row, NULL when it can."""
+    base = ledger_files.select("path", "modified_at", "content", F.octet_length("content").alias("content_bytes"))
+    keep = ["content_bytes", "inflate_error", "error", "ledger_sequence", *fields]
+    latest = with_name_fields(latest_per_path(inflate_and_decode(base, keep_payload=False), keep))
     reason = (F.when(F.col("name_seq").isNull(), F.lit("not_ledger_name"))
               .when(F.col("content_bytes").isNull(), F.lit("unreadable"))
               .when(F.col("content_bytes") == 0, F.lit("empty"))
@@ -168,5 +173,9 @@ def archive_quarantine(ledger_files: DataFrame) -> DataFrame:
               .when(F.col("error") == "malformed", F.lit("bad_payload"))
               .when(F.col("error") == "bad_version", F.lit("bad_version"))
               .when(F.col("ledger_sequence") != F.col("name_seq"), F.lit("sequence_mismatch")))
-    return (latest.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select("path", "network", "name_seq", "reason"))
+    return latest.select("path", "network", "range_dir", "name_seq", *fields, reason.alias("reason"))
+
+
+def archive_quarantine(ledger_files: DataFrame) -> DataFrame:
+    """Every listed object that cannot become a bronze row, with its first reason."""
+    return judged_objects(ledger_files).filter(F.col("reason").isNotNull()).select("path", "network", "name_seq", "reason")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width (seconds) of the time blocks used for running maxima over arrivals.
-ARRIVAL_BLOCK_SECONDS = 3600
+from ledgerlake.staging import in_blocks
 
 
 def expand_ranges(df: DataFrame, lo: str, hi: str, out: str, chunk: int = 10_000) -> DataFrame:
@@ -31,22 +30,19 @@ def range_index(seq, start, size):
     return F.floor((seq - start) / size).cast("bigint")
 
 
-def prior_max(df: DataFrame, key: str, time_col: str, tie_col: str, value: str,
-              out: str = "prior_max", block_seconds: int = ARRIVAL_BLOCK_SECONDS) -> DataFrame:
+def prior_max(df: DataFrame, key: str, time_col: str, tie_col: str, value: str, out: str = "prior_max") -> DataFrame:
     """Add ``out``: the highest ``value`` among rows of the same ``key`` that
     come strictly earlier in (``time_col``, ``tie_col``) order (NULL if none).
 
-    Rows are cut into time blocks of ``block_seconds``: a running maximum over
-    the small per-block table covers earlier blocks, and a window inside each
-    block the rows before it there, so no task orders a whole key.
+    Works in blocks of sorted rows, so neither a large key nor one time shared
+    by all rows of a key lands in one task.
     """
-    t = F.unix_micros(F.col(time_col))
-    d = df.withColumn("_tb", F.floor(t / (block_seconds * 1_000_000)))
-    per = d.groupBy(key, "_tb").agg(F.max(value).alias("_bmax"))
-    earlier = Window.partitionBy(key).orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("_before", F.max("_bmax").over(earlier)).drop("_bmax")
-    inside = (Window.partitionBy(key, "_tb").orderBy(time_col, tie_col)
+    d = in_blocks(df, key, time_col, tie_col)
+    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    per = (d.groupBy(key, "_block").agg(F.max(value).alias("_bmax"))
+           .withColumn("_before", F.max("_bmax").over(earlier)).drop("_bmax"))
+    inside = (Window.partitionBy(key, "_block").orderBy(time_col, tie_col)
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (d.join(per, [key, "_tb"])
+    return (d.join(per, [key, "_block"])
             .withColumn(out, F.greatest(F.col("_before"), F.max(value).over(inside)))
-            .drop("_tb", "_before"))
+            .drop("_block", "_before"))

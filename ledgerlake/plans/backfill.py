@@ -5,10 +5,12 @@ marker), lineage, quality, audit event, progress, run log. Each later step
 catches up by anti-join on the step before, so a crash between steps is
 repaired by the next run, and a rerun after success publishes nothing.
 
-All ranges are handled together as DataFrames: one decode pass, one
-shuffle that brings each range's rows into one task, then one sorted file
-per range. The per-range Parquet writes run as one Spark job per dataset
-(network, era, version), the number of which is fixed by configuration.
+All ranges are handled together as DataFrames. One pass decodes the headers of
+every listed file and keeps a small row for each (network, sequence, good),
+from which ranges are counted, planned and judged. Only the payloads of ranges
+to publish are then inflated, shuffled once by range and written as one sorted
+file per range, in one Spark job per dataset (network, era, version), the
+number of which is fixed by configuration.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,10 +28,11 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import paths as P
 from ledgerlake.functions.hashing import json_event_hash
 from ledgerlake.operators import audit, catalog, monitor, quality, ranges
-from ledgerlake.operators.decode import BRONZE_COLUMNS, decoded_entries, good_filter, good_ledgers, with_counts
+from ledgerlake.operators.decode import BRONZE_COLUMNS, decoded_entries, good_filter, good_ledgers
 from ledgerlake.operators.eras import era_conflicts
 from ledgerlake.operators.sizing import broadcast_if_small
 from ledgerlake.sources import archive, documents, sidecars, snapshots
+from ledgerlake.sources.filesystem import remove_own
 from ledgerlake.session import shared_dir
 from ledgerlake.tables import Tables
 
@@ -84,26 +89,50 @@ def listing_in_ranges(ledger_files: DataFrame, spans: DataFrame, chosen: DataFra
     return placed.join(keys, RANGE_KEY, "left_semi").select(*ledger_files.columns)
 
 
-def backfill_plan(t: Tables, lineage_writes: DataFrame, store_keys: DataFrame,
-                  spans: DataFrame | None = None, points: DataFrame | None = None) -> DataFrame:
-    """Status of every range: skipped, failed, blocked or published.
+@dataclass
+class Selection:
+    """Which ranges a run handles: all, or those of some networks and eras that
+    overlap start..end. ``overwrite`` publishes a range although the store holds
+    its manifest, unless the catalog has it too."""
+    networks: list[str] | None = None
+    eras: list[str] | None = None
+    start: int | None = None
+    end: int | None = None
+    overwrite: bool = False
+
+    def of(self, rng: DataFrame) -> DataFrame:
+        for column, chosen in (("network", self.networks), ("era_id", self.eras)):
+            if chosen is not None:
+                rng = rng.filter(F.col(column).isin(chosen))
+        if self.start is not None:
+            rng = rng.filter(F.col("ledger_end") >= self.start)
+        if self.end is not None:
+            rng = rng.filter(F.col("ledger_start") <= self.end)
+        return rng
+
+
+def listed_points(ledger_files: DataFrame) -> DataFrame:
+    """(network, seq, _good) of every ledger file of the listing, headers decoded."""
+    return decoded_entries(ledger_files, fields=["ledger_sequence"]).select("network", F.col("name_seq").alias("seq"),
+                                                F.coalesce(good_filter(), F.lit(False)).alias("_good"))
+
+
+def backfill_plan(t: Tables, lineage_writes: DataFrame, store_keys: DataFrame, spans: DataFrame | None = None,
+                  points: DataFrame | None = None, selection: Selection | None = None) -> DataFrame:
+    """Status of every selected range: skipped, failed, blocked or published.
 
     ``store_keys`` lists existing store objects (column object_key).
     A range fails unless its good entries are exactly start..end once each
     and no index entry in it is undecodable or mismatched; a range after a
-    failure in the same era is blocked. ``spans`` are the publish spans when
-    the caller has computed them already (see ``publish_spans``).
-    ``points`` (network, seq, _good) are the decoded entries of the pending
-    ranges when the caller has decoded them already (see ``staged_entries``);
-    otherwise the pending ranges' listing is decoded here, headers only.
+    failure in the same era is blocked. row_count is counted for every range,
+    skipped ones too. ``spans`` (see ``publish_spans``) and ``points`` (see
+    ``listed_points``) are passed by callers that have computed them already.
     """
+    selection = selection or Selection()
     spans = publish_spans(t) if spans is None else spans
-    rng = ranges.range_buckets(spans)
-    reasons = catalog.pending_partitions(rng, lineage_writes, store_keys)
-    if points is None:
-        pending = reasons.filter(F.col("reason") == "pending")
-        dec = decoded_entries(listing_in_ranges(t.ledger_files, spans, pending, t.era_configs))
-        points = dec.select("network", F.col("name_seq").alias("seq"), good_filter().alias("_good"))
+    points = listed_points(t.ledger_files) if points is None else points
+    rng = selection.of(ranges.range_buckets(spans))
+    reasons = catalog.pending_partitions(rng, lineage_writes, store_keys, selection.overwrite)
     pts = points.select("network", "seq", "_good", (~F.col("_good")).alias("_bad"))
     per = (ranges.assign_ranges(pts, spans, eras=t.era_configs).groupBy(*RANGE_KEY)
            .agg(F.count_if("_good").alias("_n_good"),
@@ -126,24 +155,6 @@ def backfill_plan(t: Tables, lineage_writes: DataFrame, store_keys: DataFrame,
                     F.coalesce(F.col("_d_good"), F.lit(0)).cast("bigint").alias("row_count"))
 
 
-def staged_entries(t: Tables, spans: DataFrame, chosen: DataFrame, ingested_at: str) -> DataFrame:
-    """Every listed entry of the ``chosen`` ranges decoded once, one row per
-    path: the bronze columns (NULL where it did not decode), the range it is
-    named for (``version_label``, ``ledger_start``, ``range``), its name
-    sequence and whether it is good.
-
-    Staged once, these rows serve the plan (header columns only), the bronze
-    files (good rows of published ranges) and the quality verdicts, so the
-    archive bytes are shuffled and inflated once per run.
-    """
-    listing = listing_in_ranges(t.ledger_files, spans, chosen, t.era_configs)
-    dec = (with_counts(decoded_entries(listing, keep_payload=True))
-           .withColumn("close_time", F.timestamp_seconds("close_epoch")))
-    rows = ranges.assign_ranges(dec, spans, "name_seq", t.era_configs)
-    return rows.select(*_bronze_select(ingested_at), "version_label", "ledger_start", "name_seq",
-                       good_filter().alias("_good"))
-
-
 def _bronze_select(ingested_at: str) -> list:
     return [
         "ledger_sequence", "ledger_hash", "previous_ledger_hash", "close_time", "protocol_version",
@@ -161,13 +172,6 @@ def stage(rows: DataFrame, path: str) -> None:
      .write.partitionBy("_n", "_e", "_v").parquet(path))
 
 
-def read_staged(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """The staged table at ``path`` written from ``rows`` (empty when nothing was staged)."""
-    schema = (rows.withColumn("_n", F.col("network")).withColumn("_e", F.col("era_id"))
-              .withColumn("_v", F.col("bronze_version")).schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def bronze_for_ranges(t: Tables, spans: DataFrame, chosen: DataFrame, ingested_at: str) -> DataFrame:
     """Bronze rows of the good ledgers inside the ``chosen`` ranges, stamped
     with each range's era and version, plus a ``range`` label S-E."""
@@ -193,25 +197,14 @@ def write_bronze_files(spark: SparkSession, staged: DataFrame, out: PublishRoot,
         target = out.path("bronze", net, era, ver, P.PRIMARY_TABLE)
         (part.repartition("range").sortWithinPartitions("range", "ledger_sequence")
          .select(*BRONZE_COLUMNS, "range")
-         .write.mode("overwrite").option("compression", parquet_codec(codec))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("compression", parquet_codec(codec))
          .partitionBy("range").parquet(target))
 
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(datasets) or 1))) as pool:
         list(pool.map(one, datasets))
 
 
-def range_folders(out: PublishRoot, ranges_df: DataFrame) -> list[str]:
-    """Store folders of the given ranges (one path per range) that exist.
-
-    The list is what Spark's file index would hold for the read anyway; it
-    keeps a run from listing or hashing files of earlier runs.
-    """
-    d = P.partition_dir(F.col("network"), F.col("era_id"), F.col("version_label"), F.col("ledger_start"),
-                        F.col("ledger_end"))
-    rels = [r[0] for r in ranges_df.select(d).distinct().collect()]
-    return [p for p in (out.path(rel) for rel in rels) if os.path.isdir(p)]
-
-
 DIGEST_SCHEMA = "file_path string, byte_size bigint, checksum string"
 DIGEST_CHUNK_BYTES = 8 << 20
 
@@ -221,14 +214,11 @@ def _digest_files(batches):
     import hashlib
 
     import pandas as pd
-    from pyarrow import fs
 
     for pdf in batches:
         sizes, sums = [], []
         for uri in pdf["file_path"]:
-            target = "file://" + uri[len("file:"):] if uri.startswith("file:/") and not uri.startswith("file://") \
-                else uri
-            filesystem, path = fs.FileSystem.from_uri(target)
+            filesystem, path = sidecars.open_filesystem(unquote(uri))
             h, n = hashlib.sha256(), 0
             with filesystem.open_input_stream(path) as stream:
                 while True:
@@ -251,18 +241,20 @@ def file_digests(paths: DataFrame) -> DataFrame:
     return paths.mapInPandas(_digest_files, DIGEST_SCHEMA)
 
 
-def written_files(spark: SparkSession, out: PublishRoot, folders: list[str] | None = None) -> DataFrame:
-    """Facts of the bronze data files in ``folders`` (default: the whole
-    bronze tree), read back from storage: key, range fields, checksum
-    (sha256: + hex of the file bytes), size, row count, first and last
-    sequence, and whether sequences strictly increase in stored row order."""
-    if folders is None:
-        folders = [out.bronze] if os.path.isdir(out.bronze) else []
-    if not folders:
-        return None
-    rows = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-            .parquet(*folders).select(F.col("_metadata.file_path").alias("file_path"),
-                                      F.col("_metadata.row_index").alias("_o"), "ledger_sequence"))
+def written_files(spark: SparkSession, out: PublishRoot, published: DataFrame, datasets: list) -> DataFrame:
+    """Facts of the data files of the ``published`` ranges, read back from
+    storage: key, range fields, checksum (sha256: + hex of the file bytes), size,
+    row count, first and last sequence, and whether sequences strictly increase
+    in stored row order. Folders of other ranges are pruned by name."""
+    label = F.concat_ws("-", F.col("ledger_start").cast("string"), F.col("ledger_end").cast("string")).alias("range")
+    stored = []
+    for net, era, ver in datasets:
+        own = published.filter((F.col("network") == net) & (F.col("era_id") == era) & (F.col("version_label") == ver))
+        files = spark.read.parquet(out.path("bronze", net, era, ver, P.PRIMARY_TABLE)).select(
+            F.col("range").cast("string").alias("range"), F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.row_index").alias("_o"), "ledger_sequence")
+        stored.append(files.join(own.select(label), "range", "left_semi").drop("range"))
+    rows = reduce(DataFrame.unionByName, stored)
     raw = file_digests(rows.select("file_path").distinct())
     w = Window.partitionBy("file_path").orderBy("_o")
     rows = rows.withColumn("_p", F.lag("ledger_sequence").over(w))
@@ -282,6 +274,17 @@ def written_files(spark: SparkSession, out: PublishRoot, folders: list[str] | No
             .withColumn("row_count", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")))
 
 
+def check_written(files: DataFrame) -> None:
+    """Raise unless every written file holds exactly its range, in order. Runs
+    before any manifest is written, so a bad file is never committed."""
+    size = F.col("ledger_end") - F.col("ledger_start") + 1
+    right = ((F.col("row_count") == size) & F.col("sorted") & (F.col("first_seq") == F.col("ledger_start")) &
+             (F.col("last_seq") == F.col("ledger_end")))
+    wrong = [r.data_key for r in files.filter(~F.coalesce(right, F.lit(False))).select("data_key").limit(5).collect()]
+    if wrong:
+        raise RuntimeError(f"written files do not hold their ranges: {', '.join(wrong)}")
+
+
 def manifest_documents(files: DataFrame, created_at: str) -> DataFrame:
     """Manifest document, folder and path of every partition file."""
     d = P.partition_dir(F.col("network"), F.col("era_id"), F.col("version_label"), F.col("ledger_start"),
@@ -350,7 +353,7 @@ def committed_ranges(spark: SparkSession, manifest_log: str, like: DataFrame) ->
     """File facts of every range committed by a manifest in ``manifest_log``
     (None when the log is empty): network, era_id, version_label, bounds,
     row_count, byte_size, checksum and the data key."""
-    if not snapshots.has_rows(manifest_log):
+    if not snapshots.has_rows(spark, manifest_log):
         return None
     log = snapshots.read_log(spark, manifest_log, like)
     once = log.groupBy("path").agg(F.max("body").alias("body"))
@@ -372,34 +375,33 @@ class BackfillResult:
 
 def _lineage_rows(t: Tables, out: PublishRoot, files: DataFrame, all_writes: DataFrame,
                   created_at: str) -> DataFrame:
+    """Lineage writes of ``files``, each linked to what the dataset held before it."""
     c = F.col
-    ds = P.dataset_id(c("version_label"), c("era_id"), c("network"))
-    state = catalog.latest_lineage(catalog.upsert_lineage(all_writes)).select(
-        "dataset_id", F.nullif(c("checksum"), F.lit("")).alias("_seed"))
-    w = Window.partitionBy("dataset_id").orderBy("ledger_start")
-    root_uri = "file://" + os.path.abspath(out.root) + "/"
-    src = (t.ledger_files.select(P.archive_network(c("path")).alias("network"),
-                                 F.regexp_extract("path", r"^(.*)/[^/]+/[^/]+$", 1).alias("_root"))
-           .groupBy("network").agg(F.min("_root").alias("source_location")))
-    rows = (files.withColumn("dataset_id", ds).join(state, "dataset_id", "left")
-            .join(src, "network", "left")
-            .withColumn("prev_hash", F.coalesce(F.lag("checksum").over(w), c("_seed"))))
-    return rows.select(
-        "dataset_id", "ledger_start", "ledger_end", "row_count", "byte_size", "checksum", "prev_hash",
+    source = F.regexp_extract("path", r"^(.*)/[^/]+/[^/]+$", 1)
+    src = (archive.with_name_fields(t.ledger_files.select("path")).filter(c("name_seq").isNotNull())
+           .groupBy("network").agg(F.min(source).alias("source_location")))
+    root_uri = out.root.rstrip("/") + "/" if ":/" in out.root else f"file://{os.path.abspath(out.root)}/"
+    new = files.join(src, "network", "left").select(
+        P.dataset_id(c("version_label"), c("era_id"), c("network")).alias("dataset_id"), "ledger_start", "ledger_end",
+        "row_count", "byte_size", "checksum", F.lit(None).cast("string").alias("prev_hash"),
         c("data_key").alias("storage_path"), F.concat(F.lit(root_uri), c("data_key")).alias("storage_uri"),
         F.lit(f"{PRODUCER_NAME}@{PRODUCER_VERSION}").alias("producer_version"),
         F.lit(None).cast("string").alias("producer_git_sha"), F.lit("archive").alias("source_type"),
         "source_location", F.to_timestamp(F.lit(created_at)).alias("created_at"))
+    both = all_writes.select(*new.columns, F.lit(False).alias("_new")).unionByName(new.withColumn("_new", F.lit(True)))
+    return both.withColumn("prev_hash", catalog.expected_prev_hash()).filter("_new").drop("_new")
 
 
 def run_backfill(spark: SparkSession, t: Tables, out_root: str, run_time: str,
-                 codec: str = "snappy", planner=None) -> BackfillResult:
-    """Plan and publish every active era of every network without era conflicts.
+                 codec: str = "snappy", planner=None, selection: Selection | None = None) -> BackfillResult:
+    """Plan and publish the active eras of networks without era conflicts, all
+    or those of ``selection``.
 
     ``out_root`` holds the service's own tables; running again with the same
     root continues from them, so a second run after success writes nothing.
-    ``planner(t, lineage_writes, store_keys)`` replaces the range statuses
-    (the stream uses it to publish only ranges that are complete).
+    ``planner(t, lineage_writes, store_keys)`` replaces the range statuses and the
+    decoded points behind them (the stream uses it to publish only ranges that
+    are complete).
     """
     out = PublishRoot(out_root)
     run_dir = out.path("_runs", uuid.uuid4().hex[:12])
@@ -417,20 +419,12 @@ def run_backfill(spark: SparkSession, t: Tables, out_root: str, run_time: str,
     # listing for it.
     shared_dir(spark)
     spans = publish_spans(t).checkpoint()
-    staged_path = os.path.join(run_dir, "staged")
-    staged = None
     if planner:
-        plan = planner(t, all_writes, store_keys)
+        plan, points = planner(t, all_writes, store_keys)
     else:
-        # Decode the pending ranges once, payloads included, and plan from
-        # the staged headers.
-        pending = (catalog.pending_partitions(ranges.range_buckets(spans), all_writes, store_keys)
-                   .filter(F.col("reason") == "pending"))
-        entries = staged_entries(t, spans, pending, run_time)
-        stage(entries, staged_path)
-        staged = read_staged(spark, entries, staged_path)
-        plan = backfill_plan(t, all_writes, store_keys, spans,
-                             staged.select("network", F.col("name_seq").alias("seq"), "_good"))
+        listed_points(t.ledger_files).write.parquet(os.path.join(run_dir, "points"))
+        points = spark.read.parquet(os.path.join(run_dir, "points"))
+        plan = backfill_plan(t, all_writes, store_keys, spans, points, selection)
     plan.write.parquet(os.path.join(run_dir, "plan"))
     plan = spark.read.parquet(os.path.join(run_dir, "plan"))
     # A range this root already committed is never written again (a replayed
@@ -439,27 +433,23 @@ def run_backfill(spark: SparkSession, t: Tables, out_root: str, run_time: str,
     own_keys = own_manifests.select(
         *[F.regexp_extract("path", P.STORE_KEY_PATTERN, i).alias(c)
           for i, c in ((1, "network"), (2, "era_id"), (3, "version_label"))],
-        F.regexp_extract("path", P.STORE_KEY_PATTERN, 5).try_cast("bigint").alias("ledger_start"))
-    published = plan.filter(F.col("status") == "published").join(own_keys, RANGE_KEY, "left_anti")
+        *[F.regexp_extract("path", P.STORE_KEY_PATTERN, i).try_cast("bigint").alias(c)
+          for i, c in ((5, "ledger_start"), (6, "ledger_end"))])
+    published = plan.filter(F.col("status") == "published").join(own_keys, [*RANGE_KEY, "ledger_end"], "left_anti")
 
     # Dataset keys with something to publish: bounded by the era configuration.
     keys = [tuple(r) for r in published.select("network", "era_id", "version_label").distinct().collect()]
     if keys:
-        if staged is None:
-            stage(bronze_for_ranges(t, spans, published, run_time), staged_path)
-            rows = spark.read.parquet(staged_path)
-        else:
-            chosen = broadcast_if_small(published.select(*RANGE_KEY), bounded_by=ranges.range_buckets(spans))
-            rows = staged.filter(F.col("_good")).join(chosen, RANGE_KEY, "left_semi")
-        write_bronze_files(spark, rows, out, keys, codec)
+        staged = os.path.join(run_dir, "staged")
+        stage(bronze_for_ranges(t, spans, published, run_time), staged)
+        write_bronze_files(spark, spark.read.parquet(staged), out, keys, codec)
+        remove_own(spark, staged)
 
     files = manifests = events = appended = None
-    facts = written_files(spark, out, range_folders(out, published)) if keys else None
-    if facts is not None:
-        files = facts.join(broadcast_if_small(published.select(*RANGE_KEY, "ledger_end")),
-                           RANGE_KEY + ["ledger_end"], "left_semi")
-        files.write.parquet(os.path.join(run_dir, "files"))
+    if keys:
+        written_files(spark, out, published, keys).write.parquet(os.path.join(run_dir, "files"))
         files = spark.read.parquet(os.path.join(run_dir, "files"))
+        check_written(files)
         # Manifests: the commit marker, written after the data files.
         manifests = manifest_documents(files, run_time)
         docs = manifests.select(F.col("manifest_path").alias("path"), F.col("document").alias("body"))
@@ -493,11 +483,7 @@ def run_backfill(spark: SparkSession, t: Tables, out_root: str, run_time: str,
 
     # Quality verdicts of every range that was validated (not skipped).
     validated = plan.filter(F.col("status") != "skipped")
-    if staged is not None:
-        # The staged entries already cover every validated range.
-        good = staged.filter(F.col("_good")).select("network", "ledger_sequence")
-    else:
-        good = good_ledgers(listing_in_ranges(t.ledger_files, spans, validated, t.era_configs))
+    good = points.filter(F.col("_good")).select("network", F.col("seq").alias("ledger_sequence"))
     verdicts = quality.validate_partitions(validated.select("network", "era_id", "version_label", "ledger_start",
                                                             "ledger_end"),
                                            good, spans, t.era_configs)
@@ -557,14 +543,19 @@ def bronze_scan(spark: SparkSession, out_root: str, network: str, start: int, en
     """Published bronze rows of ``network`` with start <= sequence <= end,
     across all eras: only files named by manifests whose range overlaps."""
     out = PublishRoot(out_root)
+    nothing = spark.createDataFrame([], "ledger_sequence bigint, ledger_hash string, era_id string, "
+                                        "bronze_version string, tx_count int")
+    if not snapshots.has_rows(spark, out.path("manifests")):
+        return nothing
     man = documents.manifest_table(documents.parse_manifests(spark.read.parquet(out.path("manifests"))))
     picked = (man.filter(F.col("valid") & (F.col("network") == network) & (F.col("ledger_end") >= start) &
                          (F.col("ledger_start") <= end))
               .select(F.concat(F.regexp_replace("path", r"_manifest\.json$", ""), F.col("file")).alias("key")))
     files = [out.path(r.key) for r in picked.collect()]
     if not files:
-        return spark.createDataFrame([], "ledger_sequence bigint, ledger_hash string, era_id string, "
-                                         "bronze_version string, tx_count int")
+        return nothing
     rows = spark.read.parquet(*files)
     return (rows.filter((F.col("network") == network) & F.col("ledger_sequence").between(start, end))
-            .select("ledger_sequence", "ledger_hash", "era_id", "bronze_version", "tx_count"))
+            .select("ledger_sequence", "ledger_hash", "era_id", "bronze_version", "tx_count")
+            # The last range of an open era is published again once it has grown.
+            .dropDuplicates(["ledger_sequence"]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,16 +58,6 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
-def _local_path(uri: str) -> str:
-    """A ``file:`` URI or plain path as a path of this machine's filesystem
-    ('' for other schemes, which plain file I/O cannot write)."""
-    if uri.startswith("file:"):
-        uri = uri[len("file:"):]
-        while uri.startswith("//"):
-            uri = uri[1:]
-    return "" if "://" in uri else uri
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
@@ -77,7 +68,7 @@ def shared_dir(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
         # A single-machine session: its own disk is the shared folder.
         import tempfile
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-"))
@@ -87,23 +78,6 @@ def shared_dir(spark: SparkSession) -> str:
     return root
 
 
-def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
-    """Use ``fallback`` as the checkpoint folder only when none is configured
-    (local runs and tests); a cluster's own setting always wins."""
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return shared_dir(spark)
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder below the shared folder for one run of ``job``."""
-    configured = shared_dir(spark).rstrip("/")
-    root = _local_path(configured)
-    if not root:
-        raise RuntimeError(f"spark.checkpoint.dir is {configured!r}; publishing jobs write sidecar documents and "
-                           "snapshot pointers with file operations, so it must be a folder every executor mounts")
-    path = os.path.join(root, "ledgerlake", f"{job}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a fresh folder below the shared folder for one run of ``job``."""
+    return f"{shared_dir(spark).rstrip('/')}/ledgerlake/{job}-{uuid.uuid4().hex[:12]}"

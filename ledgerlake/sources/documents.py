@@ -123,8 +123,9 @@ def parse_audit(audit_files: DataFrame) -> DataFrame:
     return df.withColumn("valid", valid)
 
 
-def audit_table(parsed: DataFrame) -> DataFrame:
-    """Flat typed audit rows; parsed fields NULL when invalid."""
+def audit_table(parsed: DataFrame, *more: str) -> DataFrame:
+    """Flat typed audit rows; parsed fields NULL when invalid. ``more`` names
+    columns of ``parsed`` to keep beside them."""
     t = _first_table(F.col("ev.tables"))
     v = F.col("valid")
 
@@ -140,7 +141,7 @@ def audit_table(parsed: DataFrame) -> DataFrame:
         g(t["key"]).alias("table_name"), g(t["value"]["checksum"]).alias("checksum"),
         g(t["value"]["row_count"]).alias("row_count"),
         g(F.col("ev.chain.prev_event_hash")).alias("prev_event_hash"),
-        g(F.col("ev.chain.event_hash")).alias("event_hash"), "valid")
+        g(F.col("ev.chain.event_hash")).alias("event_hash"), "valid", *more)
 
 
 def audit_log_load(audit_files: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ files, and the publisher, which publishes each range once it is complete.
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +28,8 @@ from ledgerlake.operators.ranges import positions
 from ledgerlake.operators.sequences import prior_max
 from ledgerlake.operators.sizing import broadcast_if_small
 from ledgerlake.sources.archive import with_name_fields
+from ledgerlake.sources.filesystem import committed
+from ledgerlake.sources.snapshots import numbered
 
 LISTING_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("length", T.LongType()),
@@ -41,31 +42,25 @@ STATE_SCHEMA = ("network string, max_seq bigint, emitted bigint, open_index bigi
 BATCH_SCHEMA = "network string, batch_index bigint, first_seq bigint, last_seq bigint, ledger_count bigint"
 
 
-def listing_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                   files_per_trigger: int | None = None) -> DataFrame:
-    """The listing files of ``folder`` as a stream, oldest files first."""
+def listing_stream(spark: SparkSession, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The listing table at ``table``, one Parquet file or a folder of them, as a
+    stream, oldest files first."""
     reader = spark.readStream.schema(LISTING_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # A stream's path must be a folder or a pattern; this pattern matches only the table itself.
+    folder, name = os.path.split(table.rstrip("/"))
+    stem, suffix = os.path.splitext(name)
+    return reader.parquet(f"{folder}/{stem}.{{{suffix[1:]}}}" if suffix else table)
 
 
-def _batch_dirs(root: str) -> list[int]:
-    if not os.path.isdir(root):
-        return []
-    ids = []
-    for name in os.listdir(root):
-        m = re.fullmatch(r"batch=(\d+)", name)
-        if m and os.path.exists(os.path.join(root, name, "_SUCCESS")):
-            ids.append(int(m.group(1)))
-    return sorted(ids)
+def _batch_dirs(spark: SparkSession, root: str) -> list[int]:
+    return [i for i in numbered(spark, root, "batch") if committed(spark, f"{root}/batch={i}")]
 
 
 def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
     """Union of the committed per-batch outputs below ``root`` (ids < ``before``)."""
-    ids = [i for i in _batch_dirs(root) if before is None or i < before]
+    ids = [i for i in _batch_dirs(spark, root) if before is None or i < before]
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[os.path.join(root, f"batch={i}") for i in ids])
@@ -75,7 +70,7 @@ def latest_batch(spark: SparkSession, root: str, schema, batch_id: int) -> DataF
     """The committed per-batch snapshot below ``root`` with the highest id
     below ``batch_id`` (empty when there is none). A replayed batch thus
     starts from the same state as its first run."""
-    ids = [i for i in _batch_dirs(root) if i < batch_id]
+    ids = [i for i in _batch_dirs(spark, root) if i < batch_id]
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(os.path.join(root, f"batch={ids[-1]}"))
@@ -176,7 +171,7 @@ def count_batches_so_far(spark: SparkSession, out_root: str, flush: bool = True)
     done = read_batches(spark, os.path.join(out_root, "batches"), BATCH_SCHEMA)
     if not flush:
         return done
-    ids = _batch_dirs(os.path.join(out_root, "state"))
+    ids = _batch_dirs(spark, os.path.join(out_root, "state"))
     if not ids:
         return done
     state = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(out_root, "state", f"batch={ids[-1]}"))

@@ -1,9 +1,9 @@
 """Publishing ranges from a streamed listing as they become complete.
 
-Each micro-batch adds the delivered listing rows to the open arrivals (the
-rows of ranges not decided yet), then decides every range that is complete
-(all of start..end has arrived, late uploads included) and not decided
-before:
+Each micro-batch decodes the headers of the files it delivers, once, and adds a
+small row per file (path, sequence, good or not) to the open entries: those of
+ranges that are not decided yet. It then decides every range that is complete
+(all of start..end has arrived, late uploads included) and not decided before:
 
 * ``skipped`` when the catalog or store already holds it;
 * ``failed`` when its files do not validate;
@@ -11,16 +11,14 @@ before:
   complete and published or skipped. A range behind an incomplete range
   waits; a range behind a failure is never published.
 
-Published ranges go through the same publish steps as the bounded job, with
-the same output root, so the audit chain continues across micro-batches and a
-replayed micro-batch publishes nothing twice. The last range of an
-unbounded era is only decided once it is full.
+The bytes of a published range are read from the listing table when it is
+published; the stream's state never holds any. Published ranges go through the
+same steps as the bounded job, with the same output root, so the audit chain
+continues across micro-batches and a replayed micro-batch publishes nothing
+twice. The last range of an unbounded era is only decided once it is full.
 
-Decisions are final, so after each micro-batch the rows of decided ranges
-(and rows that belong to no range) leave the open arrivals: a batch reads the
-open rows and its own delivery, never the whole history. Each network's
-highest sequence seen is kept beside them, so ranges are cut as far as the
-stream has reached.
+Decisions are final, so entries of decided ranges (and of no range) leave the
+state: a batch reads the open entries and its own delivery, never the whole history.
 """
 
 from __future__ import annotations
@@ -33,13 +31,12 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import catalog
 from ledgerlake.operators.decode import decoded_entries, good_filter
 from ledgerlake.operators.ranges import assign_ranges
-from ledgerlake.operators.sizing import broadcast_if_small
 from ledgerlake.plans.backfill import RANGE_KEY, dataset_conflicts, run_backfill
-from ledgerlake.sources.archive import archive_index, with_name_fields
-from ledgerlake.streaming.archive_stream import LISTING_SCHEMA, latest_batch, read_batches
+from ledgerlake.sources.filesystem import committed
+from ledgerlake.streaming.archive_stream import latest_batch, read_batches
 from ledgerlake.tables import Tables
 
-LISTING_COLUMNS = ["path", "length", "modified_at", "content"]
+ENTRY_SCHEMA = "path string, network string, seq bigint, modified_at timestamp, _good boolean"
 DECIDED_SCHEMA = ("network string, era_id string, version_label string, range_index bigint, ledger_start bigint, "
                   "ledger_end bigint, status string, row_count bigint")
 
@@ -80,56 +77,37 @@ def era_spans(eras: DataFrame) -> DataFrame:
                     F.col("partition_size").alias("size")))
 
 
-def decide(t: Tables, lineage_writes: DataFrame, store_keys: DataFrame, decided: DataFrame,
+def decide(eras: DataFrame, entries: DataFrame, lineage_writes: DataFrame, store_keys: DataFrame, decided: DataFrame,
            seen: DataFrame | None = None) -> DataFrame:
     """New terminal statuses for complete, undecided ranges.
 
-    Arrival counts come from file names alone; only the listing rows of
-    ranges that are complete, undecided and not already stored are decoded.
+    ``entries`` (network, seq, _good) are the arrived files of undecided ranges,
+    one per path. Decided ranges take part only through their status: a failed
+    one keeps holding later ranges back.
     """
-    index = archive_index(t.ledger_files)
-    rng = stream_ranges(t.era_configs, index, seen)
+    points = entries.select("network", "seq", "_good")
+    rng = stream_ranges(eras, points, seen)
     reasons = catalog.pending_partitions(rng, lineage_writes, store_keys)
-    spans = era_spans(t.era_configs)
-    arrived = (assign_ranges(index.select("network", "seq"), spans, "seq", t.era_configs)
-               .groupBy(*RANGE_KEY).agg(F.countDistinct("seq").alias("_arrived")))
+    per = (assign_ranges(points, era_spans(eras), "seq", eras).groupBy(*RANGE_KEY).agg(
+        F.countDistinct("seq").alias("_arrived"), F.count_if("_good").alias("_n_good"),
+        F.countDistinct(F.when(F.col("_good"), F.col("seq"))).alias("_d_good"), F.count_if(~F.col("_good")).alias("_n_bad")))
     m = F.col("ledger_end") - F.col("ledger_start") + 1
-    # One row per range: computed once (checkpointed into the shared folder),
-    # then used for the size check, the decode filter and the statuses.
-    open_ranges = (rng.join(reasons, RANGE_KEY + ["ledger_end"]).join(arrived, RANGE_KEY, "left")
-                   .withColumn("_complete", F.coalesce(F.col("_arrived"), F.lit(0)) == m)).checkpoint()
-    # Decided ranges stay in the table (a failed one keeps holding later
-    # ranges back) but are not decoded again.
-    to_check = (open_ranges.filter(F.col("_complete") & (F.col("reason") == "pending"))
-                .join(decided.select(*RANGE_KEY), RANGE_KEY, "left_anti"))
-    named = with_name_fields(t.ledger_files).filter(F.col("name_seq").isNotNull())
-    listing = (assign_ranges(named, spans, "name_seq", t.era_configs)
-               .join(broadcast_if_small(to_check.select(*RANGE_KEY)), RANGE_KEY, "left_semi")
-               .select(*t.ledger_files.columns))
-    dec = decoded_entries(listing).select("network", F.col("name_seq").alias("seq"), good_filter().alias("_good"))
-    per = (assign_ranges(dec, spans, "seq", t.era_configs).groupBy(*RANGE_KEY).agg(
-        F.count_if("_good").alias("_n_good"),
-        F.countDistinct(F.when(F.col("_good"), F.col("seq"))).alias("_d_good"),
-        F.count_if(~F.col("_good")).alias("_n_bad")))
-    j = (open_ranges.join(per, RANGE_KEY, "left")
-         .withColumn("_clean", (F.coalesce(F.col("_n_good"), F.lit(0)) == m) &
-                     (F.coalesce(F.col("_d_good"), F.lit(0)) == m) & (F.coalesce(F.col("_n_bad"), F.lit(0)) == 0)))
-    first = (F.when(~F.col("_complete"), F.lit(None).cast("string"))
-             .when(F.col("reason") != "pending", F.lit("skipped"))
-             .when(~F.col("_clean"), F.lit("failed")))
+    was = decided.select(*RANGE_KEY, F.col("status").alias("_was"))
+    j = (rng.join(reasons, RANGE_KEY + ["ledger_end"]).join(per, RANGE_KEY, "left").join(was, RANGE_KEY, "left")
+         .withColumn("_complete", F.coalesce(F.col("_arrived") == m, F.lit(False)))
+         .withColumn("_clean", F.coalesce((F.col("_n_good") == m) & (F.col("_d_good") == m) & (F.col("_n_bad") == 0), F.lit(False))))
+    stored = (F.col("reason") != "pending") | F.coalesce(F.col("_was").isin("skipped", "published"), F.lit(False))
     before = (Window.partitionBy("network", "era_id", "version_label").orderBy("range_index")
               .rowsBetween(Window.unboundedPreceding, -1))
     # Ranges the catalog or store already holds never hold later ones back,
     # arrived or not; any other range holds them until it is complete and valid.
-    holding = (F.col("reason") == "pending") & (~F.col("_complete") | ~F.col("_clean"))
-    j = (j.withColumn("_first", first)
-         .withColumn("_held", F.max(holding.cast("int")).over(before)))
-    status = F.coalesce(F.col("_first"),
-                        F.when(F.col("_complete") & F.coalesce(F.col("_held") == 0, F.lit(True)), F.lit("published")))
-    out = (j.withColumn("status", status).filter(F.col("status").isNotNull())
-           .select("network", "era_id", "version_label", "range_index", "ledger_start", "ledger_end", "status",
-                   F.coalesce(F.col("_d_good"), F.lit(0)).cast("bigint").alias("row_count")))
-    return out.join(decided.select(*RANGE_KEY), RANGE_KEY, "left_anti")
+    holding = ~stored & (~F.col("_complete") | ~F.col("_clean"))
+    held = F.coalesce(F.max(holding.cast("int")).over(before), F.lit(0)) == 1
+    status = (F.when(~F.col("_complete"), F.lit(None).cast("string")).when(F.col("reason") != "pending", F.lit("skipped"))
+              .when(~F.col("_clean"), F.lit("failed")).when(~held, F.lit("published")))
+    return (j.withColumn("status", status).filter(F.col("status").isNotNull() & F.col("_was").isNull())
+            .select("network", "era_id", "version_label", "range_index", "ledger_start", "ledger_end", "status",
+                    F.coalesce(F.col("_d_good"), F.lit(0)).cast("bigint").alias("row_count")))
 
 
 class StreamPublisher:
@@ -146,34 +124,38 @@ class StreamPublisher:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        delivered = self.path("arrivals", f"batch={batch_id}")
-        batch.select(*LISTING_COLUMNS).write.mode("overwrite").parquet(delivered)
-        delivered_df = spark.read.schema(LISTING_SCHEMA).parquet(delivered)
-        arrivals = latest_batch(spark, self.path("open"), LISTING_SCHEMA, batch_id).unionByName(delivered_df)
+        eras = self.t.era_configs
+        arrived = self.path("arrived", f"batch={batch_id}")
+        decoded = decoded_entries(batch, fields=["ledger_sequence"])
+        (decoded.select("path", "network", F.col("name_seq").alias("seq"), "modified_at",
+                        F.coalesce(good_filter(), F.lit(False)).alias("_good"))
+         .write.mode("overwrite").parquet(arrived))
+        # A path delivered again counts once: its latest upload, a good one first.
+        entries = (latest_batch(spark, self.path("open"), ENTRY_SCHEMA, batch_id)
+                   .unionByName(spark.read.schema(ENTRY_SCHEMA).parquet(arrived))
+                   .groupBy("path", "network", "seq").agg(F.max(F.struct("modified_at", "_good")).alias("_l"))
+                   .select("path", "network", "seq", "_l.*"))
         seen = latest_batch(spark, self.path("seen"), SEEN_SCHEMA, batch_id)
         decided = read_batches(spark, self.path("decided"), DECIDED_SCHEMA, before=batch_id)
-        t = Tables(spark, self.t.base_dir, {**self.t._cache, "ledger_files": arrivals})
         new_path = self.path("decided", f"batch={batch_id}")
 
-        def planner(tt, writes, store_keys):
+        def planner(tables, writes, store_keys):
             # Decisions are final: a replay of this batch keeps the ones its
             # first attempt committed (ranges it already published are then
             # completed, not published again).
-            if not os.path.exists(os.path.join(new_path, "_SUCCESS")):
-                decide(tt, writes, store_keys, decided, seen).write.mode("overwrite").parquet(new_path)
-            return spark.read.parquet(new_path)
+            if not committed(spark, new_path):
+                decide(eras, entries, writes, store_keys, decided, seen).write.mode("overwrite").parquet(new_path)
+            return spark.read.parquet(new_path), entries
 
-        run_backfill(spark, t, self.path("publish"), self.run_time, self.codec, planner=planner)
+        run_backfill(spark, self.t, self.path("publish"), self.run_time, self.codec, planner=planner)
 
-        # What the next batch starts from: the rows of ranges still undecided,
-        # and the highest sequence seen per network.
+        # What the next batch starts from: the entries of ranges still
+        # undecided, and the highest sequence seen per network.
         now_decided = read_batches(spark, self.path("decided"), DECIDED_SCHEMA, before=batch_id + 1)
-        named = with_name_fields(arrivals).filter(F.col("name_seq").isNotNull())
-        still_open = (assign_ranges(named, era_spans(t.era_configs), "name_seq", t.era_configs)
-                      .join(now_decided.select(*RANGE_KEY), RANGE_KEY, "left_anti")
-                      .select(*LISTING_COLUMNS))
+        still_open = (assign_ranges(entries, era_spans(eras), "seq", eras)
+                      .join(now_decided.select(*RANGE_KEY), RANGE_KEY, "left_anti").select(*entries.columns))
         still_open.write.mode("overwrite").parquet(self.path("open", f"batch={batch_id}"))
-        (named.select("network", F.col("name_seq").alias("max_seq")).unionByName(seen)
+        (entries.select("network", F.col("seq").alias("max_seq")).unionByName(seen)
          .groupBy("network").agg(F.max("max_seq").alias("max_seq"))
          .write.mode("overwrite").parquet(self.path("seen", f"batch={batch_id}")))
 
@@ -186,4 +168,3 @@ def stream_statuses(spark, out_root: str) -> DataFrame:
 
 def publish_root(out_root: str) -> str:
     return os.path.join(out_root, "publish")
-

@@ -1,16 +1,13 @@
 import os
-import tempfile
 
 import pytest
 
-from ledgerlake.session import build_session, ensure_shared_dir
+from ledgerlake.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", shuffle_partitions=8)
-    ensure_shared_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    yield session
+    yield build_session("local[*]", shuffle_partitions=8)
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,4 @@
-"""Small hand-built cases for the era, range, catalog and audit operators.
-
-All inputs here are made up for the tests.
-"""
+"""Small cases for the era, range, catalog and audit operators, with made-up inputs."""
 
 import datetime as dt
 import hashlib
@@ -22,55 +19,40 @@ def era_table(spark, rows):
     return spark.createDataFrame(rows, ERA_SCHEMA)
 
 
-def three_eras(spark, active=(True, True, True)):
-    return era_table(spark, [("era1", "v1", "n", 1, 100, 10, active[0]), ("era2", "v2", "n", 101, 200, 10, active[1]),
-                             ("era3", "v3", "n", 201, 0, 10, active[2])])
-
-
-def route(spark, era_df, seqs):
-    idx = spark.createDataFrame([(f"p{s}", "n", s) for s in seqs], "path string, network string, seq bigint")
-    return {r.seq: (r.status, r.era_id, r.any_era_id) for r in eras.era_route(idx, era_df).collect()}
-
+# Three eras of one network: the second is closed, and there is a hole before the third.
+FJORD = [("thaw", "r3", "fjord", 37, 61, 7, True), ("melt", "r4", "fjord", 62, 90, 7, False), ("frost", "r7", "fjord", 97, 0, 7, True)]
 
-def test_route_boundaries(spark):
-    got = route(spark, three_eras(spark), [1, 50, 100, 101, 150, 200, 201, 1_000_000])
-    assert [got[s][1] for s in (1, 50, 100)] == ["era1"] * 3
-    assert [got[s][1] for s in (101, 150, 200)] == ["era2"] * 3
-    assert got[201][1] == got[1_000_000][1] == "era3"
 
+def test_every_sequence_goes_to_the_era_that_holds_it(spark):
+    idx = spark.createDataFrame([(f"p{s}", "fjord", s) for s in range(30, 130)], "path string, network string, seq bigint")
+    for rows in (FJORD, [(*era[:-1], False) for era in FJORD]):
+        # Without any active era, all count as active.
+        active = {era[0] for era in rows if era[-1]} or {era[0] for era in rows}
+        want = {}
+        for seq in range(30, 130):
+            owner = next((era[0] for era in rows if era[3] <= seq <= (era[4] or seq)), None)
+            want[seq] = ("no_era" if owner is None else "ok" if owner in active else "inactive", owner, owner)
+        assert {r.seq: (r.status, r.era_id, r.any_era_id) for r in eras.era_route(idx, era_table(spark, rows)).collect()} == want
 
-def test_route_inactive_and_missing(spark):
-    e = era_table(spark, [("era1", "v1", "n", 1, 100, 10, False), ("era2", "v2", "n", 101, 200, 10, True)])
-    got = route(spark, e, [50, 150, 500])
-    assert got[50] == ("inactive", "era1", "era1")
-    assert got[150] == ("ok", "era2", "era2")
-    assert got[500] == ("no_era", None, None)
 
-
-def test_route_without_active_eras_treats_all_as_active(spark):
-    got = route(spark, three_eras(spark, (False, False, False)), [50])
-    assert got[50] == ("ok", "era1", "era1")
+def test_conflicts(spark):
+    thaw, melt, frost = FJORD
+    found = lambda *rows: sorted((r.era_id, r.problem) for r in eras.era_conflicts(era_table(spark, rows)).collect())
+    assert found(*FJORD) == []
+    assert found(thaw, (*melt[:3], 61, *melt[4:])) == [("thaw", "overlap")]
+    assert {problem for _, problem in found((*thaw[:4], 0, *thaw[5:]), frost)} == {"open_not_last", "overlap"}
 
 
-def test_conflicts(spark):
-    overlap = era_table(spark, [("a", "v", "n", 1, 100, 10, True), ("b", "v", "n", 90, 200, 10, True)])
-    assert [(r.era_id, r.problem) for r in eras.era_conflicts(overlap).collect()] == [("a", "overlap")]
-    open_mid = era_table(spark, [("a", "v", "n", 1, 0, 10, True), ("b", "v", "n", 101, 200, 10, True)])
-    assert sorted(r.problem for r in eras.era_conflicts(open_mid).collect()) == ["open_not_last", "overlap"]
-    assert eras.era_conflicts(three_eras(spark)).count() == 0
-
-
-def test_split_and_range_ends(spark):
-    two = era_table(spark, [("era1", "v1", "n", 1, 100, 10, True), ("era2", "v2", "n", 101, 200, 10, True)])
-    req = spark.createDataFrame([("n", 50, 150)], "network string, range_start bigint, range_end bigint")
-    got = sorted((r.era_id, r.piece_start, r.piece_end, r.covered) for r in eras.era_split(req, two).collect())
-    assert got == [("era1", 50, 100, True), ("era2", 101, 150, True)]
-    hole = spark.createDataFrame([("n", 150, 250)], "network string, range_start bigint, range_end bigint")
-    assert {r.covered for r in eras.era_split(hole, two).collect()} == {False}
-    rng = spark.createDataFrame([("n", 50, 75), ("n", 50, 150), ("n", 150, 250)],
-                                "network string, ledger_start bigint, ledger_end bigint")
-    got = {(r.ledger_start, r.ledger_end): (r.status, r.era_id) for r in eras.era_for_range(rng, two).collect()}
-    assert got == {(50, 75): ("ok", "era1"), (50, 150): ("spans_eras", None), (150, 250): ("no_era", None)}
+def test_requests_are_cut_at_era_ends(spark):
+    table = era_table(spark, [(*era[:-1], True) for era in FJORD])
+    split = lambda a, b: sorted((r.era_id, r.piece_start, r.piece_end, r.covered) for r in eras.era_split(
+        spark.createDataFrame([("fjord", a, b)], "network string, range_start bigint, range_end bigint"), table).collect())
+    assert split(45, 75) == [("melt", 62, 75, True), ("thaw", 45, 61, True)]
+    assert {covered for *_, covered in split(85, 99)} == {False}
+    asked = spark.createDataFrame([("fjord", 40, 46), ("fjord", 60, 63), ("fjord", 88, 93)],
+                                  "network string, ledger_start bigint, ledger_end bigint")
+    got = {r.ledger_start: (r.status, r.era_id) for r in eras.era_for_range(asked, table).collect()}
+    assert got == {40: ("ok", "thaw"), 60: ("spans_eras", None), 88: ("no_era", None)}
 
 
 def test_range_buckets_anchor_and_clip(spark):
@@ -151,24 +133,20 @@ def event_frame(spark, doc):
         .select(F.from_json("body", AUDIT_EVENT_SCHEMA).alias("ev"))
 
 
-def test_compact_hash_vectors(spark):
-    doc = {"partition": {"network": "testnet", "era_id": "pre_p23", "version_label": "v1",
-                         "ledger_start": 2000, "ledger_end": 2009},
-           "tables": {"table_b": {"checksum": "sha256:bbb"}, "table_a": {"checksum": "sha256:aaa"}},
-           "chain": {"prev_event_hash": "prev_hash_123", "event_hash": ""}}
+def test_compact_hash_joins_the_fields_in_order(spark):
+    doc = {"partition": {"network": "fjord", "era_id": "thaw", "version_label": "r3", "ledger_start": 37, "ledger_end": 43},
+           "tables": {"stones": {"checksum": "sha256:0f"}, "boats": {"checksum": "sha256:9a"}},
+           "chain": {"prev_event_hash": "sha256:77", "event_hash": ""}}
     got = event_frame(spark, doc).select(compact_event_hash(F.col("ev")).alias("h")).first().h
-    text = "2000|2009|prev_hash_123|testnet|pre_p23|v1|table_a:sha256:aaa|table_b:sha256:bbb|"
+    text = "37|43|sha256:77|fjord|thaw|r3|boats:sha256:9a|stones:sha256:0f|"
     assert got == "sha256:" + hashlib.sha256(text.encode()).hexdigest()
 
 
 def test_json_hash_vector_and_sensitivity(spark):
-    doc = {"version": "1.1", "event_type": "bronze_partition", "event_id": "pas_evt_0000000000000001",
-           "timestamp": "2024-01-01T00:00:00Z",
-           "partition": {"network": "testnet", "era_id": "pre_p23", "version_label": "v1",
-                         "ledger_start": 1000, "ledger_end": 1009},
-           "tables": {"ledgers_lcm_raw": {"checksum": "sha256:abc123", "row_count": 10, "storage_path": "p",
-                                          "byte_size": 1234}},
-           "producer": {"name": "test", "version": "v0", "git_sha": ""},
+    doc = {"version": "3", "event_type": "range_written", "event_id": "fjord-37", "timestamp": "2025-03-09T07:30:00Z",
+           "partition": {"network": "fjord", "era_id": "thaw", "version_label": "r3", "ledger_start": 37, "ledger_end": 43},
+           "tables": {"stones": {"checksum": "sha256:0f", "row_count": 7, "storage_path": "s/37", "byte_size": 911}},
+           "producer": {"name": "loader", "version": "4", "git_sha": "c0ffee"},
            "chain": {"prev_event_hash": "", "event_hash": ""}}
     ev = event_frame(spark, doc)
     h = ev.select(json_event_hash(F.col("ev"), F.col("ev.chain.prev_event_hash")).alias("h")).first().h
