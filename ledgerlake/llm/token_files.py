@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from ledgerlake.llm.staging import staged
 from ledgerlake.llm.words import slices
 from ledgerlake.session import ship_package
+from ledgerlake.staging import staged
 
 CHECKPOINT = 128
 CODE_BITS = 16
@@ -41,14 +41,14 @@ BLOCKS = "doc_id long, part int, n_tokens long, payload binary, checkpoints bina
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Characters that some version of Unicode does not know yet: libraries disagree on which are letters.
 RARE = re.compile("[%s\U00010000-\U0010FFFF]" % "".join(chr(c) for c in range(1 << 16) if unicodedata.category(chr(c)) == "Cn"))
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 800_000
 
 
 class Encoder:
     """Encodes texts with a tokenizer of the tokenizers library, given as JSON.
 
-    A byte-level BPE tokenizer is asked once for each distinct piece; texts with
-    added tokens or rare characters, and other tokenizers, take whole texts.
+    The model of a byte-level BPE tokenizer is asked once for each distinct piece;
+    texts with added tokens or rare characters, and other tokenizers, take whole texts.
     """
 
     def __init__(self, definition: str):
@@ -62,10 +62,19 @@ class Encoder:
                          and split.get("type") == "ByteLevel" and split.get("use_regex", True))
         self.added = [t["content"] for t in parts.get("added_tokens", [])]
         self.pieces: dict[str, bytes] = {}
+        if self.by_piece:
+            # The model sees each byte as one letter; these characters have every byte that UTF-8 uses.
+            some = map(chr, (*range(0x800), *range(0x800, 0xD800, 0x800), 0xE000, 0xF000, *range(0x10000, 0x110000, 0x40000), 0x100000))
+            self.letters = {byte: letter for c in some
+                            for byte, letter in zip(c.encode(), "".join(x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c)))}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def piece(self, piece: str) -> bytes:
+        letters = piece.encode().decode("latin-1").translate(self.letters)
+        return np.array([token.id for token in self.tokenizer.model.tokenize(letters)], self.dtype).tobytes()
+
     def __call__(self, text: str) -> bytes:
         if not self.by_piece or RARE.search(text) or any(t in text for t in self.added):
             return self.whole(text)
@@ -77,7 +86,7 @@ class Encoder:
                 self.pieces.clear()
             for piece in set(pieces):
                 if piece not in self.pieces:
-                    self.pieces[piece] = self.whole(piece)
+                    self.pieces[piece] = self.piece(piece)
             return b"".join(map(self.pieces.__getitem__, pieces))
 
 
