@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import decontamination, exact_dedup, licenses, mixing, simhash, token_files, toxicity, url_rules
-from ledgerlake.llm.staging import new_path
+from ledgerlake.session import new_run_dir
 
 # Closes every document in token files.
 END_OF_DOCUMENT = 2
@@ -49,7 +49,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(docs: DataFrame) -> DataFrame:
     """Writes token files for ``docs`` and reads back where each document stands in
     them, how many ids it has, and their CRC-32 as 32-bit numbers."""
-    path = new_path(docs.sparkSession, "token-files")
+    path = new_run_dir(docs.sparkSession, "token-files")
     token_files.write_token_files(docs, path, token_files.default_tokenizer(), END_OF_DOCUMENT)
     crc32 = lambda ids: zlib.crc32(ids.astype("<u4").tobytes())
     return token_files.read_token_files(docs.sparkSession, path, crc32, "long").withColumnRenamed("tokens", "ids_crc32")

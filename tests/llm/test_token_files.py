@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ledgerlake.llm import token_files as tf
-from ledgerlake.llm.staging import new_path
+from ledgerlake.session import new_run_dir
 from tests.llm.texts import documents, odd_documents
 
 
@@ -16,7 +16,7 @@ def tokenizer():
 
 
 def written(spark, docs):
-    path = new_path(spark, "test-tokens")
+    path = new_run_dir(spark, "test-tokens")
     tf.write_token_files(docs, path, tf.default_tokenizer(), 2)
     return path
 
