@@ -27,10 +27,11 @@ def test_bronze_table_has_one_sorted_file_per_range(spark, medium):
     assert len(set(map(tuple, folders))) == len(files)
     stored = spark.read.parquet(out)
     assert stored.count() == rows.count()
-    # Each range label matches the sequences stored under it, in ascending order.
-    labelled = stored.filter(F.col("range").isNotNull()).select(
-        "range", "ledger_sequence", F.split("range", "-").getItem(0).cast("bigint").alias("s"),
-        F.split("range", "-").getItem(1).cast("bigint").alias("e"))
+    # Each range label matches the sequences stored under it, in ascending order
+    # (ledgers without an era are grouped by archive directory, whose name ends in its bounds).
+    assert stored.filter(F.col("range").isNull()).count() == 0
+    labelled = stored.select("ledger_sequence", *(F.regexp_extract("range", "([0-9]+)-([0-9]+)$", i).cast("bigint").alias(c)
+                                                  for i, c in ((1, "s"), (2, "e"))))
     assert labelled.filter((F.col("ledger_sequence") < F.col("s")) | (F.col("ledger_sequence") > F.col("e"))).count() == 0
     for f in files[:20]:
         seqs = [r.ledger_sequence for r in spark.read.parquet(f).select("ledger_sequence").collect()]
