@@ -19,6 +19,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -44,6 +45,22 @@ RARE = re.compile("[%s\U00010000-\U0010FFFF]" % "".join(chr(c) for c in range(1
 KNOWN_PIECES = 800_000
 
 
+class Pieces(dict):
+    """The ids of each piece of text, asked of a byte-level model when first met."""
+
+    def __init__(self, tokenizer, dtype: np.dtype):
+        # The model sees each byte as one letter; these characters have every byte that UTF-8 uses.
+        some = map(chr, (*range(0x800), *range(0x800, 0xD800, 0x800), 0xE000, 0xF000, *range(0x10000, 0x110000, 0x40000), 0x100000))
+        self.letters = {byte: letter for c in some
+                        for byte, letter in zip(c.encode(), "".join(x for x, _ in tokenizer.pre_tokenizer.pre_tokenize_str(c)))}
+        self.model, self.code = tokenizer.model, "H" if dtype.itemsize == 2 else "I"
+
+    def __missing__(self, piece: str) -> bytes:
+        letters = piece.encode().decode("latin-1").translate(self.letters)
+        ids = self[piece] = array(self.code, [token.id for token in self.model.tokenize(letters)]).tobytes()
+        return ids
+
+
 class Encoder:
     """Encodes texts with a tokenizer of the tokenizers library, given as JSON.
 
@@ -61,33 +78,17 @@ class Encoder:
         self.by_piece = (not parts.get("normalizer") and not split.get("add_prefix_space", True)
                          and split.get("type") == "ByteLevel" and split.get("use_regex", True))
         self.added = [t["content"] for t in parts.get("added_tokens", [])]
-        self.pieces: dict[str, bytes] = {}
-        if self.by_piece:
-            # The model sees each byte as one letter; these characters have every byte that UTF-8 uses.
-            some = map(chr, (*range(0x800), *range(0x800, 0xD800, 0x800), 0xE000, 0xF000, *range(0x10000, 0x110000, 0x40000), 0x100000))
-            self.letters = {byte: letter for c in some
-                            for byte, letter in zip(c.encode(), "".join(x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c)))}
+        self.pieces = Pieces(self.tokenizer, self.dtype) if self.by_piece else {}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def piece(self, piece: str) -> bytes:
-        letters = piece.encode().decode("latin-1").translate(self.letters)
-        return np.array([token.id for token in self.tokenizer.model.tokenize(letters)], self.dtype).tobytes()
-
     def __call__(self, text: str) -> bytes:
         if not self.by_piece or RARE.search(text) or any(t in text for t in self.added):
             return self.whole(text)
-        pieces = PIECES.findall(text)
-        try:
-            return b"".join(map(self.pieces.__getitem__, pieces))
-        except KeyError:
-            if len(self.pieces) > KNOWN_PIECES:
-                self.pieces.clear()
-            for piece in set(pieces):
-                if piece not in self.pieces:
-                    self.pieces[piece] = self.piece(piece)
-            return b"".join(map(self.pieces.__getitem__, pieces))
+        if len(self.pieces) > KNOWN_PIECES:
+            self.pieces.clear()
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
 
 
 @lru_cache(maxsize=2)
