@@ -31,8 +31,15 @@ PHRASES = [
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
-# Opening passages of common licence texts and notices: (label, words).
+# Common short statements, and opening passages of licence texts and notices: (label, words).
 NOTICES = [
+    ("gpl", "licensed under the gnu general public license"),
+    ("gpl", "licensed under the gnu general public license version 3"),
+    ("gpl", "under the terms of the gnu general public license"),
+    ("bsd", "licensed under the bsd license"),
+    ("mpl-2", "licensed under the mozilla public license 2 0"),
+    ("apache-2", "licensed under the apache license 2 0"),
+    ("cc-by", "licensed under cc by 4 0"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files to deal in the software without restriction"),
     ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at "

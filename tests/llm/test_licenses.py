@@ -31,5 +31,16 @@ def test_notices_with_words_changed(spark):
     assert all(r.n_base == 0 for r in got)
 
 
+def test_short_statements(spark):
+    # Made-up licence lines.
+    lines = {"This work is licensed under the GNU General Public License, version 3.": "gpl", "Released under the GNU General Public License.": "gpl",
+             "Copying is allowed under the terms of the GNU General Public License": "gpl", "Licensed under the BSD License": "bsd",
+             "licensed under the Apache License 2.0": "apache-2", "licensed under CC BY 4.0": "cc-by", "licensed under CC-BY-NC 4.0": "cc-by-nc",
+             "licensed under the general terms of the public": ""}
+    got = scan_licenses(documents(spark, [(i, f"some words before {t} and after", "a", "en") for i, t in enumerate(lines)])).collect()
+    assert {r.doc_id: r.labels for r in got} == dict(enumerate(lines.values()))
+    assert all((r.score >= 0.8) == bool(r.labels) and r.n_base == (r.labels == "cc-by-nc") for r in got)
+
+
 def test_no_rows(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
