@@ -42,5 +42,17 @@ def test_short_statements(spark):
     assert all((r.score >= 0.8) == bool(r.labels) and r.n_base == (r.labels == "cc-by-nc") for r in got)
 
 
+def test_one_word_changed_in_a_short_statement(spark):
+    # Made-up licence lines.
+    lines = {"This work is licensed under the Creative Commons Attribution 4.0 International License": "cc-by",
+             "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+             "Licensed under the BSD 3-Clause License": "bsd", "licensed under the GNU Lesser General Public License, version 3": "lgpl",
+             "licensed under the GNU General Public Licence version 3": "gpl", "licensed under the Eclipse Public License 2.0": "",
+             "licensed under the Academic Free License 2.0": ""}
+    got = scan_licenses(documents(spark, [(i, t, "a", "en") for i, t in enumerate(lines)])).collect()
+    assert {r.doc_id: r.labels for r in got} == dict(enumerate(lines.values()))
+    assert all(r.n_base == 0 for r in got)
+
+
 def test_no_rows(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
