@@ -8,6 +8,8 @@ doubling from one partition to the next, and a partition's sketches are one deep
 than the number of shingles that its largest item may miss. A document that holds
 enough of an item therefore always holds part of its sketch.
 
+An item of fewer words than a shingle is looked up as a run of its own length.
+
 Documents are scanned once. A fixed-size bitmap of the sketches passes over texts
 without any of them; of the others, shingles that occur in an item are joined to
 the items, and the share of an item's own shingles is counted exactly.
@@ -29,14 +31,16 @@ from ledgerlake.staging import staged
 SHINGLES = "id long, text_key long, shingles array<struct<hash: long, words: string>>"
 
 
-def _shingler(size: int, sketched: HashFilter | None = None, known: HashFilter | None = None):
-    """Distinct shingles of each text: all, or those known if one is sketched."""
+def _shingler(size: int, sketched: HashFilter | None = None, known: HashFilter | None = None,
+              shorter: tuple[int, ...] = ()):
+    """Distinct shingles of each text, and runs of the ``shorter`` numbers of words:
+    all, or those known if one is sketched."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in slices(batch["text"]):
                 words = Words(batch["text"][low:high])
-                hashes, at, length = words.grams(size)
+                hashes, at, length = words.grams(size, shorter)
                 rows = words.row_of(at)
                 if known is not None:
                     near = np.zeros(high - low, bool)
@@ -83,8 +87,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are
     ignored. Returns doc_id, item_id, shared (distinct shingles of the item that the
     document holds), shingles (that the item has) and containment, at least the one
-    asked for. A text of fewer words than a shingle is one shingle by itself, so a
-    tiny item matches only a text with the same words. Texts without words, null
+    asked for. An item of fewer words than a shingle is one shingle by itself, held by
+    every document in which its words follow each other. Texts without words, null
     ones included, match nothing. Of rows that repeat an id, the best match counts.
     """
     ship_package(docs.sparkSession)
@@ -97,7 +101,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
                    .select(F.col("id").alias("item_id"), F.col("text_key").alias("item_key"), "size", "hash", "words", "sketched"),
                    "benchmark-shingles")
 
-    scan = _shingler(shingle_words, _bitmap(items.where("sketched")), _bitmap(items))
+    length = F.size(F.split("words", " "))
+    shorter = tuple(r["length"] for r in items.select(length.alias("length")).where(F.col("length") < shingle_words).distinct().collect())
+    scan = _shingler(shingle_words, _bitmap(items.where("sketched")), _bitmap(items), shorter)
     held = _keyed(docs, "doc_id").mapInArrow(scan, SHINGLES).select(F.col("id").alias("doc_id"), "text_key", F.inline("shingles"))
     pairs = (held.join(items, ["hash", "words"]).groupBy("doc_id", "text_key", "item_id", "item_key", "size")
              .agg(F.count_distinct("hash").alias("shared"), F.bool_or("sketched").alias("candidate")))

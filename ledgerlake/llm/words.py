@@ -7,7 +7,7 @@ once from its UTF-8 bytes, without a Python object for each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -77,14 +77,18 @@ class Words:
         if prefix:
             self.prefixes[low:high] = mixed((sums[np.minimum(ends, starts + prefix)] - sums[starts]) * inverse[starts])
 
-    def grams(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def grams(self, size: int, shorter: Iterable[int] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hashes of all runs of ``size`` words, the word that each starts with, and
-        how many words it has: a shorter text is one run of all its words."""
+        how many words it has: a shorter text is one run of all its words. Runs of
+        the ``shorter`` sizes come after them, hashed as texts of so many words are."""
         counts = np.diff(self.first)
         left = np.repeat(self.first[1:], counts) - np.arange(len(self.hashes))
         whole = np.repeat((counts < size), counts) & (left == np.repeat(counts, counts))
         at = np.flatnonzero((left >= size) | whole)
         length = np.minimum(left[at], size)
+        for count in shorter:
+            more = np.flatnonzero(left >= count)
+            at, length = np.r_[at, more], np.r_[length, np.full(len(more), count)]
         total = np.zeros(len(at), np.uint64)
         padded = np.r_[self.hashes, np.zeros(size, np.uint64)]
         for k in range(size):

@@ -7,9 +7,9 @@ from ledgerlake.llm.decontamination import find_leaks, without_leaks
 from tests.llm.texts import documents, odd_documents, prose
 
 
-def shingles(text):
+def shingles(text, size=5):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
 def test_finds_every_contained_item_and_no_other(spark):
@@ -25,9 +25,9 @@ def test_finds_every_contained_item_and_no_other(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string, words string")
     want = {}
     for doc_id, text, *_ in rows:
-        held = shingles(text)
         for item_id, item, _ in items:
             own = shingles(item)
+            held = shingles(text, max(map(len, own), default=5))
             if own and len(own & held) / len(own) >= 0.8:
                 want[doc_id, item_id] = (len(own & held), len(own))
     got = find_leaks(documents(spark, rows), benchmark).collect()
@@ -39,6 +39,13 @@ def test_finds_every_contained_item_and_no_other(spark):
     assert sorted(r.doc_id for r in clean.collect()) == sorted(r[0] for r in rows if r[0] not in {d for d, _ in want})
 
 
+def test_finds_tiny_items_inside_longer_documents(spark):
+    benchmark = spark.createDataFrame([(1, "Paris"), (2, "forty two"), (3, "one two three four")], "item_id long, text string")
+    texts = ["the capital is paris, of course, as all know", "It is forty-two", "two forty parish", "zero one two three four five six", "paris", "one two three"]
+    got = find_leaks(documents(spark, [(i, t, "a", "en") for i, t in enumerate(texts)]), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.shared, r.shingles) for r in got) == [(0, 1, 1, 1), (1, 2, 1, 1), (3, 3, 1, 1), (4, 1, 1, 1)]
+
+
 def test_no_rows(spark):
     benchmark = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
     assert find_leaks(documents(spark, []), benchmark).count() == 0
