@@ -83,3 +83,5 @@ def test_folder_as_batch_and_as_stream(spark):
     want = sorted((name, len(data), data) for name, data in files.items())
     assert rows(follow_folder(spark, folder, f"{out}/stream", f"{out}/checkpoint")) == want
     assert rows(load_folder(spark, folder, f"{out}/batch")) == want
+    follow_folder(spark, folder, f"{out}/stream", f"{out}/checkpoint")
+    assert rows(spark.read.parquet(f"{out}/stream/files")) == want
