@@ -7,7 +7,8 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, exact_dedup, licenses, mixing, simhash, token_files, toxicity, url_rules
+from ledgerlake.llm import (decontamination, exact_dedup, language_model, licenses, mixing, ranking, simhash, token_files, toxicity,
+                            url_rules)
 from ledgerlake.session import new_run_dir
 
 # Closes every document in token files.
@@ -78,3 +79,15 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays for each text, white space aside."""
     return exact_dedup.exact_duplicates(table(spark, folder, "documents"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is to a language model that never saw a seventh of them."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    return language_model.score_texts(docs.select("doc_id", "text", held_out.alias("held_out")))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return ranking.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 50)

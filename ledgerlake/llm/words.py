@@ -46,13 +46,15 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The words of a column: ``first[i]:first[i + 1]`` are those of text i."""
+    """The words of a column: ``first[i]:first[i + 1]`` are those of text i.
 
-    def __init__(self, texts: pa.Array, prefix: int = 0):
+    ``letters`` may name another table of what each byte counts as."""
+
+    def __init__(self, texts: pa.Array, prefix: int = 0, letters: np.ndarray = LETTERS):
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset) if len(texts) else np.zeros(1, np.int64)
         data = texts.buffers()[2] if len(texts) else None
-        self.letters = LETTERS[np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]]
+        self.letters = letters[np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]]
         offsets = offsets - offsets[0]
         inside = np.zeros(len(self.letters) + 2, bool)
         inside[1:-1] = self.letters != 0
