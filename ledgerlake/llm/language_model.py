@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.largest import largest
 from ledgerlake.llm.words import Words, mixed, slices
 from ledgerlake.session import ship_package
 from ledgerlake.staging import staged
@@ -242,11 +243,11 @@ def learn(docs: DataFrame) -> Model:
     texts = docs.where(~F.col("held_out")).count()
     discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
 
-    frequent = words.orderBy(F.desc("total"), "hash").limit(FREQUENT).toPandas()
+    frequent = largest(words, "total", FREQUENT).toPandas()
+    frequent = frequent.sort_values("hash", ignore_index=True)
     by_count = frequent["learned"].where(frequent["learned"] > 0).rank(ascending=False, method="first").fillna(FREQUENT + 1).to_numpy(np.int64)
-    order = np.argsort(frequent["hash"].to_numpy())
     unit = np.where(by_count <= CLUSTERED, by_count, 0)
-    classes = Classes(frequent["hash"].to_numpy(np.int64)[order], frequent["learned"].to_numpy(np.int64)[order], unit[order], np.zeros(UNITS, np.int64))
+    classes = Classes(frequent["hash"].to_numpy(np.int64), frequent["learned"].to_numpy(np.int64), unit, np.zeros(UNITS, np.int64))
     pairs = docs.where(~F.col("held_out")).select("text").mapInArrow(_neighbours(classes), "pair long, n long")
     classes.of_unit, table = cluster(staged(pairs.groupBy("pair").agg(F.sum("n").alias("n")), "word-pairs"))
 

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.largest import largest
 from ledgerlake.llm.words import Words, slices
 from ledgerlake.session import ship_package
 from ledgerlake.staging import staged
@@ -28,7 +29,7 @@ from ledgerlake.staging import staged
 # Queries are worked off in blocks of about this many distinct words.
 BLOCK_TERMS = 1 << 19
 BUCKET = 1024
-# How many of the longest vectors are scored first, to know what the others have to beat.
+# How many of the longest vectors, at most, are scored first, to know what the others have to beat.
 FIRST = 4096
 VECTORS = "doc_id long, size long, terms array<int>, counts array<int>"
 IMPACTS = "doc_id long, length double, terms array<int>, impacts array<long>"
@@ -186,7 +187,7 @@ def _rank(docs: DataFrame, queries: Queries, count: int) -> DataFrame:
     impacts = staged(vectors.where(F.size("terms") > 0).mapInArrow(_weigher(weights, documents, words), IMPACTS), "impacts")
 
     found_schema = "item_id long, doc_id long, score long"
-    first = impacts.orderBy(F.desc("length")).limit(FIRST).coalesce(1).sortWithinPartitions(F.desc("length"))
+    first = largest(impacts, "length", FIRST).repartition(1).sortWithinPartitions(F.desc("length"))
     known = (_best(first.mapInArrow(_searcher(queries, count), found_schema), count, "item_id")
              .where(F.col("rank") == count).select("item_id", "score").toPandas())
     queries.least[np.searchsorted(queries.ids, known["item_id"])] = known["score"]

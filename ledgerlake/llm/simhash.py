@@ -7,10 +7,10 @@ only fingerprints of one bucket are compared. Equal fingerprints are compared on
 Comparisons are bit-sliced: plane k holds bit k of 64 fingerprints in each machine
 word. Adding up the differing planes with carry-save counters moves 64 distances
 forward at once, and words whose 64 distances all exceed the limit are dropped
-before the remaining planes are read. In a large bucket a fingerprint, once reached
-from another, is no longer compared with those that are looking for company, so a
-bucket full of near copies takes far fewer than all pairs. A bucket returns links
-that join its groups, one less than the group has members, never all pairs.
+before the remaining planes are read. In a large bucket, members of one group are not
+compared once that is known, so a bucket full of near copies takes far fewer than
+all pairs. A bucket too large for one task is cut into blocks, and each pair of
+blocks is a task's work. Links that join the groups are returned, never all pairs.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ PARTS = [(0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10)]
 # Buckets up to this size are compared pair by pair, many buckets at once.
 SMALL_BUCKET = 32
 SEEKERS = 256
+# Larger buckets are cut into blocks of about this many fingerprints.
+BLOCK = 1 << 14
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -135,44 +137,73 @@ def links_of_small(bits: np.ndarray, ends: np.ndarray, radius: int) -> tuple[np.
     return (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
 
 
-def links_of_large(bits: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each row that others can reach, a link to the row its group was found from."""
-    left, right, rest = [], [], np.arange(len(bits))
-    while len(rest):
-        root, rest = rest[0], rest[1:]
-        seekers = np.array([root])
-        while len(seekers) and len(rest):
-            now, seekers = seekers[:SEEKERS], seekers[SEEKERS:]
-            close = np.bitwise_or.reduce(within(planes(bits[rest]), radius, bits[now]), axis=0)
-            reached = _set_bits(close, len(rest))
-            found, rest = rest[reached], rest[~reached]
-            seekers = np.r_[seekers, found]
-            left.append(np.full(len(found), root))
-            right.append(found)
-    return (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
+def _merge(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Group numbers after joining the groups of each a[i] and b[i]; the least number stays."""
+    while True:
+        x, y = group[a], group[b]
+        apart = x != y
+        if not apart.any():
+            return group
+        a, b = a[apart], b[apart]
+        to = np.arange(len(group))
+        np.minimum.at(to, np.maximum(x, y)[apart], np.minimum(x, y)[apart])
+        while (to[to] != to).any():
+            to = to[to]
+        group = to[group]
+
+
+def links_of_large(bits: np.ndarray, radius: int, second: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join close rows to groups, one less than a group has rows.
+
+    With ``second``, a mask of rows, only pairs of one such row and one other count.
+    Planes are built once. Each row is compared with all that have not had their turn,
+    256 rows at a time, but for those known to be in the group that all 256 are of.
+    """
+    stored, group = planes(bits), np.arange(len(bits))
+    waiting = np.ones(len(bits), bool) if second is None else ~second
+    while waiting.any():
+        rows = np.flatnonzero(waiting)
+        groups, sizes = np.unique(group[rows], return_counts=True)
+        largest = groups[sizes.argmax()]
+        targets = waiting if second is None else second
+        if sizes.max() > SEEKERS:
+            rows, targets = rows[group[rows] == largest], targets & (group != largest)
+        rows = rows[:SEEKERS]
+        wanted = np.packbits(np.r_[targets, np.zeros(-len(bits) % 64, bool)], bitorder="little").view("<u8")
+        words = np.flatnonzero(wanted)
+        if len(words):
+            close = within(stored[:, words], radius, bits[rows]) & wanted[words]
+            at, word = np.nonzero(close)
+            row, bit = np.nonzero(np.unpackbits(close[at, word].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+            group = _merge(group, rows[at[row]], words[word[row]] * 64 + bit)
+        waiting[rows] = False
+    members = np.flatnonzero(group != np.arange(len(bits)))
+    return group[members], members
 
 
 def _linker(radius: int):
-    """Rows come sorted by bucket: part pair, shared bits, fingerprint, first id."""
+    """Rows come sorted by cell: part pair, shared bits, blocks, second, fingerprint, first id."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(rows: np.ndarray) -> pa.RecordBatch:
-            new = np.flatnonzero(np.r_[True, (np.diff(rows[:2]) != 0).any(0), True])
+            new = np.flatnonzero(np.r_[True, (np.diff(rows[:3]) != 0).any(0), True])
             sizes = np.diff(new)
             ends, size = np.repeat(new[1:], sizes), np.repeat(sizes, sizes)
-            bits, ids = rows[2].view(np.uint64), rows[3]
-            small = np.where(size <= SMALL_BUCKET, ends, 0)
+            second, bits, ids = rows[3].astype(bool), rows[4].view(np.uint64), rows[5]
+            small = np.where((size <= SMALL_BUCKET) & (rows[2] == 0), ends, 0)
             found = [tuple(links_of_small(bits, small, radius))]
-            for a in np.flatnonzero(sizes > SMALL_BUCKET):
-                found.append(tuple(x + new[a] for x in links_of_large(bits[new[a]:new[a + 1]], radius)))
+            for low, high in zip(new[:-1], new[1:]):
+                if high - low > SMALL_BUCKET or rows[2, low]:
+                    halves = second[low:high]
+                    found.append(tuple(x + low for x in links_of_large(bits[low:high], radius, halves if halves.any() else None)))
             a, b = (ids[np.concatenate(x).astype(np.int64)] for x in zip(*found))
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-        kept = np.zeros((4, 0), np.int64)
+        kept = np.zeros((6, 0), np.int64)
         for batch in batches:
             rows = np.concatenate([kept, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
-            last = np.flatnonzero((rows[:2] != rows[:2, -1:]).any(0))
-            cut = last[-1] + 1 if len(last) else 0  # the last bucket may go on
+            last = np.flatnonzero((rows[:3] != rows[:3, -1:]).any(0))
+            cut = last[-1] + 1 if len(last) else 0  # the last cell may go on
             if cut:
                 yield links(rows[:, :cut])
             kept = rows[:, cut:]
@@ -182,6 +213,22 @@ def _linker(radius: int):
     return link
 
 
+def _in_cells(buckets: DataFrame) -> DataFrame:
+    """``buckets`` (parts, shared, bits, first_id), those of over BLOCK rows cut into blocks.
+
+    Cell 0 is a whole bucket. Each block of a large one has a cell for itself, and one
+    with each other block, whose rows come second; so every pair of rows meets in one task.
+    """
+    large = (buckets.groupBy("parts", "shared").count().where(F.col("count") > BLOCK)
+             .select(F.col("parts").alias("large_parts"), F.col("shared").alias("large_shared"), F.ceil(F.col("count") / BLOCK).alias("blocks")))
+    own = F.pmod(F.xxhash64("bits"), F.col("blocks"))
+    return (buckets.join(staged(large, "large-buckets"), (F.col("parts") == F.col("large_parts")) & (F.col("shared") == F.col("large_shared")), "left")
+            .withColumn("own", own).withColumn("other", F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("long")))
+                                                                  .otherwise(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+            .select("parts", "shared", F.coalesce(1 + F.least("own", "other") * F.col("blocks") + F.greatest("own", "other"), F.lit(0)).alias("cell"),
+                    F.coalesce(F.col("own") > F.col("other"), F.lit(False)).cast("long").alias("second"), "bits", "first_id"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """Groups of texts in ``docs`` (doc_id, text) linked by close fingerprints.
 
@@ -202,7 +249,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
                .select("bits", "first_id", F.posexplode(masks).alias("parts", "mask"))
                .select(F.col("parts").cast("long").alias("parts"), F.col("bits").bitwiseAND(F.col("mask")).alias("shared"), "bits",
                        "first_id"))
-    links = (buckets.repartition("parts", "shared").sortWithinPartitions("parts", "shared")
+    links = (_in_cells(buckets).repartition("parts", "shared", "cell").sortWithinPartitions("parts", "shared", "cell")
              .mapInArrow(_linker(radius), "a long, b long"))
     groups = connected_components(links)
     named = (distinct.join(groups, F.col("first_id") == F.col("node"), "left")

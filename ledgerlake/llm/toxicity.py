@@ -20,11 +20,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.words import Words, slices
 from ledgerlake.session import ship_package
+from ledgerlake.staging import staged
 
 FLAGGED = 0.7
 BUCKETS = 1 << 16
@@ -190,39 +191,53 @@ def _joined(texts: list[Encoded]) -> Encoded:
                    np.concatenate([t.prefixes for t in texts]), np.concatenate([t.language for t in texts]))
 
 
-def train(docs: DataFrame, labels: DataFrame, toxic_texts: int = 1500, other_texts: int = 3000, most_words: int = 4000,
-          epochs: int = 6) -> Network:
-    """A network for ``docs`` (doc_id, text) from ``labels`` (doc_id, toxic 0 or 1).
-
-    It learns from at most ``toxic_texts`` and ``other_texts`` labelled rows, chosen by
-    a hash of doc_id, without texts of over ``most_words`` words; one in four is set
-    aside to calibrate the thresholds. Only their word hashes reach the driver.
-    Without any toxic label, nothing is flagged. Null labels, ids and texts are left out.
-    """
-    ship_package(docs.sparkSession)
-    chosen = None
-    for toxic, count in ((1, toxic_texts), (0, other_texts)):
-        some = (labels.where(F.col("toxic") == toxic).select(F.col("doc_id").alias("labelled"), "toxic").distinct()
-                .orderBy(F.xxhash64("labelled")).limit(count))
-        chosen = some if chosen is None else chosen.unionByName(some)
-    table = _language_table()
-
+def _encoder(table: np.ndarray):
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 text = encode(batch["text"][row:row + 1], table)
-                if 0 < len(text.words) <= most_words:
+                if len(text.words):
                     yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"][row:row + 1], batch["toxic"][row:row + 1], pa.array([text.words.tobytes()]),
+                        [batch["doc_id"][row:row + 1], batch["toxic"][row:row + 1], pa.array([len(text.words)]), pa.array([text.words.tobytes()]),
                          pa.array([text.prefixes.tobytes()]), pa.array(text.language, pa.int64())],
-                        ["doc_id", "toxic", "words", "prefixes", "language"])
+                        ["doc_id", "toxic", "size", "words", "prefixes", "language"])
+
+    return encoded
+
 
-    rows = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
-            .join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
-            .select(F.col("doc_id").cast("long"), "text", F.col("toxic").cast("long"))
-            .mapInArrow(encoded, "doc_id long, toxic long, words binary, prefixes binary, language long").collect())
+def training_rows(docs: DataFrame, labels: DataFrame, toxic_texts: int, other_texts: int, total_words: int) -> list[Row]:
+    """The labelled texts to learn from, whole, in the order of a hash of doc_id.
+
+    Of each label as many are taken as asked for, until they have ``total_words``
+    together; the text that reaches this is the last, however long it is.
+    """
+    once = labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").alias("labelled")).agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("other"))
+    once = once.where("toxic = other").select("labelled", "toxic")  # a text with both labels says nothing
+    chosen = None
+    for toxic, count in ((1, toxic_texts), (0, other_texts)):
+        some = once.where(F.col("toxic") == toxic).orderBy(F.xxhash64("labelled"), "labelled").limit(count)
+        chosen = some if chosen is None else chosen.unionByName(some)
+    texts = staged(docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
+                   .select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("toxic").cast("long").alias("toxic"))
+                   .mapInArrow(_encoder(_language_table()), "doc_id long, toxic long, size long, words binary, prefixes binary, language long"),
+                   "labelled-texts")
+    before = F.sum("size").over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "words")) - F.col("size")
+    return texts.withColumn("before", before).where(F.col("before") < total_words).orderBy(F.xxhash64("doc_id"), "doc_id", "words").collect()
+
+
+def train(docs: DataFrame, labels: DataFrame, toxic_texts: int = 1500, other_texts: int = 3000, total_words: int = 6_000_000,
+          epochs: int = 6) -> Network:
+    """A network for ``docs`` (doc_id, text) from ``labels`` (doc_id, toxic 0 or 1).
+
+    It learns from the whole texts of at most ``toxic_texts`` and ``other_texts``
+    labelled rows, fewer if these are very long; one in four is set aside to calibrate
+    the thresholds. Only their word hashes reach the driver. Without any toxic label,
+    nothing is flagged. Null labels, ids and texts are left out, as are ids with both
+    labels; repeated labels count once, and repeated documents each. Other columns are ignored.
+    """
+    ship_package(docs.sparkSession)
+    rows = training_rows(docs, labels, toxic_texts, other_texts, total_words)
     network = Network()
-    rows.sort(key=lambda r: (r["doc_id"] * 0x9E3779B1 % (1 << 32), r["words"]))
     texts = [Encoded(np.array([0, len(r["words"]) // 2]), np.frombuffer(r["words"], np.uint16),
                      np.frombuffer(r["prefixes"], np.uint16), np.array([r["language"]])) for r in rows]
     toxic = np.array([r["toxic"] == 1 for r in rows], bool)

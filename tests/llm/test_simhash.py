@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 import numpy as np
 import xxhash
@@ -85,6 +86,36 @@ def test_large_and_small_buckets_join_the_same_groups():
             assert slow_components(range(len(bits)), small) == want
 
 
+def test_two_blocks_are_linked_across():
+    bits = np.unique(random_clusters(random.Random(17), 300, 4, 5))
+    second = np.array([random.Random(int(b)).random() < 0.5 for b in bits])
+    far = [(a, b) for a in range(len(bits)) for b in range(a) if second[a] != second[b] and int(bits[a] ^ bits[b]).bit_count() <= 4]
+    assert slow_components(range(len(bits)), list(zip(*simhash.links_of_large(bits, 4, second)))) == slow_components(range(len(bits)), far)
+
+
+def test_large_buckets_take_little_time():
+    rng = np.random.default_rng(1)
+    unrelated = rng.integers(0, 1 << 62, 8000, np.uint64)
+    copies = np.unique(unrelated[0] ^ (np.uint64(1) << rng.integers(0, 64, (8000, 3), np.uint64)).sum(1, np.uint64))
+    for bits, groups in ((unrelated, 8000), (copies, 1)):
+        start = time.perf_counter()
+        a, _ = simhash.links_of_large(bits, 4)
+        assert len(a) == len(bits) - groups and time.perf_counter() - start < 5
+
+
+def test_buckets_cut_into_blocks_give_the_same_groups(spark, monkeypatch):
+    rng = random.Random(18)
+    long = prose(rng, 300).split(" ")
+    rows = []
+    for i in range(150):
+        long[rng.randrange(len(long))] = f"new{i}"
+        rows.append((i, " ".join(long), "a", "en"))
+    groups = lambda: {(r.doc_id, r.component_id) for r in simhash.near_duplicates(documents(spark, rows)).collect()}
+    whole = groups()
+    monkeypatch.setattr(simhash, "BLOCK", 10)
+    assert groups() == whole and 1 < len({c for _, c in whole}) < 100
+
+
 def test_every_close_pair_shares_a_bucket():
     rng = random.Random(8)
     for _ in range(300):
