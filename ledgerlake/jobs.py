@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import audit, catalog, decode, eras, monitor, network, quality, ranges, reports
 from ledgerlake.plans import backfill as publish
+from ledgerlake.plans import repair
 from ledgerlake.session import new_run_dir, ship_package
 from ledgerlake.sources import archive, documents, snapshots
 from ledgerlake.staging import staged
@@ -504,6 +505,12 @@ def bronze_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish.bronze_scan(spark, root, FOCUS_NETWORK, lowest + 10, lowest + 5000)
 
 
+def publish_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the missing records of half-published ranges; return what each range
+    lacked and whether it could be completed."""
+    return repair.repair(spark, _t(spark, base_dir), new_run_dir(spark, "publish_repair"), RUN_TIME)
+
+
 # ---- streaming -------------------------------------------------------------
 # The listing table is read as a file stream (all of it available now); the
 # followers keep their state below a fresh run folder, with the stream's

@@ -328,17 +328,19 @@ def audit_event_rows(files: DataFrame, timestamp: str) -> DataFrame:
 def chain_new_events(events: DataFrame, existing_audit: DataFrame, emitter: str = EMITTER) -> DataFrame:
     """Events not yet in the log, linked after each chain's current head.
 
-    Returns event_id, file_name, path and the JSON body with both chain
+    They go to the chains of ``emitter``, or each to that of its own column of this
+    name. Returns event_id, file_name, path and the JSON body with both chain
     hashes filled in.
     """
     known = audit.valid_events(existing_audit)
     fresh = events.join(known.select("event_id").distinct(), "event_id", "left_anti")
-    heads = audit.chain_heads_of(known.filter(F.col("emitter") == emitter)).drop("head_path")
+    if "emitter" not in fresh.columns:
+        fresh = fresh.withColumn("emitter", F.lit(emitter))
+    heads = audit.chain_heads_of(known).drop("head_path")
     fname = F.concat_ws("_", "network", "era_id", "version_label",
                         F.concat_ws("-", F.col("ledger_start").cast("string"), F.col("ledger_end").cast("string")))
     fresh = (fresh.withColumn("file_name", F.concat(fname, F.lit(".json")))
-             .withColumn("path", F.concat(F.lit(f"audit/{emitter}/"), F.col("file_name")))
-             .withColumn("emitter", F.lit(emitter)))
+             .withColumn("path", F.concat(F.lit("audit/"), F.col("emitter"), F.lit("/"), F.col("file_name"))))
     linked = audit.relink(fresh.select("path", *audit.CHAIN_KEY, "ledger_start", "ev"), heads)
     j = fresh.join(linked.select("path", "new_prev_hash", "new_event_hash"), "path")
     final = F.struct(*[F.col("ev")[f] for f in ["version", "event_type", "event_id", "timestamp", "partition",
