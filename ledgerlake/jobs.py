@@ -279,6 +279,10 @@ def coverage_gaps_complete(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.coverage_gaps_complete(_lineage(t), t.datasets, t.era_configs)
 
 
+def overlapping_commits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.overlapping_commits(_t(spark, base_dir).lineage_writes)
+
+
 def lineage_chain(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.lineage_chain(_t(spark, base_dir).lineage_writes)
 

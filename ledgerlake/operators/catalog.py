@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions import paths as P
 from ledgerlake.operators.sizing import broadcast_if_small
+from ledgerlake.staging import in_blocks
 
 LINEAGE_KEY = ["dataset_id", "ledger_start", "ledger_end"]
 # Columns a later lineage write replaces (NULLs included) ...
@@ -169,6 +170,29 @@ def coverage_gaps_complete(lineage: DataFrame, datasets: DataFrame, eras: DataFr
     return inner.unionByName(lead).unionByName(trail).unionByName(empty)
 
 
+def overlapping_commits(writes: DataFrame) -> DataFrame:
+    """Every maximal stretch of ledgers that a dataset holds in the same number of
+    committed ranges, where that is two or more.
+
+    Each range adds one where it starts and takes one away after its end; the running
+    sum is the number of ranges there. No pairs of ranges are formed, and the sum runs
+    within sorted blocks, so a dataset of any size is spread over tasks.
+    """
+    ranges = writes.select(*LINEAGE_KEY).where("ledger_start <= ledger_end").distinct()
+    steps = (ranges.select("dataset_id", F.explode(F.array(
+        F.struct(F.col("ledger_start").alias("at"), F.lit(1).alias("step")), F.struct((F.col("ledger_end") + 1).alias("at"), F.lit(-1).alias("step")))).alias("_s"))
+        .groupBy("dataset_id", F.col("_s.at").alias("at")).agg(F.sum("_s.step").alias("step")).where("step != 0"))
+    steps = in_blocks(steps, "dataset_id", "at")
+    later = Window.partitionBy("dataset_id").orderBy("_block")
+    blocks = (steps.groupBy("dataset_id", "_block").agg(F.sum("step").alias("_sum"), F.min("at").alias("_first"))
+              .select("dataset_id", "_block", (F.sum("_sum").over(later) - F.col("_sum")).alias("_before"), F.lead("_first").over(later).alias("_next")))
+    inside = Window.partitionBy("dataset_id", "_block").orderBy("at")
+    return (steps.join(blocks, ["dataset_id", "_block"])
+            .select("dataset_id", F.col("at").alias("ledger_start"), (F.coalesce(F.lead("at").over(inside), "_next") - 1).alias("ledger_end"),
+                    (F.col("_before") + F.sum("step").over(inside)).alias("commits"))
+            .where("commits >= 2"))
+
+
 def expected_prev_hash() -> F.Column:
     """What a lineage write's prev_hash should hold: the checksum of the
     dataset's earlier write with the highest ledger_end (NULL for the first)."""
