@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import audit, catalog, decode, eras, monitor, network, quality, ranges, reports
 from ledgerlake.plans import backfill as publish
-from ledgerlake.plans import repair
+from ledgerlake.plans import repair, writers
 from ledgerlake.session import new_run_dir, ship_package
 from ledgerlake.sources import archive, documents, snapshots
 from ledgerlake.staging import staged
@@ -509,6 +509,12 @@ def bronze_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish.bronze_scan(spark, root, FOCUS_NETWORK, lowest + 10, lowest + 5000)
 
 
+def concurrent_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Let all writers of the copy requests publish into one root at once; return
+    what each request got."""
+    return writers.publish_together(spark, _t(spark, base_dir), new_run_dir(spark, "concurrent_publish"), RUN_TIME)
+
+
 def publish_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the missing records of half-published ranges; return what each range
     lacked and whether it could be completed."""

@@ -184,22 +184,24 @@ def bronze_for_ranges(t: Tables, spans: DataFrame, chosen: DataFrame, ingested_a
 
 
 def write_bronze_files(spark: SparkSession, staged: DataFrame, out: PublishRoot, datasets: list, codec: str,
-                       max_parallel: int = 8) -> None:
+                       max_parallel: int = 8, attempt: str | None = None) -> None:
     """One Parquet file per range of the ``staged`` rows, ascending by
     sequence, under ``bronze/N/E/V/ledgers_lcm_raw/range=S-E/``. Rewriting a
     range replaces only that range's folder (dynamic partition overwrite).
     One Spark job per dataset key; ``staged`` is partitioned by that key, so
-    each job reads only its own part."""
+    each job reads only its own part. With ``attempt``, files go to a folder of
+    this name within the range's, and nothing else in it is replaced."""
+    folders = {"range": F.col("range")} if attempt is None else {"range": F.col("range"), "attempt": F.lit(attempt)}
 
     def one(key):
         net, era, ver = key
         part = staged.filter((F.col("_n") == net) & (F.col("_e") == era) & (F.col("_v") == ver))
         target = out.path("bronze", net, era, ver, P.PRIMARY_TABLE)
         (part.repartition("range").sortWithinPartitions("range", "ledger_sequence")
-         .select(*BRONZE_COLUMNS, "range")
+         .select(*BRONZE_COLUMNS, *(value.alias(name) for name, value in folders.items()))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("compression", parquet_codec(codec))
-         .partitionBy("range").parquet(target))
+         .partitionBy(*folders).parquet(target))
 
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(datasets) or 1))) as pool:
         list(pool.map(one, datasets))
@@ -254,7 +256,17 @@ def written_files(spark: SparkSession, out: PublishRoot, published: DataFrame, d
             F.col("range").cast("string").alias("range"), F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.row_index").alias("_o"), "ledger_sequence")
         stored.append(files.join(own.select(label), "range", "left_semi").drop("range"))
-    rows = reduce(DataFrame.unionByName, stored)
+    return file_facts(reduce(DataFrame.unionByName, stored))
+
+
+def file_in_range(data_key: F.Column) -> F.Column:
+    """A data file's name within the folder of its range."""
+    return F.regexp_replace(data_key, r"^.*/range=[^/]+/", "")
+
+
+def file_facts(rows: DataFrame) -> DataFrame:
+    """What ``written_files`` returns, from each file's rows: file_path, their place
+    in it (``_o``) and ledger_sequence."""
     raw = file_digests(rows.select("file_path").distinct())
     w = Window.partitionBy("file_path").orderBy("_o")
     rows = rows.withColumn("_p", F.lag("ledger_sequence").over(w))
@@ -270,7 +282,7 @@ def written_files(spark: SparkSession, out: PublishRoot, published: DataFrame, d
             .withColumn("version_label", F.regexp_extract("data_key", P.STORE_KEY_PATTERN, 3))
             .withColumn("ledger_start", F.regexp_extract("data_key", P.STORE_KEY_PATTERN, 5).cast("bigint"))
             .withColumn("ledger_end", F.regexp_extract("data_key", P.STORE_KEY_PATTERN, 6).cast("bigint"))
-            .withColumn("file", P.last_segment(F.col("data_key")))
+            .withColumn("file", file_in_range(F.col("data_key")))
             .withColumn("row_count", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import paths as P
@@ -121,9 +121,10 @@ def chained_events(files: DataFrame, known: Records, run_time: str) -> DataFrame
         F.col("network").alias("n"), F.col("era_id").alias("e"), F.col("version_label").alias("v"), F.col("emitter").alias("chain"), "head_ledger_end")
     follows = ((F.col("network") == F.col("n")) & (F.col("era_id") == F.col("e")) & (F.col("version_label") == F.col("v"))
                & (F.col("ledger_start") > F.col("head_ledger_end")))
-    emitters = (events.join(heads, follows, "left").groupBy("event_id").agg(F.min("chain").alias("chain")))
-    own = "repair-" + "".join(c for c in run_time if c.isalnum())
-    return backfill.chain_new_events(events.join(emitters, "event_id").withColumn("emitter", F.coalesce("chain", F.lit(own))).drop("chain"),
+    emitters = events.join(heads, follows, "left").groupBy("event_id").agg(F.min("chain").alias("chain"))
+    # An event is logged once, so a chain named after its first event is new.
+    own = F.concat(F.lit("repair-"), F.regexp_extract(F.min("event_id").over(Window.partitionBy("network", "era_id", "version_label", "chain")), "[^_]*$", 0))
+    return backfill.chain_new_events(events.join(emitters, "event_id").withColumn("emitter", F.coalesce("chain", own)).drop("chain"),
                                      known.audit_files).select("path", "body")
 
 
@@ -142,21 +143,21 @@ def repair(spark: SparkSession, t: Tables, root: str, run_time: str) -> DataFram
         "network", "era_id", "version", F.col("dataset_id").alias("known_id"))
     files = staged(files.join(registered, ["network", "era_id", "version"], "left")
                    .withColumn("dataset_id", F.coalesce("known_id", P.dataset_id(F.col("version"), F.col("era_id"), F.col("network"))))
-                   .withColumn("file", P.last_segment(F.col("data_key"))), "ranges-to-complete")
+                   .withColumn("file", backfill.file_in_range(F.col("data_key"))), "ranges-to-complete")
 
     manifests = backfill.manifest_documents(_lacking(files, "manifest").withColumnRenamed("version", "version_label"), run_time)
-    _log(manifests.select(F.col("manifest_path").alias("path"), F.col("document").alias("body")), root, "manifests", as_files=True)
+    record(manifests.select(F.col("manifest_path").alias("path"), F.col("document").alias("body")), root, "manifests", as_files=True)
     lineage = _lacking(files, "lineage")
     now = F.to_timestamp(F.lit(run_time))
-    _log(lineage.where("known_id is null").select(
+    record(lineage.where("known_id is null").select(
         "dataset_id", F.lit("ledger").alias("domain"), F.lit(P.PRIMARY_TABLE).alias("dataset"), "version", "era_id", "network",
         F.lit(None).cast("string").alias("description"), now.alias("created_at"), now.alias("updated_at")).distinct(), root, "datasets")
-    _log(lineage_rows(lineage, known, run_time), root, "lineage_writes")
-    _log(chained_events(_lacking(files, "audit"), known, run_time), root, "audit_files", as_files=True)
+    record(lineage_rows(lineage, known, run_time), root, "lineage_writes")
+    record(chained_events(_lacking(files, "audit"), known, run_time), root, "audit_files", as_files=True)
     return judged.select(*REPORT)
 
 
-def _log(rows: DataFrame, root: str, name: str, as_files: bool = False) -> None:
+def record(rows: DataFrame, root: str, name: str, as_files: bool = False) -> None:
     """Append ``rows`` to the log ``name``, after writing them as documents if asked to."""
     rows = staged(rows, name)
     if rows.isEmpty():

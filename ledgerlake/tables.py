@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "ledger_files", "era_configs", "datasets", "lineage_writes", "run_log",
     "manifests", "store_objects", "audit_files", "checkpoints", "network_files",
+    "copy_requests",
 )
 
 

@@ -76,7 +76,8 @@ def test_missing_records_are_written_once(spark, small):
         if start_of(r.path) in (1, 6, 41):
             assert json.load(open(f"{root}/{r.path}"))["tables"] == json.loads(r.body)["tables"]
     events = audit.valid_events(known.audit_files)
-    assert {r.ledger_start: r.emitter for r in events.where("ledger_start in (6, 11, 41)").collect()} == {6: "spark", 11: "repair-20300201T000000Z", 41: "spark"}
+    chains = {r.ledger_start: r.emitter for r in events.where("ledger_start in (6, 11, 41)").collect()}
+    assert chains[6] == chains[41] == "spark" and chains[11].startswith("repair-")
     # Only the links over events that are still missing are broken.
     assert {(r.ledger_start, r.problem) for r in audit.audit_verify(known.audit_files).collect()} == {(16, "broken_link"), (36, "broken_link")}
     assert not glob.glob(f"{root}/bronze/**/*.parquet", recursive=True)
