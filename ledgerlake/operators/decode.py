@@ -121,7 +121,7 @@ def bronze_rows(ledger_files: DataFrame, eras: DataFrame, ingested_at: str,
     return bronze_of(good_ledgers(ledger_files, keep_payload=True), eras, ingested_at, with_range)
 
 
-def bronze_of(good: DataFrame, eras: DataFrame, ingested_at: str, with_range: bool = False) -> DataFrame:
+def bronze_of(good: DataFrame, eras: DataFrame, ingested_at: str, with_range: bool = False, *more: str) -> DataFrame:
     """The 17-column raw ledger table for ``good`` ledgers with their payloads.
 
     era_id and bronze_version come from the one era of the network holding
@@ -129,7 +129,7 @@ def bronze_of(good: DataFrame, eras: DataFrame, ingested_at: str, with_range: bo
     ``ingested_at`` is a fixed parameter, so reruns produce identical rows.
     ``with_range`` adds ``range``, the label S-E of the era's partition
     holding the ledger (cut from the era start in steps of its size), or its
-    archive directory when it has no era.
+    archive directory when it has no era. ``more`` names columns to keep.
     """
     routed = attach_segment(good, era_segments(eras), seq_col="ledger_sequence")
     start = F.col("sole_start") + F.floor((F.col("ledger_sequence") - F.col("sole_start")) /
@@ -145,7 +145,7 @@ def bronze_of(good: DataFrame, eras: DataFrame, ingested_at: str, with_range: bo
         F.col("payload").alias("xdr_bytes"), F.octet_length("payload").alias("xdr_byte_length"),
         F.sha2("payload", 256).alias("xdr_sha256"),
         F.col("sole_version").alias("bronze_version"), F.col("sole_era_id").alias("era_id"),
-        "network", F.to_timestamp(F.lit(ingested_at)).alias("ingested_at"), *extra)
+        "network", F.to_timestamp(F.lit(ingested_at)).alias("ingested_at"), *extra, *more)
 
 
 def write_bronze_table(rows: DataFrame, path: str) -> None:
@@ -160,20 +160,24 @@ def write_bronze_table(rows: DataFrame, path: str) -> None:
      .write.partitionBy(*keys).parquet(path))
 
 
+def rejection() -> F.Column:
+    """Why an inflated and decoded object cannot become a bronze row; NULL when it can."""
+    return (F.when(F.col("name_seq").isNull(), F.lit("not_ledger_name"))
+            .when(F.col("content_bytes").isNull(), F.lit("unreadable"))
+            .when(F.col("content_bytes") == 0, F.lit("empty"))
+            .when(F.col("inflate_error").isNotNull(), F.lit("bad_frame"))
+            .when(F.col("error") == "malformed", F.lit("bad_payload"))
+            .when(F.col("error") == "bad_version", F.lit("bad_version"))
+            .when(F.col("ledger_sequence") != F.col("name_seq"), F.lit("sequence_mismatch")))
+
+
 def judged_objects(ledger_files: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
     """One row per listed path with network, range_dir, name_seq, the decoded
     ``fields`` and reason: why it cannot become a bronze row, NULL when it can."""
     base = ledger_files.select("path", "modified_at", "content", F.octet_length("content").alias("content_bytes"))
     keep = ["content_bytes", "inflate_error", "error", "ledger_sequence", *fields]
     latest = with_name_fields(latest_per_path(inflate_and_decode(base, keep_payload=False), keep))
-    reason = (F.when(F.col("name_seq").isNull(), F.lit("not_ledger_name"))
-              .when(F.col("content_bytes").isNull(), F.lit("unreadable"))
-              .when(F.col("content_bytes") == 0, F.lit("empty"))
-              .when(F.col("inflate_error").isNotNull(), F.lit("bad_frame"))
-              .when(F.col("error") == "malformed", F.lit("bad_payload"))
-              .when(F.col("error") == "bad_version", F.lit("bad_version"))
-              .when(F.col("ledger_sequence") != F.col("name_seq"), F.lit("sequence_mismatch")))
-    return latest.select("path", "network", "range_dir", "name_seq", *fields, reason.alias("reason"))
+    return latest.select("path", "network", "range_dir", "name_seq", *fields, rejection().alias("reason"))
 
 
 def archive_quarantine(ledger_files: DataFrame) -> DataFrame:

@@ -222,7 +222,7 @@ def _digest_files(batches):
         for uri in pdf["file_path"]:
             filesystem, path = sidecars.open_filesystem(unquote(uri))
             h, n = hashlib.sha256(), 0
-            with filesystem.open_input_stream(path) as stream:
+            with filesystem.open_input_stream(path, compression=None) as stream:
                 while True:
                     chunk = stream.read(DIGEST_CHUNK_BYTES)
                     if not chunk:
