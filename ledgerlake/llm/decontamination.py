@@ -11,8 +11,9 @@ enough of an item therefore always holds part of its sketch.
 An item of fewer words than a shingle is looked up as a run of its own length.
 
 Documents are scanned once. A fixed-size bitmap of the sketches passes over texts
-without any of them; of the others, shingles that occur in an item are joined to
-the items, and the share of an item's own shingles is counted exactly.
+without any of them; of the others, shingles that occur in an item are kept. Where a
+kept shingle is in an item's sketch, document and item are a candidate pair, and the
+share of the item's shingles that the document holds is counted exactly.
 """
 
 from __future__ import annotations
@@ -104,12 +105,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
     length = F.size(F.split("words", " "))
     shorter = tuple(r["length"] for r in items.select(length.alias("length")).where(F.col("length") < shingle_words).distinct().collect())
     scan = _shingler(shingle_words, _bitmap(items.where("sketched")), _bitmap(items), shorter)
-    held = _keyed(docs, "doc_id").mapInArrow(scan, SHINGLES).select(F.col("id").alias("doc_id"), "text_key", F.inline("shingles"))
-    pairs = (held.join(items, ["hash", "words"]).groupBy("doc_id", "text_key", "item_id", "item_key", "size")
-             .agg(F.count_distinct("hash").alias("shared"), F.bool_or("sketched").alias("candidate")))
+    held = staged(_keyed(docs, "doc_id").mapInArrow(scan, SHINGLES).where(F.size("shingles") > 0), "known-shingles")
+
+    # Candidates share part of a sketch; only for these are all shingles counted.
+    words = F.transform("shingles", lambda s: s["words"])
+    candidates = (held.select("id", "text_key", F.inline("shingles")).join(items.where("sketched"), ["hash", "words"])
+                  .select("id", "text_key", "item_id", "item_key", "size").distinct())
+    documents = held.select(F.col("id").alias("doc_id"), F.col("text_key").alias("doc_key"), words.alias("held"))
+    whole = items.groupBy(F.col("item_id").alias("of_item"), F.col("item_key").alias("of_key")).agg(F.collect_list("words").alias("own"))
+    pairs = (candidates.join(documents, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_key") == F.col("doc_key")))
+             .join(whole, F.col("item_id").eqNullSafe(F.col("of_item")) & (F.col("item_key") == F.col("of_key")))
+             .withColumn("shared", F.size(F.array_intersect("held", "own")).cast("long")))
     share = F.col("shared") / F.col("size")
     best = F.max(F.struct(share.alias("containment"), "shared", F.col("size").cast("long").alias("shingles"))).alias("best")
-    return (pairs.where(F.col("candidate") & (share >= containment - 1e-9)).groupBy("doc_id", "item_id").agg(best)
+    return (pairs.where(share >= containment - 1e-9).groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", "best.shared", "best.shingles", "best.containment"))
 
 

@@ -265,7 +265,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     before = Window.partitionBy("part").orderBy("doc_id", "n_tokens", "payload").rowsBetween(Window.unboundedPreceding, -1)
     (encoded.mapInArrow(compress, BLOCKS).withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-     .write.option("compression", "none").parquet(f"{path}/blocks"))
+     .withColumn("part", F.lpad(F.col("part").cast("string"), 6, "0"))  # folders in the order of doc_id
+     .write.option("compression", "none").partitionBy("part").parquet(f"{path}/blocks"))
 
 
 def read_token_files(spark: SparkSession, path: str, value: Callable[[np.ndarray], object] | None = None,
@@ -280,7 +281,7 @@ def read_token_files(spark: SparkSession, path: str, value: Callable[[np.ndarray
     for row in table:
         lengths[row["id"]] = row["bits"]
     lookup = decode_table(canonical_codes(lengths), lengths)
-    blocks = spark.read.parquet(f"{path}/blocks")
+    blocks = spark.read.schema(BLOCKS + ", start long").parquet(f"{path}/blocks")
     # One row for each range, of which there are as many as the writer had partitions.
     sizes = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect()
     offset, total = {}, 0

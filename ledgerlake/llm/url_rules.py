@@ -1,15 +1,14 @@
 """Judging page addresses by nested host and path rules.
 
-Host labels are compared from the right, so a rule on a host covers all its
-subdomains: a url is looked up under its host and each parent domain that a rule
-can name. Within one host, all paths that start with a rule's path lie side by
-side in sorted order, directly after it. One sorted sweep over rules and urls
-therefore answers every lookup: each rule brings the stack of rules that are
-still open where it starts, and a url takes the longest rule of the last stack
-that it still matches.
-
-The sweep runs once for each host and salt. Rules are repeated for every salt
-and urls dealt over them, so one host may own most of the pages.
+With its labels in reverse, a host is a key under which it stands directly before
+all its subdomains: ``org example`` before ``org example www``. So a rule on a host
+covers an interval of keys, and intervals are nested or apart. One sweep over rules
+and urls, sorted by key, answers every lookup: where a rule's interval begins, the
+stack of rules that are open there is known, and a url takes the longest rule of the
+last stack that it fits.
+
+Rules are repeated for every salt and urls dealt over them, so that one host may own
+most of the pages.
 """
 
 from __future__ import annotations
@@ -32,14 +31,19 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _with_open_rules(rules: DataFrame) -> DataFrame:
-    """Each rule with all rules of its host whose paths its own path starts with."""
-    inner = rules.select("domain", F.col("rule_path").alias("inner"),
-                         F.explode(F.transform(F.sequence(F.lit(0), F.length("rule_path")),
-                                               lambda n: F.substring("rule_path", F.lit(1), n))).alias("rule_path"))
-    entry = F.struct(F.length("rule_path").alias("length"), "rule_path", "judged")
-    return (rules.join(inner, ["domain", "rule_path"])
-            .groupBy("domain", F.col("inner").alias("at")).agg(F.sort_array(F.collect_list(entry)).alias("open")))
+def reversed_host(host: Column) -> Column:
+    """The host's labels from the last to the first, each closed by the lowest character in use."""
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "\x01"), F.lit("\x01"))
+
+
+def _open_rules(rules: list[Rule]) -> list[tuple[str, list[tuple[int, int, str, str, str]]]]:
+    """Each host that rules name, with all rules of it and of the domains above it:
+    length of the rule and of its host, host, path and verdict."""
+    own: dict[str, list] = {}
+    for verdict, host, path in rules:
+        own.setdefault(host, []).append((len(host) + len(path), len(host), host, path, verdict))
+    above = lambda host: [host, *(host[i + 1:] for i, c in enumerate(host) if c == ".")]
+    return [(at, [rule for host in above(at) for rule in own.get(host, [])]) for at in own]
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], default: str = "allow") -> DataFrame:
@@ -50,33 +54,20 @@ def judge_urls(pages: DataFrame, rules: list[Rule], default: str = "allow") -> D
     does a null url or one without ``://``, whose host and path are empty. Of
     two equally long rules the one on the longer host wins, and of an allowing
     and a blocking rule for the same place the blocking one. Repeated rows stay
-    repeated; other columns are ignored.
+    repeated; other columns are ignored. A url is compared with all rules of its host
+    and the domains above, so one host should not have many thousand rules.
     """
     spark = pages.sparkSession
     rules = [(verdict, host.translate(str.maketrans(UPPER, LOWER)), path) for verdict, host, path in rules]
-    depth = max((host.count(".") + 1 for _, host, _ in rules), default=1)
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = (spark.createDataFrame(rules, "judged string, domain string, rule_path string")
-             .groupBy("domain", "rule_path").agg(F.max("judged").alias("judged")))
-    swept_rules = (_with_open_rules(table)
-                   .select("domain", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"), "at", "open"))
-
+    opened = (spark.createDataFrame(_open_rules(rules), "domain string, open array<struct<length int, host_length int, host string, path string, verdict string>>")
+              .select(reversed_host(F.col("domain")).alias("key"), "open", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")))
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
                         F.pmod(F.xxhash64("page_id", "url"), F.lit(salts)).cast("int").alias("salt"))
-    labels = F.split("host", r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(depth))),
-                          lambda n: F.array_join(F.slice(labels, -n, n), "."))
-    lookups = urls.select("page_id", "host", "path", "salt", F.posexplode(parents).alias("level", "domain"))
-
-    swept = lookups.withColumn("at", F.col("path")).unionByName(swept_rules, allowMissingColumns=True)
-    sweep = Window.partitionBy("domain", "salt").orderBy("at", F.col("open").isNull())
-    fits = F.filter(F.last("open", ignorenulls=True).over(sweep), lambda r: F.startswith(F.col("path"), r["rule_path"]))
-    found = (swept.withColumn("best", F.try_element_at(fits, F.lit(-1))).where(F.col("open").isNull())
-             .withColumn("best", F.when(F.col("best").isNotNull(), F.struct(
-                 (F.length("domain") + F.col("best.length")).alias("length"), F.length("domain").alias("host_length"),
-                 F.concat("domain", "best.rule_path").alias("rule"), F.col("best.judged").alias("verdict")))))
-    judged = (found.groupBy("page_id", "host", "path")
-              .agg(F.max("best").alias("best"), F.count_if(F.col("level") == 0).cast("int").alias("rows")))
-    return (judged.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
-            .select("page_id", "host", "path", F.col("best.rule").alias("rule"),
+    swept = urls.withColumn("key", reversed_host(F.col("host"))).unionByName(opened, allowMissingColumns=True)
+    sweep = Window.partitionBy("salt").orderBy("key", F.col("open").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    fits = F.filter(F.last("open", ignorenulls=True).over(sweep), lambda r: F.startswith(F.col("path"), r["path"]) & (
+        (F.col("host") == r["host"]) | F.endswith(F.col("host"), F.concat(F.lit("."), r["host"]))))
+    return (swept.withColumn("best", F.array_max(fits)).where(F.col("open").isNull())
+            .select("page_id", "host", "path", F.concat("best.host", "best.path").alias("rule"),
                     F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
