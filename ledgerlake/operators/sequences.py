@@ -46,3 +46,21 @@ def prior_max(df: DataFrame, key: str, time_col: str, tie_col: str, value: str,
     return (d.join(per, [key, "_block"])
             .withColumn(out, F.greatest(F.col("_before"), F.max(value).over(inside)))
             .drop("_block", "_before"))
+
+
+def prior_last(df: DataFrame, keys: list[str], order: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the last ``value`` that is not NULL among rows of the same ``keys`` that
+    come earlier in ``order`` (NULL if none). Rows equal in ``keys`` and ``order`` count in any order.
+
+    Works in blocks of sorted rows, so no task holds a whole key.
+    """
+    d = in_blocks(df, *keys, *order)
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
+    per = (d.groupBy(*keys, "_block").agg(last.alias("_last"))
+           .withColumn("_before", F.last("_last", ignorenulls=True).over(earlier)).drop("_last"))
+    inside = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    same = [F.col(f"d.{k}").eqNullSafe(F.col(f"per.{k}")) for k in [*keys, "_block"]]
+    return (d.alias("d").join(per.alias("per"), same).select("d.*", "_before")
+            .withColumn(out, F.coalesce(F.last(value, ignorenulls=True).over(inside), F.col("_before")))
+            .drop("_block", "_before"))

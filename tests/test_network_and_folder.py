@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import tempfile
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import zstandard
 
 from ledgerlake import jobs
 from ledgerlake.functions.network_record import BadRecord, UnknownVersion, read_record
+from ledgerlake.operators.network import account_origins
 from ledgerlake.sources.folder import follow_folder, load_folder
 
 
@@ -27,42 +29,110 @@ def records(medium):
     return list(out.values())
 
 
+@pytest.fixture(scope="module")
+def good(records):
+    """The good records by (network, sequence)."""
+    out = {}
+    for network, seq, data in records:
+        try:
+            record = read_record(data)
+        except BadRecord:
+            continue
+        if record["ledger_sequence"] == seq:
+            out[network, seq] = record | {"data": data}
+    return dict(sorted(out.items()))
+
+
 def test_bad_records_are_told(records):
-    network, _, data = max(records, key=lambda r: len(r[2]))
-    assert read_record(data, network).transactions
+    data = max((r[2] for r in records), key=len)
+    assert read_record(data)["processed"]
     for wrong in (b"", data[:-4], data + b"\0\0\0\0", data[:1000], b"\0\0\0\1" + data[4:][::-1]):
         with pytest.raises(BadRecord):
-            read_record(wrong, network)
+            read_record(wrong)
     with pytest.raises(UnknownVersion):
-        read_record(b"\0\0\0\7" + data[4:], network)
+        read_record(b"\0\0\0\7" + data[4:])
 
 
-def test_tables_agree_with_the_records(spark, medium, records):
-    good = {}
-    for network, seq, data in records:
-        try:
-            record = read_record(data, network)
-        except BadRecord:
-            continue
-        if record.header["ledger_sequence"] == seq:
-            good[network, seq] = (record, data)
+def test_ledgers_agree_with_the_records(spark, medium, good):
     bronze = {(r.network, r.ledger_sequence): r for r in jobs.real_archive_decode(spark, medium).collect()}
-    assert {k: r.xdr_sha256 for k, r in bronze.items()} == {k: hashlib.sha256(d).hexdigest() for k, (_, d) in good.items()}
+    assert {k: r.xdr_sha256 for k, r in bronze.items()} == {k: hashlib.sha256(g["data"]).hexdigest() for k, g in good.items()}
+    for key, record in good.items():
+        counts = ([len(tx["operations"]) for tx in record["submitted"]] if record["version"] == 0 else
+                  [len(tx["moved"]) * (tx["result_code"] in (0, -1)) for tx in record["processed"]])
+        assert (bronze[key].tx_count, bronze[key].operation_count) == (len(counts), sum(counts))
     # Neighbouring ledgers are linked by their hashes.
     linked = [r.previous_ledger_hash == bronze[n, s - 1].ledger_hash for (n, s), r in bronze.items() if (n, s - 1) in bronze]
     assert sum(linked) > 0.9 * len(linked)
 
-    transactions = jobs.network_transactions(spark, medium).collect()
-    assert len(transactions) == sum(len(r.transactions) for r, _ in good.values())
-    assert all(t.successful == (t.result_code in (0, 1)) and (t.source_account is None) == (t.operation_count is None) for t in transactions)
-    payments = jobs.network_payments(spark, medium).collect()
-    assert {p.kind for p in payments} == {"create", "payment", "merge"} and all(p.amount is not None for p in payments)
-
-    held = {}
-    for (network, _), (record, _) in sorted(good.items(), key=lambda x: x[0]):
-        held |= {(network, a): b for a, b in record.balances.items()}
-    got = {(r.network, r.account): (r.balance, r.last_modified_ledger) for r in jobs.account_balances(spark, medium).collect()}
-    assert got == {k: b for k, b in held.items() if b}
+
+def test_transactions_and_payments_agree_with_the_records(spark, medium, good):
+    transactions, payments = [], []
+    for (network, seq), record in good.items():
+        network_id = hashlib.sha256(f"{network} ; invented network".encode()).digest()
+        known = {hashlib.sha256(network_id + tx["signed"]).hexdigest(): tx for tx in record["submitted"]}
+        for i, done in enumerate(record["processed"], 1):
+            tx, successful = known.get(done["tx_hash"]), done["result_code"] in (0, 1)
+            transactions.append((network, seq, i, record["close_epoch"], done["tx_hash"], tx and tx["source"], tx and tx["payer"],
+                                 done["fee_charged"], done["result_code"], successful, len(tx["operations"]) if tx else None, tx and tx["memo"]))
+            for at, op in enumerate(tx["operations"] if tx and successful else []):
+                kind = {0: "create", 1: "payment", 8: "merge"}.get(op["kind"])
+                if kind:
+                    amount = done["moved"][at] if kind == "merge" else op["amount"]
+                    payments.append((network, seq, i, at + 1, kind, op["source"] or tx["source"], op["target"], op["asset"], amount))
+    got = jobs.network_transactions(spark, medium)
+    got = got.withColumn("close_time", got.close_time.cast("long")).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(transactions, key=repr)
+    assert sorted(map(tuple, jobs.network_payments(spark, medium).collect())) == sorted(payments)
+    assert {p[4] for p in payments} == {"create", "payment", "merge"} and None not in {p[8] for p in payments}
+
+
+def test_balances_and_statements_agree_with_the_records(spark, medium, good):
+    held, statements = {}, {}
+    for (network, seq), record in good.items():
+        before = {}
+        for change in record["fee_changes"] + record["meta_changes"] + record["later_changes"]:
+            account = network, change["account"]
+            if change["kind"] == 3:
+                before.setdefault(account, change["balance"])
+                continue
+            opening = statements.get((*account, seq), (0 if change["kind"] == 0 else before[account],))[0]
+            statements[(*account, seq)] = opening, change["balance"] or 0
+            held[account] = None if change["kind"] == 2 else (change["balance"], change["last_modified_ledger"])
+    balances = {(r.network, r.account): (r.balance, r.last_modified_ledger) for r in jobs.account_balances(spark, medium).collect()}
+    assert balances == {k: b for k, b in held.items() if b}
+
+    rows = sorted(jobs.account_statements(spark, medium).collect())
+    assert {(r.network, r.account, r.ledger_sequence): (r.opening_balance, r.closing_balance) for r in rows} == statements
+    assert len(rows) == len(statements)
+    # The records of whole ledgers explain every balance.
+    assert all(r.unexplained == 0 and r.closing_balance == r.opening_balance - r.fees + r.received - r.sent for r in rows)
+    last = {}
+    for r in rows:
+        previous = last.get((r.network, r.account))
+        assert r.missed == (None if previous is None else r.opening_balance - previous)
+        last[r.network, r.account] = r.closing_balance
+
+
+def test_origins_of_accounts(spark):
+    # Made-up openings: a chain of 40, an account that funds many, reopened accounts, one that names itself.
+    rng = random.Random(3)
+    pairs = [(f"c{i}", f"c{i + 1}") for i in range(40)] + [("c3", f"m{i}") for i in range(60)] + [("self", "self"), ("self", "x")]
+    pairs += [(f"r{rng.randrange(12)}", f"r{rng.randrange(12)}") for _ in range(80)]
+    payments, want, latest = [], [], {}
+    for i, (funder, account) in enumerate(pairs):
+        place = (i // 7, i // 3 % 2 + i % 7, i)
+        payments.append(("n", *place, "create", funder, account, "native", 5))
+        payments.append(("n", *place[:2], 1000 + i, "payment", account, funder, "native", 5))
+    for network, *place, kind, funder, account, _, _ in sorted(payments):
+        if kind == "create":
+            origin, depth = latest.get(funder, (funder, 0))
+            latest[account] = origin, depth + 1
+            want.append((network, *place, account, funder, origin, depth + 1))
+    table = spark.createDataFrame(payments, "network string, ledger_sequence long, apply_index int, operation_index int, kind string, "
+                                            "from_account string, to_account string, asset string, amount long")
+    assert sorted(map(tuple, account_origins(table).collect())) == sorted(want)
+    assert max(w[-1] for w in want) >= 40
+    assert account_origins(table.limit(0)).count() == 0
 
 
 def test_folder_as_batch_and_as_stream(spark):
