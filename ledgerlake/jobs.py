@@ -152,6 +152,14 @@ def account_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     return network.account_balances(_t(spark, base_dir).network_files)
 
 
+def account_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.account_statements(_t(spark, base_dir).network_files)
+
+
+def account_origins(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.account_origins(network_payments(spark, base_dir))
+
+
 # ---- eras ------------------------------------------------------------------
 
 def era_route(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -283,6 +291,12 @@ def overlapping_commits(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.overlapping_commits(_t(spark, base_dir).lineage_writes)
 
 
+def source_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    good = decode.judged_objects(t.ledger_files).filter(F.col("reason").isNull())
+    return catalog.source_reconcile(_lineage(t), t.datasets, good.select("network", F.col("name_seq").alias("seq")))
+
+
 def lineage_chain(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.lineage_chain(_t(spark, base_dir).lineage_writes)
 

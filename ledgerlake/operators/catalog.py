@@ -7,14 +7,15 @@ sort of the log and a key written many times collapses on the map side.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlake.functions import paths as P
+from ledgerlake.operators.ranges import positions
+from ledgerlake.operators.runs import consecutive_runs
+from ledgerlake.operators.sequences import prior_last, prior_max
 from ledgerlake.operators.sizing import broadcast_if_small
-from ledgerlake.staging import in_blocks
+from ledgerlake.staging import in_blocks, staged
 
 LINEAGE_KEY = ["dataset_id", "ledger_start", "ledger_end"]
 # Columns a later lineage write replaces (NULLs included) ...
@@ -223,50 +224,76 @@ def latest_lineage(lineage: DataFrame) -> DataFrame:
                                       for c in cols])
 
 
-WALK_SCHEMA = T.StructType([
-    T.StructField("dataset_id", T.StringType()), T.StructField("depth", T.LongType()),
-    T.StructField("ledger_start", T.LongType()), T.StructField("ledger_end", T.LongType()),
-    T.StructField("checksum", T.StringType()), T.StructField("stop_reason", T.StringType()),
-])
+def lineage_chain_walk(lineage: DataFrame) -> DataFrame:
+    """Walk each dataset's prev_hash chain back from its latest row.
 
+    ``lineage`` holds one row per dataset and exact range. A row leads to the row of its
+    dataset whose checksum is its prev_hash (of several, the one that ends highest).
+    Returns the visited rows with their depth, and on the last one why the walk stopped:
+    'root' (no prev_hash), 'dangling' (no such row) or 'cycle' (already visited).
 
-def _walk_one(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Follow prev_hash links from the head row of one dataset."""
-    pdf = pdf.sort_values(["ledger_end", "created_at", "ledger_start"], ascending=False, kind="mergesort")
-    by_checksum: dict[str, int] = {}
-    for i, c in zip(pdf.index, pdf["checksum"]):
-        by_checksum.setdefault(c, i)
-    out, seen = [], set()
-    cur = pdf.index[0]
-    depth = 1
+    Every round joins the rows visited so far with links of twice the length, so a chain
+    of a million ranges takes 20 rounds and is spread over tasks.
+    """
+    row = F.struct("ledger_start", "ledger_end")
+    rows = lineage.select("dataset_id", row.alias("row"), "checksum", F.when(F.col("prev_hash") != "", F.col("prev_hash")).alias("prev_hash"),
+                          F.struct("ledger_end", "created_at", "ledger_start").alias("order"))
+    named = rows.groupBy("dataset_id", F.col("checksum").alias("prev_hash")).agg(F.max_by("row", "order").alias("next"))
+    rows = staged(rows.join(named, ["dataset_id", "prev_hash"], "left"), "lineage-links")
+
+    visited = rows.groupBy("dataset_id").agg(F.max_by("row", "order").alias("row")).withColumn("depth", F.lit(1).cast("bigint"))
+    links, length = rows.filter(F.col("next").isNotNull()).select("dataset_id", "row", "next"), 1
     while True:
-        row = pdf.loc[cur]
-        seen.add(cur)
-        prev = row["prev_hash"]
-        reason = None
-        if prev is None or (isinstance(prev, float) and pd.isna(prev)) or prev == "":
-            reason = "root"
-        elif prev not in by_checksum:
-            reason = "dangling"
-        elif by_checksum[prev] in seen:
-            reason = "cycle"
-        out.append((row["dataset_id"], depth, int(row["ledger_start"]), int(row["ledger_end"]),
-                     row["checksum"], reason))
-        if reason is not None:
+        further = visited.join(links, ["dataset_id", "row"]).select("dataset_id", F.col("next").alias("row"), F.col("depth") + length)
+        visited = staged(visited.union(further).groupBy("dataset_id", "row").agg(F.min("depth").alias("depth")), "lineage-walk")
+        if visited.filter(F.col("depth") > length).isEmpty():
             break
-        cur = by_checksum[prev]
-        depth += 1
-    return pd.DataFrame(out, columns=[f.name for f in WALK_SCHEMA.fields])
+        onward = links.select("dataset_id", F.col("row").alias("next"), F.col("next").alias("onward"))
+        links = staged(links.join(onward, ["dataset_id", "next"]).select("dataset_id", "row", F.col("onward").alias("next")), "lineage-links")
+        length *= 2
 
+    last = visited.groupBy("dataset_id").agg(F.max("depth").alias("depth")).withColumn("last", F.lit(True))
+    reason = F.when(F.col("prev_hash").isNull(), "root").when(F.col("next").isNull(), "dangling").otherwise("cycle")
+    return (visited.join(rows, ["dataset_id", "row"]).join(last, ["dataset_id", "depth"], "left")
+            .select("dataset_id", "depth", "row.*", "checksum", F.when(F.col("last"), reason).alias("stop_reason")))
 
-def lineage_chain_walk(lineage: DataFrame) -> DataFrame:
-    """Walk each dataset's prev_hash chain back from its latest row.
 
-    The walk is sequential pointer chasing, so each dataset's lineage rows
-    (one per committed range, not per ledger) go to one pandas group.
+def source_reconcile(lineage: DataFrame, datasets: DataFrame, good: DataFrame) -> DataFrame:
+    """Committed ranges against the archive, and archived ledgers that no range holds.
+
+    ``good`` has (network, seq) of every ledger with a good file; repeated rows count once.
+    Each range of ``lineage`` gives a row: 'match' when its row_count is the number of good ledgers
+    inside it, else 'differs', or 'unknown_dataset' when ``datasets`` lacks its dataset. Each
+    maximal run of good ledgers outside all ranges of their network gives an 'unpublished' row.
+
+    Ledgers are counted by their positions at both ends of a range, so no range is joined
+    with the ledgers inside it.
     """
-    cols = ["dataset_id", "ledger_start", "ledger_end", "checksum", "prev_hash", "created_at"]
-    return lineage.select(*cols).groupBy("dataset_id").applyInPandas(_walk_one, WALK_SCHEMA)
+    good = staged(good.select("network", "seq").distinct(), "good-ledgers")
+    key = ["dataset_id", "ledger_start", "ledger_end"]
+    ranges = lineage.select(*key, F.col("row_count").alias("claimed_rows")).join(
+        datasets.select("dataset_id", "network", F.lit(True).alias("known")), "dataset_id", "left")
+    known = ranges.filter("known")
+
+    ends = F.array(F.struct((F.col("ledger_start") - 1).alias("seq"), F.lit(-1).alias("sign")),
+                   F.struct(F.col("ledger_end").alias("seq"), F.lit(1).alias("sign")))
+    marks = known.select("network", *key, F.inline(ends)).withColumn("turn", F.lit(1))
+    ledgers = positions(good, "network", "seq").withColumn("turn", F.lit(0))
+    placed = prior_last(marks.unionByName(ledgers, allowMissingColumns=True), ["network"], ["seq", "turn"], "position", "before")
+    inside = placed.filter(F.col("turn") == 1).groupBy(*key).agg(
+        F.greatest(F.sum(F.col("sign") * (F.coalesce("before", F.lit(-1)) + 1)), F.lit(0)).alias("archive_rows"))
+    verdict = (F.when(F.col("known").isNull(), "unknown_dataset")
+               .when(F.col("claimed_rows") == F.col("archive_rows"), "match").otherwise("differs"))
+    judged = ranges.join(inside, key, "left").select("network", *key, "claimed_rows", "archive_rows", verdict.alias("verdict"))
+
+    starts = known.select("network", F.col("ledger_start").alias("seq"), F.lit(0).alias("turn"), F.col("ledger_end").alias("reach"))
+    points = good.select("network", "seq", F.lit(1).alias("turn"), F.lit(None).cast("bigint").alias("reach"))
+    held = prior_max(starts.unionByName(points), "network", "seq", "turn", "reach", "reached")
+    outside = held.filter((F.col("turn") == 1) & (F.coalesce("reached", F.col("seq") - 1) < F.col("seq")))
+    unpublished = consecutive_runs(staged(outside.select("network", "seq"), "unpublished"), "network", "seq").select(
+        "network", F.lit(None).cast("string").alias("dataset_id"), F.col("first_seq").alias("ledger_start"), F.col("last_seq").alias("ledger_end"),
+        F.lit(0).cast("bigint").alias("claimed_rows"), F.col("ledger_count").alias("archive_rows"), F.lit("unpublished").alias("verdict"))
+    return judged.unionByName(unpublished)
 
 
 def checkpoint_drift(checkpoints: DataFrame, lineage: DataFrame, datasets: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ repeat rows and keys and hold NULLs.
 import os
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake import jobs
@@ -206,3 +207,22 @@ def test_approximate_reports_within_bounds(spark, tables, model):
         hashes = {o["ledger_hash"] for o in model.good.values() if o["network"] == r.network}
         assert abs(r.distinct_hashes - len(hashes)) <= 0.02 * len(hashes)
         assert abs(r.distinct_seqs - len(seqs[r.network])) <= 0.02 * len(seqs[r.network])
+
+
+def test_source_reconcile(spark, tables, model):
+    datasets = {r["dataset_id"]: r["network"] for r in pq.read_table(os.path.join(tables, "datasets.parquet")).to_pylist()}
+    good = {n: set(ledgers) for n, ledgers in model.good_by_network().items()}
+    got = jobs.source_reconcile(spark, tables).collect()
+    ranges = {(r.dataset_id, r.ledger_start, r.ledger_end): r for r in jobs.upsert_lineage(spark, tables).collect()}
+    committed = [r for r in got if r.dataset_id is not None]
+    assert len(committed) == len(ranges)
+    left = {n: set(s) for n, s in good.items()}
+    for r in committed:
+        network, lo, hi = datasets.get(r.dataset_id), r.ledger_start, r.ledger_end
+        n = sum(lo <= s <= hi for s in good.get(network, ())) if network else None
+        claimed = ranges[r.dataset_id, lo, hi].row_count
+        assert (r.network, r.claimed_rows, r.archive_rows) == (network, claimed, n)
+        assert r.verdict == ("unknown_dataset" if network is None else "match" if n == claimed else "differs")
+        left[network] = {s for s in left.get(network, ()) if not lo <= s <= hi}
+    runs = [(r.network, s) for r in got if r.dataset_id is None for s in range(r.ledger_start, r.ledger_end + 1)]
+    assert sorted(runs) == sorted((n, s) for n, ledgers in left.items() for s in ledgers)
