@@ -110,16 +110,17 @@ def payload_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bronze_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the bronze table (partitioned by network, era and range) with the
-    rejected files in a quarantine table beside it; return the bronze rows
-    as stored."""
+    quarantine table beside it; return the bronze rows as stored.
+
+    One decode pass writes every listed object, the rejected ones below a folder of their own."""
     t = _t(spark, base_dir)
     run = new_run_dir(spark, "bronze_rows")
-    rows = decode.bronze_rows(t.ledger_files, t.era_configs, RUN_TIME, with_range=True)
-    bronze_path = os.path.join(run, "bronze")
-    decode.write_bronze_table(rows, bronze_path)
-    _snapshot(spark, decode.archive_quarantine(t.ledger_files), run, "quarantine")
-    stored = spark.read.schema(rows.schema).parquet(bronze_path)
-    return stored.select(*decode.BRONZE_COLUMNS)
+    rows = decode.judged_rows(t.ledger_files, t.era_configs, RUN_TIME)
+    path = os.path.join(run, "objects")
+    decode.write_bronze_table(rows, path, "accepted")
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _snapshot(spark, decode.quarantine_of(stored), run, "quarantine")
+    return stored.filter("accepted").select(*decode.BRONZE_COLUMNS)
 
 
 def archive_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -148,14 +148,31 @@ def bronze_of(good: DataFrame, eras: DataFrame, ingested_at: str, with_range: bo
         "network", F.to_timestamp(F.lit(ingested_at)).alias("ingested_at"), *extra, *more)
 
 
-def write_bronze_table(rows: DataFrame, path: str) -> None:
-    """Write bronze rows (with ``range``) partitioned by network, era and range.
+def judged_rows(ledger_files: DataFrame, eras: DataFrame, ingested_at: str) -> DataFrame:
+    """One row per listed path, from a single decode pass: a bronze row with its ``range`` where
+    the object is a good ledger file (``accepted``), else only path and ``reason`` count."""
+    latest = latest_per_path(ledger_files.select("path", "modified_at", "content"), ["content"])
+    decoded = with_counts(inflate_and_decode(latest.withColumn("content_bytes", F.octet_length("content"))))
+    judged = with_name_fields(decoded).withColumn("reason", rejection()).withColumn("accepted", F.col("reason").isNull())
+    judged = (judged.withColumn("payload", F.when(F.col("accepted"), F.col("payload")))
+              .withColumn("close_time", F.timestamp_seconds("close_epoch")))
+    return bronze_of(judged, eras, ingested_at, True, "path", "reason", "accepted")
+
+
+def quarantine_of(judged: DataFrame) -> DataFrame:
+    """The quarantine table of ``judged_rows``."""
+    return with_name_fields(judged.filter(~F.col("accepted")).select("path", "reason")).select("path", "network", "name_seq", "reason")
+
+
+def write_bronze_table(rows: DataFrame, path: str, *above: str) -> None:
+    """Write bronze rows (with ``range``) partitioned by network, era and range, below
+    folders for the columns ``above``.
 
     Rows are shuffled by the partition key first, so each range is written by
     one task as one file, sorted by sequence; a range is bounded by its era's
     partition size, whatever the size of its network.
     """
-    keys = ["network", "era_id", "range"]
+    keys = [*above, "network", "era_id", "range"]
     (rows.repartition(*keys).sortWithinPartitions(*keys, "ledger_sequence")
      .write.partitionBy(*keys).parquet(path))
 
