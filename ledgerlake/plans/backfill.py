@@ -207,83 +207,91 @@ def write_bronze_files(spark: SparkSession, staged: DataFrame, out: PublishRoot,
         list(pool.map(one, datasets))
 
 
-DIGEST_SCHEMA = "file_path string, byte_size bigint, checksum string"
+FACTS_SCHEMA = ("file_path string, byte_size bigint, checksum string, row_count bigint, first_seq bigint, last_seq bigint, "
+                "sorted boolean")
 DIGEST_CHUNK_BYTES = 8 << 20
 
 
-def _digest_files(batches):
-    """sha256 and size of each file, read in fixed-size chunks."""
+def _footer_facts(source) -> tuple:
+    """Row count and bounds from the footer of a Parquet file, and whether its sequences
+    strictly increase, the only thing that needs their column."""
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    file = pq.ParquetFile(source)
+    column = file.schema_arrow.names.index("ledger_sequence")
+    groups = [file.metadata.row_group(i).column(column).statistics for i in range(file.num_row_groups)]
+    increasing, last = True, None
+    for batch in file.iter_batches(columns=["ledger_sequence"]):
+        values = batch.column(0).to_numpy(zero_copy_only=False)
+        if len(values):
+            increasing &= bool(np.all(np.diff(values) > 0)) and (last is None or values[0] > last)
+            last = values[-1]
+    return (file.metadata.num_rows, min((g.min for g in groups), default=None), max((g.max for g in groups), default=None), increasing)
+
+
+def _file_facts(batches):
+    """Each file's size and sha256, read in chunks of fixed size, and what its footer says."""
     import hashlib
 
     import pandas as pd
 
     for pdf in batches:
-        sizes, sums = [], []
+        rows = []
         for uri in pdf["file_path"]:
             filesystem, path = sidecars.open_filesystem(unquote(uri))
             h, n = hashlib.sha256(), 0
             with filesystem.open_input_stream(path, compression=None) as stream:
-                while True:
-                    chunk = stream.read(DIGEST_CHUNK_BYTES)
-                    if not chunk:
-                        break
+                while chunk := stream.read(DIGEST_CHUNK_BYTES):
                     h.update(chunk)
                     n += len(chunk)
-            sizes.append(n)
-            sums.append("sha256:" + h.hexdigest())
-        yield pd.DataFrame({"file_path": pdf["file_path"], "byte_size": sizes, "checksum": sums})
-
-
-def file_digests(paths: DataFrame) -> DataFrame:
-    """(file_path, byte_size, checksum) of each file named in ``paths``.
-
-    Each task streams its files through the hash in chunks, so a file of any
-    size costs one chunk of memory, not the whole file in one row.
-    """
-    return paths.mapInPandas(_digest_files, DIGEST_SCHEMA)
+            with filesystem.open_input_file(path) as source:
+                rows.append((uri, n, "sha256:" + h.hexdigest(), *_footer_facts(source)))
+        yield pd.DataFrame(rows, columns=[c.split()[0] for c in FACTS_SCHEMA.split(", ")])
 
 
 def written_files(spark: SparkSession, out: PublishRoot, published: DataFrame, datasets: list) -> DataFrame:
-    """Facts of the data files of the ``published`` ranges, read back from
-    storage: key, range fields, checksum (sha256: + hex of the file bytes), size,
-    row count, first and last sequence, and whether sequences strictly increase
-    in stored row order. Folders of other ranges are pruned by name."""
+    """``file_facts`` of the data files of the ``published`` ranges. Folders of other
+    ranges are pruned by name."""
     label = F.concat_ws("-", F.col("ledger_start").cast("string"), F.col("ledger_end").cast("string")).alias("range")
     stored = []
     for net, era, ver in datasets:
         own = published.filter((F.col("network") == net) & (F.col("era_id") == era) & (F.col("version_label") == ver))
-        files = spark.read.parquet(out.path("bronze", net, era, ver, P.PRIMARY_TABLE)).select(
-            F.col("range").cast("string").alias("range"), F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.row_index").alias("_o"), "ledger_sequence")
+        files = listed_files(spark, out.path("bronze", net, era, ver, P.PRIMARY_TABLE))
         stored.append(files.join(own.select(label), "range", "left_semi").drop("range"))
     return file_facts(reduce(DataFrame.unionByName, stored))
 
 
+def listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The Parquet files below ``folder``, a path or pattern, with the range each is stored under.
+    They are listed, not opened."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(folder)
+    path = F.col("_metadata.file_path")
+    return files.select(path.alias("file_path"), F.regexp_extract(path, "/range=([^/]+)/", 1).alias("range"))
+
+
 def file_in_range(data_key: F.Column) -> F.Column:
     """A data file's name within the folder of its range."""
     return F.regexp_replace(data_key, r"^.*/range=[^/]+/", "")
 
 
-def file_facts(rows: DataFrame) -> DataFrame:
-    """What ``written_files`` returns, from each file's rows: file_path, their place
-    in it (``_o``) and ledger_sequence."""
-    raw = file_digests(rows.select("file_path").distinct())
-    w = Window.partitionBy("file_path").orderBy("_o")
-    rows = rows.withColumn("_p", F.lag("ledger_sequence").over(w))
-    facts = rows.groupBy("file_path").agg(
-        F.count("*").alias("row_count"), F.min("ledger_sequence").alias("first_seq"),
-        F.max("ledger_sequence").alias("last_seq"),
-        (F.count_if(F.col("_p").isNotNull() & (F.col("ledger_sequence") <= F.col("_p"))) == 0).alias("sorted"))
+def file_facts(files: DataFrame) -> DataFrame:
+    """Facts of each file in ``files`` (file_path), read back from storage: key, range fields,
+    checksum (sha256: + hex of the file bytes), size, row count, first and last sequence, and
+    whether sequences strictly increase in stored row order.
+
+    One task reads a file in chunks, so a file of any size takes little memory.
+    """
     key = F.regexp_extract("file_path", r"(bronze/.*)$", 1)
-    return (raw.join(facts, "file_path", "left")
+    spread = files.select("file_path").repartition("file_path")
+    return (spread.mapInPandas(_file_facts, FACTS_SCHEMA)
             .withColumn("data_key", key)
             .withColumn("network", F.regexp_extract("data_key", P.STORE_KEY_PATTERN, 1))
             .withColumn("era_id", F.regexp_extract("data_key", P.STORE_KEY_PATTERN, 2))
             .withColumn("version_label", F.regexp_extract("data_key", P.STORE_KEY_PATTERN, 3))
             .withColumn("ledger_start", F.regexp_extract("data_key", P.STORE_KEY_PATTERN, 5).cast("bigint"))
             .withColumn("ledger_end", F.regexp_extract("data_key", P.STORE_KEY_PATTERN, 6).cast("bigint"))
-            .withColumn("file", file_in_range(F.col("data_key")))
-            .withColumn("row_count", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")))
+            .withColumn("file", file_in_range(F.col("data_key"))))
 
 
 def check_written(files: DataFrame) -> None:

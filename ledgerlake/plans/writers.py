@@ -111,9 +111,8 @@ def write_pieces(spark: SparkSession, t: Tables, root: str, pieces: DataFrame, k
     backfill.stage(_of_pieces(good, "ledger_sequence", pieces).select(*backfill._bronze_select(run_time)), waiting)
     backfill.write_bronze_files(spark, spark.read.parquet(waiting), out, keys, codec, attempt=attempt)
     remove_own(spark, waiting)
-    rows = spark.read.parquet(out.path("bronze", "*", "*", "*", P.PRIMARY_TABLE, "range=*", f"attempt={attempt}"))
-    files = staged(backfill.file_facts(rows.select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("_o"),
-                                                   "ledger_sequence")), "written-files")
+    written = backfill.listed_files(spark, out.path("bronze", "*", "*", "*", P.PRIMARY_TABLE, "range=*", f"attempt={attempt}"))
+    files = staged(backfill.file_facts(written), "written-files")
     backfill.check_written(files)
     return files
 

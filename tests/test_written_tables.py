@@ -1,13 +1,17 @@
 """Tables the jobs write: the partitioned bronze table, snapshots and fail-fast checks."""
 
+import hashlib
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import jobs
 from ledgerlake.operators import catalog, decode
+from ledgerlake.plans import backfill
 from ledgerlake.sources import snapshots
 from ledgerlake.tables import Tables
 
@@ -63,3 +67,34 @@ def test_jobs_return_their_stored_tables(spark, medium):
     quality = jobs.upsert_quality(spark, medium)
     assert quality.filter(F.col("passed") & F.col("error_message").isNotNull()).count() == 0
     assert quality.select("dataset_id", "ledger_start", "ledger_end").distinct().count() == quality.count()
+
+
+def test_one_pass_gives_bronze_and_quarantine(spark, medium):
+    t = Tables(spark, medium)
+    judged = decode.judged_rows(t.ledger_files, t.era_configs, jobs.RUN_TIME)
+    assert sorted(decode.quarantine_of(judged).collect()) == sorted(decode.archive_quarantine(t.ledger_files).collect())
+    kept = ["network", "ledger_sequence", "era_id", "range", "tx_count", "operation_count", "xdr_sha256"]
+    want = decode.bronze_rows(t.ledger_files, t.era_configs, jobs.RUN_TIME, with_range=True)
+    as_text = lambda df: sorted(map(str, df.select(*kept).collect()))
+    assert as_text(judged.filter("accepted")) == as_text(want)
+
+
+def test_facts_of_right_and_wrong_files(spark):
+    root = tempfile.mkdtemp(prefix="facts-", dir="/tmp")
+    stored = {"1-4": [1, 2, 3, 4], "5-8": [5, 7, 6, 8], "9-12": [9, 10, 12], "13-14": [13, 13]}
+    for label, sequences in stored.items():
+        folder = os.path.join(root, f"bronze/n/e/v/ledgers_lcm_raw/range={label}")
+        os.makedirs(folder)
+        pq.write_table(pa.table({"ledger_sequence": pa.array(sequences, pa.int64())}), f"{folder}/part.parquet", row_group_size=2)
+    facts = backfill.file_facts(backfill.listed_files(spark, root))
+    rows = {f"{r.ledger_start}-{r.ledger_end}": r for r in facts.collect()}
+    assert {k: (r.row_count, r.first_seq, r.last_seq, r.sorted) for k, r in rows.items()} == {
+        "1-4": (4, 1, 4, True), "5-8": (4, 5, 8, False), "9-12": (3, 9, 12, True), "13-14": (2, 13, 13, False)}
+    for r in rows.values():
+        with open(os.path.join(root, r.data_key), "rb") as file:
+            data = file.read()
+        assert (r.byte_size, r.checksum) == (len(data), "sha256:" + hashlib.sha256(data).hexdigest())
+    backfill.check_written(facts.filter("ledger_start = 1"))
+    for wrong in (5, 9, 13):
+        with pytest.raises(RuntimeError, match="do not hold their ranges"):
+            backfill.check_written(facts.filter(F.col("ledger_start") == wrong))
