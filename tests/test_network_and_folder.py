@@ -155,3 +155,17 @@ def test_folder_as_batch_and_as_stream(spark):
     assert rows(load_folder(spark, folder, f"{out}/batch")) == want
     follow_folder(spark, folder, f"{out}/stream", f"{out}/checkpoint")
     assert rows(spark.read.parquet(f"{out}/stream/files")) == want
+
+
+def test_very_many_small_files_take_few_tasks(spark):
+    # Made-up files, two of them with names that Spark's file readers pass over.
+    folder, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    want = {"_notes": b"n", "a/.hidden": b"h"} | {f"a/{i % 3}/{i}": b"%d" % i for i in range(600)}
+    for name, data in want.items():
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write(data)
+    for listing, table in ((load_folder(spark, folder, f"{out}/batch"), f"{out}/batch"),
+                           (follow_folder(spark, folder, f"{out}/stream", f"{out}/checkpoint"), f"{out}/stream/files")):
+        assert {r.path: bytes(r.content) for r in listing.collect()} == want
+        assert sum(name.startswith("part-") for name in os.listdir(table)) == 1
