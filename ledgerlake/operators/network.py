@@ -33,11 +33,35 @@ LEDGER = {
     "processed": "array<struct<tx_hash: string, fee_charged: bigint, result_code: int, moved: array<bigint>>>",
     "fee_changes": CHANGES, "meta_changes": CHANGES, "later_changes": CHANGES,
 }
+# A record takes many times its bytes as Python objects, so a task holds those of about so many bytes at once.
+HELD_BYTES = 1 << 20
 TRANSACTION_LISTS = ["close_epoch", "submitted", "processed"]
 CHANGE_LISTS = ["fee_changes", "meta_changes", "later_changes"]
 TRANSFER_KINDS = {R.CREATE: "create", R.PAYMENT: "payment", R.MERGE: "merge"}
 
 
+def read_records(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The fields ``schema`` of the good records in ``batches`` (path, content, network, range_dir
+    and name_seq), given out whenever HELD_BYTES of them have been read."""
+    for batch in batches:
+        rows, held = [], 0
+        for values in zip(*batch.columns):
+            path, content, network, range_dir, name_seq = (v.as_py() for v in values)
+            payload = inflate(path, content)[1]
+            try:
+                record = R.read_record(payload or b"")
+            except R.BadRecord:
+                continue
+            if record["ledger_sequence"] == name_seq:
+                row = record | {"network": network, "range_dir": range_dir, "payload": payload}
+                rows.append({f.name: row[f.name] for f in schema})
+                held += len(payload)
+            if held > HELD_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                rows, held = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+
 def network_ledgers(network_files: DataFrame, columns: list[str]) -> DataFrame:
     """One row per good ledger file: network, range_dir, ledger_sequence and the named
     ``columns`` of LEDGER. Good records decode whole and hold the ledger that their
@@ -46,27 +70,12 @@ def network_ledgers(network_files: DataFrame, columns: list[str]) -> DataFrame:
                                             {"network": "string", "range_dir": "string", "ledger_sequence": "bigint",
                                              **{c: LEDGER[c] for c in columns}}.items()))
     arrow_schema = to_arrow_schema(schema)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for path, content, network, range_dir, name_seq in zip(*(c.to_pylist() for c in batch.columns)):
-                payload = inflate(path, content)[1]
-                try:
-                    record = R.read_record(payload or b"")
-                except R.BadRecord:
-                    continue
-                if record["ledger_sequence"] == name_seq:
-                    row = record | {"network": network, "range_dir": range_dir, "payload": payload}
-                    rows.append({f.name: row[f.name] for f in arrow_schema})
-            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
-
     named = network_files.select("path", "modified_at", "content").filter(P.ledger_name_seq(F.col("path")).isNotNull())
     network = F.regexp_extract("path", r"/([^/]+)/ledgers/", 1)
     return (latest_per_path(named, ["content"])
             .select("path", "content", network.alias("network"), P.parent_segment(F.col("path")).alias("range_dir"),
                     P.ledger_name_seq(F.col("path")).alias("name_seq"))
-            .mapInArrow(read, schema))
+            .mapInArrow(lambda batches: read_records(batches, arrow_schema), schema))
 
 
 def bronze_ledgers(network_files: DataFrame) -> DataFrame:

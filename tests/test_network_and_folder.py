@@ -5,13 +5,14 @@ import os
 import random
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import zstandard
 
 from ledgerlake import jobs
 from ledgerlake.functions.network_record import BadRecord, UnknownVersion, read_record
-from ledgerlake.operators.network import account_origins
+from ledgerlake.operators.network import HELD_BYTES, account_origins, read_records
 from ledgerlake.sources.folder import follow_folder, load_folder
 
 
@@ -113,6 +114,16 @@ def test_balances_and_statements_agree_with_the_records(spark, medium, good):
         last[r.network, r.account] = r.closing_balance
 
 
+def test_records_are_given_out_before_many_are_held(good):
+    rows = [(f"/{network}/ledgers/d/AA--{seq}.xdr", record["data"], network, "d", seq) for (network, seq), record in good.items()]
+    rows *= 1 + 3 * HELD_BYTES // sum(len(r[1]) for r in rows)
+    batch = pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), ["path", "content", "network", "range_dir", "name_seq"])
+    out = list(read_records([batch], pa.schema([("ledger_sequence", pa.int64()), ("payload", pa.binary())])))
+    assert [r["payload"] for b in out for r in b.to_pylist()] == [r[1] for r in rows]
+    longest = max(len(r[1]) for r in rows)
+    assert all(sum(map(len, b["payload"].to_pylist())) <= HELD_BYTES + longest for b in out)
+
+
 def test_origins_of_accounts(spark):
     # Made-up openings: a chain of 40, an account that funds many, reopened accounts, one that names itself.
     rng = random.Random(3)
