@@ -19,13 +19,14 @@ import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import paths as P
 from ledgerlake.operators import claims
 from ledgerlake.operators.decode import decoded_entries, good_filter, good_ledgers
 from ledgerlake.plans import backfill, repair
+from ledgerlake.session import new_run_dir
 from ledgerlake.sources import archive, shared_log
 from ledgerlake.sources.filesystem import remove_own
 from ledgerlake.staging import staged
@@ -50,12 +51,15 @@ def claim(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     """
     def missing(known: DataFrame) -> DataFrame:
         c = F.col
+        requests = staged(t.copy_requests.join(known.select("request_id").distinct(), "request_id", "left_anti"), "new-requests")
+        if requests.isEmpty():  # so the listing is only read when there is something to claim
+            return spark.createDataFrame([], CLAIMS)
         top = archive.named_sequences(t.ledger_files).groupBy(c("network").alias("net")).agg(F.max("seq").alias("top"))
-        new = (t.copy_requests.join(known.select("request_id").distinct(), "request_id", "left_anti").join(top, c("network") == c("net"), "left")
+        new = (requests.join(top, c("network") == c("net"), "left")
                .withColumn("dataset_id", P.dataset_id(c("version_label"), c("era_id"), c("network")))
                .withColumn("ledger_end", F.when(c("ledger_end") == 0, c("top")).otherwise(F.least("ledger_end", "top"))))
         new = staged(new.select("request_id", "writer_id", "network", "era_id", "version_label", "dataset_id", "submitted_at", "ledger_start",
-                                F.when(c("top").isNotNull(), c("ledger_end")).alias("ledger_end"), "partition_size"), "new-requests")
+                                F.when(c("top").isNotNull(), c("ledger_end")).alias("ledger_end"), "partition_size"), "bounded-requests")
         taken = t.lineage_writes.select(*PIECE).unionByName(known.where("status = 'claimed'").select(*PIECE))
         status = (F.when(c("ledger_start").isNotNull(), "claimed").when(c("valid"), "covered").otherwise("rejected"))
         return (new.withColumn("valid", F.coalesce(c("ledger_start") <= c("ledger_end"), F.lit(False))).drop("ledger_start", "ledger_end")
@@ -65,23 +69,47 @@ def claim(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     return shared_log.append(spark, os.path.join(root, "claims"), CLAIMS, missing)
 
 
+def open_claims(spark: SparkSession, t: Tables, root: str) -> DataFrame:
+    """All claims that have no commit yet, after claiming what nobody has."""
+    done = shared_log.read(spark, os.path.join(root, "commits"), COMMITS)
+    return claim(spark, t, root).where(F.col("status") == "claimed").join(done.select(*PIECE), PIECE, "left_anti")
+
+
 def _of_pieces(rows: DataFrame, seq: str, pieces: DataFrame, how: str = "inner") -> DataFrame:
     """``rows`` (network and a sequence) with each piece of their network that holds them."""
     block = lambda c: F.floor(F.col(c) / BLOCK)
-    cut = pieces.select(F.col("network").alias("of_network"), "era_id", "version_label", *PIECE,
-                        F.explode(F.sequence(block("ledger_start"), block("ledger_end"))).alias("block"))
+    cut = pieces.withColumnRenamed("network", "of_network").withColumn("block", F.explode(F.sequence(block("ledger_start"), block("ledger_end"))))
     held = (F.col("network") == F.col("of_network")) & (block(seq) == F.col("block")) & F.col(seq).between(F.col("ledger_start"), F.col("ledger_end"))
     return rows.join(cut, held, how)
 
 
-def _files_of(t: Tables, pieces: DataFrame) -> DataFrame:
-    """The listing's rows whose names lie in ``pieces``; no payload is read for others."""
-    return _of_pieces(archive.with_name_fields(t.ledger_files), "name_seq", pieces, "left_semi").select(*t.ledger_files.columns)
+def _files_of(ledger_files: DataFrame, pieces: DataFrame, how: str = "left_semi", *more: str) -> DataFrame:
+    """The listing's rows whose names lie in ``pieces``, with the columns ``more`` of each piece."""
+    path = F.col("path")
+    named = ledger_files.withColumns({"network": P.archive_network(path), "name_seq": P.ledger_name_seq(path)})
+    return _of_pieces(named, "name_seq", pieces, how).select(*ledger_files.columns, *more)
+
+
+def claimed_files(t: Tables, claimed: DataFrame) -> DataFrame:
+    """The listing's rows in ``claimed``, each with ``owner``, the digest of its writer's id.
 
+    They are stored by owner, so however many writers there are, the listing is read once
+    for all of them. A row that a writer claimed for two datasets is there twice, like a
+    path that was listed twice.
+    """
+    path = new_run_dir(t.spark, "claimed-files")
+    rows = _files_of(t.ledger_files, claimed.withColumn("owner", owner(F.col("writer_id"))), "inner", "owner")
+    rows.write.option("compression", "zstd").partitionBy("owner").parquet(path)
+    return t.spark.read.schema(rows.schema).parquet(path)
+
+
+def owner(writer: Column) -> Column:
+    return F.sha2(writer, 256)
 
-def complete_pieces(t: Tables, pieces: DataFrame) -> DataFrame:
+
+def complete_pieces(ledger_files: DataFrame, pieces: DataFrame) -> DataFrame:
     """Those ``pieces`` of which the archive holds every ledger once, and no bad file."""
-    points = decoded_entries(_files_of(t, pieces), fields=["ledger_sequence"]).select(
+    points = decoded_entries(_files_of(ledger_files, pieces), fields=["ledger_sequence"]).select(
         "network", "name_seq", F.coalesce(good_filter(), F.lit(False)).alias("good"))
     found = _of_pieces(points, "name_seq", pieces).groupBy(*PIECE).agg(
         F.count(F.lit(1)).alias("files"), F.count_distinct(F.when(F.col("good"), F.col("name_seq"))).alias("ledgers"))
@@ -89,25 +117,26 @@ def complete_pieces(t: Tables, pieces: DataFrame) -> DataFrame:
     return pieces.join(found.where((F.col("files") == size) & (F.col("ledgers") == size)).select(*PIECE), PIECE, "left_semi")
 
 
-def publish_claims(spark: SparkSession, t: Tables, root: str, writer: str, run_time: str, codec: str = "snappy") -> None:
-    """Write and commit whatever ``writer`` has claimed below ``root`` and can be published."""
-    own = claim(spark, t, root).where((F.col("writer_id") == writer) & (F.col("status") == "claimed"))
-    done = shared_log.read(spark, os.path.join(root, "commits"), COMMITS)
-    own = staged(own.join(done.select(*PIECE), PIECE, "left_anti"), "own-claims")
+def publish_claims(spark: SparkSession, t: Tables, root: str, writer: str, run_time: str, codec: str = "snappy",
+                   files: DataFrame | None = None) -> None:
+    """Write and commit whatever ``writer`` has claimed below ``root`` and can be published.
+    ``files`` are the ``claimed_files`` of several writers, if they have been collected."""
+    own = staged(open_claims(spark, t, root).where(F.col("writer_id") == writer), "own-claims")
     if own.isEmpty():
         return
-    ready = staged(complete_pieces(t, own), "complete-pieces")
+    files = claimed_files(t, own) if files is None else files
+    files = files.where(F.col("owner") == owner(F.lit(writer))).drop("owner")
+    ready = staged(complete_pieces(files, own), "complete-pieces")
     keys = [tuple(r) for r in ready.select("network", "era_id", "version_label").distinct().collect()]
     if keys:
-        files = write_pieces(spark, t, root, ready, keys, run_time, codec)
-        commit(spark, root, files)
+        commit(spark, root, write_pieces(spark, files, root, ready, keys, run_time, codec))
 
 
-def write_pieces(spark: SparkSession, t: Tables, root: str, pieces: DataFrame, keys: list, run_time: str, codec: str) -> DataFrame:
+def write_pieces(spark: SparkSession, ledger_files: DataFrame, root: str, pieces: DataFrame, keys: list, run_time: str, codec: str) -> DataFrame:
     """One sorted file for each of ``pieces``, in a folder of this attempt's own; returns their facts."""
     attempt, out = uuid.uuid4().hex, backfill.PublishRoot(root)
     waiting = out.path("attempts", attempt)
-    good = good_ledgers(_files_of(t, pieces), keep_payload=True)
+    good = good_ledgers(_files_of(ledger_files, pieces), keep_payload=True)
     backfill.stage(_of_pieces(good, "ledger_sequence", pieces).select(*backfill._bronze_select(run_time)), waiting)
     backfill.write_bronze_files(spark, spark.read.parquet(waiting), out, keys, codec, attempt=attempt)
     remove_own(spark, waiting)
@@ -152,8 +181,9 @@ def publish_together(spark: SparkSession, t: Tables, root: str, run_time: str) -
     If one fails, the others finish, and its error is raised after the records of what
     was committed are complete; another run on the same ``root`` continues."""
     writers = [r.writer_id for r in t.copy_requests.select("writer_id").distinct().collect()]
+    files = claimed_files(t, open_claims(spark, t, root))
     with ThreadPoolExecutor(max_workers=max(1, len(writers))) as pool:
-        running = [pool.submit(publish_claims, spark, t, root, writer, run_time) for writer in writers]
+        running = [pool.submit(publish_claims, spark, t, root, writer, run_time, files=files) for writer in writers]
     settle(spark, t, root, run_time)
     for writer in running:
         writer.result()

@@ -121,3 +121,18 @@ def test_two_runs_of_one_writer_commit_a_range_once(spark, small):
 
 def test_no_requests(spark, small):
     assert writers.publish_together(spark, asked(spark, small, [], [ledger(1)]), new_root(), TIME).count() == 0
+
+
+def test_the_listing_is_read_once_for_all_writers(spark, small):
+    rows = [(f"r{i}", f"writer {i}", i, 5 * i + 1, 5 * i + 5, 5) for i in range(4)]
+    t = asked(spark, small, rows, [ledger(s) for s in range(1, 21)])
+    read, listing = spark.sparkContext.accumulator(0), t.ledger_files
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    t._cache["ledger_files"] = listing.mapInArrow(counted, listing.schema)
+    assert [r.status for r in writers.publish_together(spark, t, new_root(), TIME).collect()] == ["published"] * 4
+    assert read.value == 2 * listing.count()  # once for the highest sequences, once for the files
