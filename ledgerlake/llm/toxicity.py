@@ -27,6 +27,7 @@ from ledgerlake.llm.words import Words, slices
 from ledgerlake.session import ship_package
 from ledgerlake.staging import staged
 
+SCORED_BYTES = 1 << 18
 FLAGGED = 0.7
 BUCKETS = 1 << 16
 PREFIX_BYTES = 4
@@ -254,14 +255,19 @@ def train(docs: DataFrame, labels: DataFrame, toxic_texts: int = 1500, other_tex
     return network
 
 
+def text_scores(network: Network, texts: pa.Array, table: np.ndarray) -> np.ndarray:
+    """Scores take many times the bytes of their texts while they are worked out, and Python
+    processes keep what they once needed, so few texts are scored at once."""
+    return np.concatenate([np.zeros(0), *(network.scores(encode(texts[low:high], table)) for low, high in slices(texts, SCORED_BYTES))])
+
+
 def toxicity(network: Network, text: Column) -> Column:
     """Scores from 0 to 1 of whole texts, toxic from FLAGGED on. Null counts as empty."""
     table = _language_table()
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        texts = pa.array(texts, pa.large_string(), from_pandas=True)
-        return pd.Series(np.concatenate([np.zeros(0), *(network.scores(encode(texts[low:high], table)) for low, high in slices(texts))]))
+        return pd.Series(text_scores(network, pa.array(texts, pa.large_string(), from_pandas=True), table))
 
     return score(text)
 

@@ -22,13 +22,13 @@ BASE = 0x9E3779B97F4A7C15
 STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of about SLICE_BYTES of text each; a longer text has its own."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``size`` bytes of text each; a longer text has its own."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     low = 0
     while low < len(texts):
         before = sizes[low - 1] if low else 0
-        high = max(low + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
+        high = max(low + 1, int(np.searchsorted(sizes, before + size, "right")))
         yield low, high
         low = high
 

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -91,3 +92,12 @@ def test_scores_are_those_of_sliding_each_filter_by_hand():
                 logit += float(next(weights)) * max([0.0, *heard])
         above = logit - network.threshold[one.language[0]] + math.log(toxicity.FLAGGED / (1 - toxicity.FLAGGED))
         assert score == pytest.approx(1 / (1 + math.exp(-above)), abs=1e-5)
+
+
+def test_scoring_many_texts_takes_little_memory():
+    texts, network, table = pa.array(["some words of a text " * 20] * 5000, pa.large_string()), toxicity.Network(), toxicity._language_table()
+    tracemalloc.start()
+    scores = toxicity.text_scores(network, texts, table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(scores) == 5000 and peak < 25e6
